@@ -91,6 +91,7 @@ def most_helpful_reviews(clean_reviews: DataFrame, k: int = 3) -> DataFrame:
         F.col("user_id").asc(),
         F.col("text").asc(),
         F.col("rating").desc(),
+        F.col("title").asc(),
     ]
     ranked = top_k_per_group(clean_reviews, ["parent_asin"], order, k)
     return ranked.select("parent_asin", "rank", "user_id", "timestamp", "helpful_vote", "rating", "title", "text")

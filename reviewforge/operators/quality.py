@@ -42,7 +42,9 @@ def dedup_review_edits(valid_records: DataFrame) -> DataFrame:
         "received_at",
     )
     payload = F.struct("rating", "title", "text", "asin", "verified_purchase", "helpful_vote", "received_at")
-    order = F.struct("received_at", "rating", "text")
+    # Remaining ties (same arrival, rating and text) go to the greater other
+    # columns, NULL lowest, so the pick never depends on row order.
+    order = F.struct("received_at", "rating", "text", "title", "asin", "verified_purchase", "helpful_vote")
     latest = rows.groupBy("user_id", "parent_asin", "timestamp").agg(
         F.max_by(payload, order).alias("_v"),
         F.count(F.lit(1)).alias("versions"),

@@ -64,3 +64,12 @@ def read_jsonl_text(spark: SparkSession, path: str) -> DataFrame:
     so malformed lines never fail the scan and no schema inference pass is made.
     """
     return spark.read.text(path)
+
+
+def table_stream_path(data_dir: str, name: str) -> str:
+    """A glob naming a landing table, usable as a streaming file source.
+
+    The streaming file source wants a folder or a glob; the glob matches the
+    table whether it is stored as a single Parquet file or as a folder of files.
+    """
+    return os.path.join(data_dir, f"{name}.parquet*")

@@ -1,0 +1,62 @@
+"""A Parquet results table kept current by key from a streaming query.
+
+Streaming aggregations emit, per micro-batch, the full current value of every
+key that changed ("update" output mode). :class:`KeyedParquetTable` folds such
+a batch into a Parquet table partitioned by a hash bucket of the key: only the
+buckets the batch touches are read, merged and rewritten (dynamic partition
+overwrite), so the cost of a batch follows the batch, not the table.
+
+Replaying a batch after a failure writes the same rows again, so the table is
+the same whether a batch ran once or twice; with the query's checkpoint that
+gives exactly-once results.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+BUCKET = "key_bucket"
+
+
+class KeyedParquetTable:
+    """Results table at ``path`` with one row per ``key``, split into ``buckets`` partitions."""
+
+    def __init__(self, path: str, key: str, buckets: int = 64):
+        self.path = path
+        self.key = key
+        self.buckets = buckets
+
+    def _bucket(self) -> F.Column:
+        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+
+    def _exists(self, spark: SparkSession) -> bool:
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path)
+        return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(self.path).drop(BUCKET)
+
+    def upsert(self, updates: DataFrame, batch_id: int | None = None) -> None:
+        """Replace the rows of the keys in ``updates`` (one row per key) and keep the rest."""
+        spark = updates.sparkSession
+        incoming = updates.withColumn(BUCKET, self._bucket())
+        if self._exists(spark):
+            current = spark.read.parquet(self.path)
+            touched = incoming.select(BUCKET).distinct()
+            # Rows of touched buckets whose key is not updated by this batch.
+            kept = current.join(touched, BUCKET, "left_semi").join(incoming.select(self.key), self.key, "left_anti")
+            merged = kept.unionByName(incoming)
+            # The merge reads the partitions it rewrites, so cut its lineage first;
+            # the checkpoint lives in the shared checkpoint folder.
+            merged = merged.checkpoint(eager=True)
+        else:
+            merged = incoming
+        (
+            merged.repartition(BUCKET)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(self.path)
+        )
