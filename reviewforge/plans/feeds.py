@@ -105,3 +105,30 @@ def feature_tables_from_json(spark: SparkSession, data_dir: str) -> DataFrame:
         read_catalog_lines(spark, data_dir).select("value"),
         out_dir,
     )
+
+
+INCREMENTAL_FEATURE_COLUMNS = [
+    "parent_asin",
+    "review_count",
+    "avg_user_rating",
+    "avg_helpful_votes",
+    "recency_score",
+    "popularity_score",
+]
+
+
+def feature_tables_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product review features after folding both feeds into the stored inputs.
+
+    Stored per-product partial sums are merged with the review feed's partial
+    sums (only the feed is aggregated), and the catalogue feed is applied by
+    key; the product rows then take the merged statistics.
+    """
+    from reviewforge.operators.products import add_popularity_score, fill_cold_products
+
+    stored = stats.product_partial_sums(clean_review_table(spark, data_dir))
+    merged = stats.merge_product_partials(stored, stats.product_partial_sums(_feed_reviews(spark, data_dir)))
+    product_stats = stats.finalize_product_partials(merged)
+    catalogue = upserts.catalog_feed_upsert(clean_catalog_table(spark, data_dir), _feed_products(spark, data_dir))
+    rows = catalogue.select("parent_asin").join(product_stats, "parent_asin", "left")
+    return add_popularity_score(fill_cold_products(rows)).select(*INCREMENTAL_FEATURE_COLUMNS)

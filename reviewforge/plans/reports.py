@@ -116,3 +116,10 @@ def suspect_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Product keys listed more than once and whether their rows agree."""
     return quality.catalog_duplicate_keys(read_catalog_records(spark, data_dir))
+
+
+def reviewer_product_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected groups of reviewers and products, labelled by their smallest product key."""
+    from reviewforge.operators.graph import product_components
+
+    return product_components(clean_review_table(spark, data_dir))

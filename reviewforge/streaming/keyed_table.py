@@ -20,15 +20,18 @@ BUCKET = "key_bucket"
 
 
 class KeyedParquetTable:
-    """Results table at ``path`` with one row per ``key``, split into ``buckets`` partitions."""
+    """Results table at ``path`` with one row per key, split into ``buckets`` partitions.
 
-    def __init__(self, path: str, key: str, buckets: int = 64):
+    ``key`` is a column name or a list of column names.
+    """
+
+    def __init__(self, path: str, key: str | list[str], buckets: int = 64):
         self.path = path
-        self.key = key
+        self.keys = [key] if isinstance(key, str) else list(key)
         self.buckets = buckets
 
     def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets)).cast("int")
+        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
     def _exists(self, spark: SparkSession) -> bool:
         jvm = spark.sparkContext._jvm
@@ -46,7 +49,8 @@ class KeyedParquetTable:
             current = spark.read.parquet(self.path)
             touched = incoming.select(BUCKET).distinct()
             # Rows of touched buckets whose key is not updated by this batch.
-            kept = current.join(touched, BUCKET, "left_semi").join(incoming.select(self.key), self.key, "left_anti")
+            in_touched = current.join(touched, BUCKET, "left_semi")
+            kept = in_touched.join(incoming.select(*self.keys), self.keys, "left_anti")
             merged = kept.unionByName(incoming)
             # The merge reads the partitions it rewrites, so cut its lineage first;
             # the checkpoint lives in the shared checkpoint folder.
