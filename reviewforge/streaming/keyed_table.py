@@ -33,7 +33,7 @@ class KeyedParquetTable:
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
 
-    def _exists(self, spark: SparkSession) -> bool:
+    def exists(self, spark: SparkSession) -> bool:
         jvm = spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(self.path)
         return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -45,7 +45,7 @@ class KeyedParquetTable:
         """Replace the rows of the keys in ``updates`` (one row per key) and keep the rest."""
         spark = updates.sparkSession
         incoming = updates.withColumn(BUCKET, self._bucket())
-        if self._exists(spark):
+        if self.exists(spark):
             current = spark.read.parquet(self.path)
             touched = incoming.select(BUCKET).distinct()
             # Rows of touched buckets whose key is not updated by this batch.

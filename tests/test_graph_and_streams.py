@@ -75,3 +75,19 @@ def test_heavy_hitter_bounds(spark, sf001, tmp_path):
     for key, count in exact.items():
         if count > 0.05 * n:
             assert key in top
+
+
+def test_catalog_stream_upsert_equals_batch_upsert(spark, sf001, tmp_path):
+    from reviewforge.operators.upserts import CATALOG_UPSERT_COLUMNS, catalog_feed_upsert
+    from reviewforge.plans.inputs import clean_catalog_table
+    from reviewforge.sources import json_lines
+    from reviewforge.sources.tables import CATALOG_LINES, read_catalog_lines
+
+    base = clean_catalog_table(spark, sf001)
+    work = str(tmp_path / "w")
+    source = table_stream_path(sf001, CATALOG_LINES)
+    pipelines.run_catalog_feed_upsert(spark, base, source, work)
+    table = pipelines.run_catalog_feed_upsert(spark, base, source, work)  # a restart applies nothing twice
+    got = [tuple(r) for r in table.read(spark).select(*CATALOG_UPSERT_COLUMNS).collect()]
+    want = catalog_feed_upsert(base, json_lines.parse_catalog_lines(read_catalog_lines(spark, sf001)))
+    assert_same_rows(got, [tuple(r) for r in want.select(*CATALOG_UPSERT_COLUMNS).collect()])
