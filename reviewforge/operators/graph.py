@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewforge.session import shared_dir
+
 
 def review_edges(clean_reviews: DataFrame) -> DataFrame:
     """Distinct (user_id, parent_asin) edges; the empty user id links nothing."""
@@ -26,6 +28,7 @@ def review_edges(clean_reviews: DataFrame) -> DataFrame:
 
 def product_components(clean_reviews: DataFrame, max_rounds: int | None = None) -> DataFrame:
     """Per product of the clean reviews: component_id, component_products, component_users."""
+    shared_dir(clean_reviews.sparkSession)
     edges = review_edges(clean_reviews).checkpoint(eager=True)
     labels = clean_reviews.select("parent_asin").distinct().select(
         "parent_asin", F.col("parent_asin").alias("label")

@@ -123,3 +123,17 @@ def reviewer_product_components(spark: SparkSession, data_dir: str) -> DataFrame
     from reviewforge.operators.graph import product_components
 
     return product_components(clean_review_table(spark, data_dir))
+
+
+def rating_from_text_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out clean reviews scored by a text model of 'rating 4 or more'."""
+    from reviewforge.operators.models import rating_from_text
+
+    return rating_from_text(clean_review_table(spark, data_dir))
+
+
+def product_text_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept catalogue rows grouped into topical clusters by their TF-IDF vectors."""
+    from reviewforge.operators.models import product_text_clusters as clusters
+
+    return clusters(clean_catalog_table(spark, data_dir))

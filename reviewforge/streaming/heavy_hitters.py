@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from reviewforge.config import DEFAULT_CONFIG, FeatureConfig
 from reviewforge.operators.cleaning import clean_reviews
+from reviewforge.session import shared_dir
 
 
 class HeavyHitterSummary:
@@ -56,6 +57,7 @@ class HeavyHitterSummary:
 
     def fold(self, batch: DataFrame, batch_id: int, config: FeatureConfig = DEFAULT_CONFIG) -> None:
         spark = batch.sparkSession
+        shared_dir(spark)
         last = self.last_batch(spark)
         if last is not None and batch_id <= last:
             return

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reviewforge.session import shared_dir
+
 BUCKET = "key_bucket"
 
 
@@ -44,6 +46,7 @@ class KeyedParquetTable:
     def upsert(self, updates: DataFrame, batch_id: int | None = None) -> None:
         """Replace the rows of the keys in ``updates`` (one row per key) and keep the rest."""
         spark = updates.sparkSession
+        shared_dir(spark)
         incoming = updates.withColumn(BUCKET, self._bucket())
         if self.exists(spark):
             current = spark.read.parquet(self.path)
