@@ -91,3 +91,35 @@ def test_catalog_stream_upsert_equals_batch_upsert(spark, sf001, tmp_path):
     got = [tuple(r) for r in table.read(spark).select(*CATALOG_UPSERT_COLUMNS).collect()]
     want = catalog_feed_upsert(base, json_lines.parse_catalog_lines(read_catalog_lines(spark, sf001)))
     assert_same_rows(got, [tuple(r) for r in want.select(*CATALOG_UPSERT_COLUMNS).collect()])
+
+
+def _greedy_first_deliveries(rows):
+    """Brute force: per key, walk rows in arrival order and pass one on every 30 days."""
+    horizon = 30 * 86_400_000
+    ordered = sorted(
+        rows,
+        key=lambda r: (
+            r["received_at"].timestamp(),
+            -(r["rating"] if r["rating"] is not None else float("-inf")),
+            r["text"] is None,
+            tuple(-ord(c) for c in (r["text"] or "")),
+        ),
+    )
+    last = {}
+    out = []
+    for r in ordered:
+        key = (r["user_id"], r["parent_asin"], r["timestamp"])
+        arrival = int(r["received_at"].timestamp() * 1000)
+        if key not in last or arrival - last[key] >= horizon:
+            last[key] = arrival
+            out.append(tuple(r))
+    return out
+
+
+def test_stream_dedup_matches_brute_force(spark, sf001, tmp_path):
+    from reviewforge.streaming.dedup import run_stream_dedup
+
+    out = run_stream_dedup(spark, table_stream_path(sf001, REVIEW_RECORDS), str(tmp_path / "w"))
+    got = [tuple(r) for r in spark.read.parquet(out).collect()]
+    want = _greedy_first_deliveries(read_review_records(spark, sf001).collect())
+    assert_same_rows(got, want)
