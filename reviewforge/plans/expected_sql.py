@@ -105,7 +105,7 @@ CLEANING_AUDIT_SQL = (
     _with(_CLEAN_REVIEWS_CTE, _KEPT_CATALOG_CTE)
     + """
 SELECT 'reviews' AS input_name, (SELECT count(*) FROM norm) AS loaded, (SELECT count(*) FROM cr) AS kept,
-       (SELECT count(*) FROM norm) - (SELECT count(*) FROM cr) AS removed, 0 AS malformed
+       (SELECT count(*) FROM norm) - (SELECT count(*) FROM cr) AS removed, CAST(0 AS BIGINT) AS malformed
 UNION ALL
 SELECT 'metadata', (SELECT count(*) FROM loaded), (SELECT count(*) FROM kc),
        (SELECT count(*) FROM loaded) - (SELECT count(*) FROM kc),
@@ -313,5 +313,6 @@ SELECT parent_asin, sum(n) AS row_count, count(*) AS distinct_versions, count(*)
 FROM v GROUP BY parent_asin HAVING sum(n) >= 2"""
 
 FEATURE_OUTPUT_CHECKS_SQL = """
-SELECT * FROM (VALUES ('counts_balance', 0), ('user_counts_sum', 0), ('one_row_per_catalogue_row', 0),
-                      ('recency_range', 0), ('popularity_formula', 0)) AS t(check_name, violations)"""
+SELECT check_name, CAST(violations AS BIGINT) AS violations
+FROM (VALUES ('counts_balance', 0), ('user_counts_sum', 0), ('one_row_per_catalogue_row', 0),
+             ('recency_range', 0), ('popularity_formula', 0)) AS t(check_name, violations)"""

@@ -44,3 +44,10 @@ def test_query_matches_sql(spark, data_root, folder, query, sql):
     data_dir = f"{data_root}/{folder}"
     got = [tuple(r) for r in query(spark, data_dir).collect()]
     assert_same_rows(got, duckdb_rows(data_dir, sql))
+
+
+def test_feature_output_checks_all_zero(spark, sf001):
+    from reviewforge.plans import batch
+
+    got = [tuple(r) for r in batch.feature_output_checks(spark, sf001).collect()]
+    assert_same_rows(got, duckdb_rows(sf001, expected_sql.FEATURE_OUTPUT_CHECKS_SQL))
