@@ -174,3 +174,15 @@ def top_document_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = text.add_tokens(text.add_product_text(clean_catalog_table(spark, data_dir)))
     return text.top_document_terms(rows)
 
+
+
+def _kept_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    term_rows = _kept_term_rows(spark, data_dir)
+    return text.fit_idf(term_rows).transform(term_rows).select("parent_asin", "tfidf_features")
+
+
+def similar_products_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each product's ten most similar other products by cosine of TF-IDF text vectors."""
+    from reviewforge.operators.pairs import similar_products
+
+    return similar_products(_kept_vectors(spark, data_dir))

@@ -316,3 +316,12 @@ FEATURE_OUTPUT_CHECKS_SQL = """
 SELECT check_name, CAST(violations AS BIGINT) AS violations
 FROM (VALUES ('counts_balance', 0), ('user_counts_sum', 0), ('one_row_per_catalogue_row', 0),
              ('recency_range', 0), ('popularity_formula', 0)) AS t(check_name, violations)"""
+
+CO_REVIEWED_PRODUCTS_SQL = (
+    _with(_CLEAN_REVIEWS_CTE)
+    + """,
+e AS (SELECT DISTINCT user_id, parent_asin FROM cr WHERE user_id <> '')
+SELECT a.parent_asin AS product_a, b.parent_asin AS product_b, count(*) AS shared_users
+FROM e a JOIN e b ON a.user_id = b.user_id AND a.parent_asin < b.parent_asin
+GROUP BY 1, 2 HAVING count(*) >= 3"""
+)

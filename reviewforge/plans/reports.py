@@ -137,3 +137,10 @@ def product_text_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     from reviewforge.operators.models import product_text_clusters as clusters
 
     return clusters(clean_catalog_table(spark, data_dir))
+
+
+def co_reviewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product pairs reviewed by at least three of the same reviewers."""
+    from reviewforge.operators.pairs import co_reviewed_products as pairs
+
+    return pairs(clean_review_table(spark, data_dir))

@@ -51,3 +51,12 @@ def test_feature_output_checks_all_zero(spark, sf001):
 
     got = [tuple(r) for r in batch.feature_output_checks(spark, sf001).collect()]
     assert_same_rows(got, duckdb_rows(sf001, expected_sql.FEATURE_OUTPUT_CHECKS_SQL))
+
+
+@pytest.mark.parametrize("rows_per_block", [500_000, 1_500])
+def test_co_reviewed_products_any_blocking(spark, sf001, rows_per_block):
+    from reviewforge.operators.pairs import co_reviewed_products
+    from reviewforge.plans.inputs import clean_review_table
+
+    got = [tuple(r) for r in co_reviewed_products(clean_review_table(spark, sf001), rows_per_block=rows_per_block).collect()]
+    assert_same_rows(got, duckdb_rows(sf001, expected_sql.CO_REVIEWED_PRODUCTS_SQL))
