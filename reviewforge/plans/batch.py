@@ -186,3 +186,10 @@ def similar_products_by_text(spark: SparkSession, data_dir: str) -> DataFrame:
     from reviewforge.operators.pairs import similar_products
 
     return similar_products(_kept_vectors(spark, data_dir))
+
+
+def similar_products_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate text neighbours found through random-hyperplane signature bands."""
+    from reviewforge.operators.pairs import similar_products_approx as approx
+
+    return approx(_kept_vectors(spark, data_dir))
