@@ -144,3 +144,10 @@ def co_reviewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     from reviewforge.operators.pairs import co_reviewed_products as pairs
 
     return pairs(clean_review_table(spark, data_dir))
+
+
+def near_duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of reviews by different users with nearly the same text."""
+    from reviewforge.operators.near_duplicates import near_duplicate_reviews as pairs
+
+    return pairs(clean_review_table(spark, data_dir))

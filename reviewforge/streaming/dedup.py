@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from reviewforge.functions.shipping import ship_with_tasks
 from reviewforge.sources.tables import REVIEW_RECORDS_SCHEMA
 
 HORIZON_MS = 30 * 86_400_000
@@ -98,3 +99,6 @@ def run_stream_dedup(
     if once:
         query.awaitTermination()
     return out
+
+
+ship_with_tasks(__name__)
