@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reviewforge.config import DEFAULT_CONFIG, FeatureConfig
 from reviewforge.operators import text
+from reviewforge.session import shared_dir
 
 
 def review_split(seed: int = 42, holdout: float = 0.2) -> F.Column:
@@ -61,3 +62,73 @@ def product_text_clusters(metadata: DataFrame, k: int = 20, seed: int = 42, conf
     vectors = text.fit_idf(term_rows).transform(term_rows)
     model = KMeans(k=k, seed=seed, featuresCol="tfidf_features", predictionCol="cluster").fit(vectors)
     return model.transform(vectors).select("parent_asin", "title", F.col("cluster").cast("int").alias("cluster"))
+
+
+def dense_ids(values: DataFrame, column: str, id_name: str) -> DataFrame:
+    """Give each distinct value of ``column`` an integer id 0..n-1, without collecting the values.
+
+    The distinct values are checkpointed so both passes see the same rows in the
+    same partitions; a count per partition (one row per partition, a bound set
+    by the partitioning) turns into offsets that are broadcast back.
+    """
+    from pyspark.sql import Window
+
+    distinct = values.select(column).distinct().checkpoint(eager=True)
+    tagged = distinct.select(
+        column, F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mono")
+    )
+    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select(
+        "_pid",
+        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
+    ).fillna({"_offset": 0})
+    with_offsets = tagged.join(F.broadcast(offsets), "_pid")
+    local = F.col("_mono") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    return with_offsets.select(column, (F.col("_offset") + local).cast("int").alias(id_name))
+
+
+def als_recommendations(
+    clean_reviews: DataFrame, k: int = 10, rank: int = 10, max_iter: int = 10, reg: float = 0.1, seed: int = 42
+) -> DataFrame:
+    """Top-k products each reviewer has not reviewed, from an explicit-rating ALS model.
+
+    Ratings are the mean clean rating per (reviewer, product). Reviewers are
+    split by how many products they reviewed: for light reviewers ``k`` plus
+    their largest count of reviewed products is asked for, for heavy ones ``k``
+    plus theirs, so after removing reviewed products at least ``k`` remain
+    whenever the catalogue allows.
+    """
+    from pyspark.ml.recommendation import ALS
+    from pyspark.sql import Window
+
+    shared_dir(clean_reviews.sparkSession)
+    ratings = clean_reviews.filter(F.col("user_id") != "").groupBy("user_id", "parent_asin").agg(
+        F.avg("rating").alias("rating")
+    )
+    users = dense_ids(ratings, "user_id", "user")
+    items = dense_ids(ratings, "parent_asin", "item")
+    coded = ratings.join(users, "user_id").join(items, "parent_asin").checkpoint(eager=True)
+    model = ALS(
+        rank=rank, maxIter=max_iter, regParam=reg, userCol="user", itemCol="item", ratingCol="rating",
+        coldStartStrategy="drop", seed=seed,
+    ).fit(coded)
+    degree = coded.groupBy("user").agg(F.count(F.lit(1)).alias("_seen"))
+    light_limit = 90
+    light = degree.filter(F.col("_seen") <= light_limit)
+    heavy = degree.filter(F.col("_seen") > light_limit)
+    heavy_max = heavy.agg(F.max("_seen")).first()[0]
+    parts = [model.recommendForUserSubset(light.select("user"), k + light_limit)]
+    if heavy_max is not None:
+        parts.append(model.recommendForUserSubset(heavy.select("user"), k + int(heavy_max)))
+    recs = parts[0]
+    for p in parts[1:]:
+        recs = recs.unionByName(p)
+    flat = recs.select("user", F.explode("recommendations").alias("r")).select(
+        "user", F.col("r.item").alias("item"), F.col("r.rating").alias("score")
+    )
+    unseen = flat.join(coded.select("user", "item"), ["user", "item"], "left_anti")
+    order = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item"))
+    top = unseen.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    return top.join(users, "user").join(items, "item").select(
+        "user_id", F.col("rank").cast("int").alias("rank"), "parent_asin", F.col("score").cast("double").alias("score")
+    )

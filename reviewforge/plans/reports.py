@@ -151,3 +151,10 @@ def near_duplicate_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     from reviewforge.operators.near_duplicates import near_duplicate_reviews as pairs
 
     return pairs(clean_review_table(spark, data_dir))
+
+
+def als_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products per reviewer they have not reviewed, from a latent-factor model of clean ratings."""
+    from reviewforge.operators.models import als_recommendations as recommend
+
+    return recommend(clean_review_table(spark, data_dir))

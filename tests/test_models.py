@@ -25,3 +25,24 @@ def test_every_kept_row_gets_a_cluster(spark, sf001):
     clusters = product_text_clusters(metadata, k=5)
     assert clusters.count() == metadata.count()
     assert clusters.filter(F.col("cluster").isNull()).count() == 0
+
+
+def test_dense_ids_are_a_permutation(spark):
+    from reviewforge.operators.models import dense_ids
+
+    df = spark.createDataFrame([(f"k{i % 37}",) for i in range(500)], "k string").repartition(5)
+    ids = [r["id"] for r in dense_ids(df, "k", "id").collect()]
+    assert sorted(ids) == list(range(37))
+
+
+def test_als_recommends_unseen_products(spark, sf001):
+    from reviewforge.operators.models import als_recommendations
+
+    reviews = clean_review_table(spark, sf001)
+    recs = als_recommendations(reviews, max_iter=5)
+    seen = reviews.select("user_id", "parent_asin").distinct()
+    assert recs.join(seen, ["user_id", "parent_asin"]).count() == 0
+    per_user = recs.groupBy("user_id").agg(F.count("*").alias("n"), F.max("rank").alias("m"))
+    assert per_user.filter((F.col("n") != 10) | (F.col("m") != 10)).count() == 0
+    users = reviews.filter(F.col("user_id") != "").select("user_id").distinct().count()
+    assert per_user.count() == users
