@@ -325,3 +325,123 @@ SELECT a.parent_asin AS product_a, b.parent_asin AS product_b, count(*) AS share
 FROM e a JOIN e b ON a.user_id = b.user_id AND a.parent_asin < b.parent_asin
 GROUP BY 1, 2 HAVING count(*) >= 3"""
 )
+
+
+# Hashed text features. Tokens: Java-style lower-casing (İ becomes i + U+0307, a
+# word-final capital sigma becomes ς), trailing white space removed, split at each
+# of [ \t\n\x0B\f\r]. Buckets: signed MurmurHash3 x86-32, seed 42, over the UTF-8
+# bytes, non-negative remainder by 1000, written out with 32-bit masked arithmetic.
+_MASK = "4294967295"
+
+
+def _rotl(x: str, r: int) -> str:
+    return f"((({x}) << {r}) & {_MASK}) | (({x}) >> {32 - r})"
+
+
+def _mul(x: str, c: str) -> str:
+    return f"((({x}) * {c}) & {_MASK})"
+
+
+def _mix_word(k: str) -> str:
+    return _mul(_rotl(_mul(k, "3432918353"), 15), "461845907")
+
+
+def _mix_state(h: str, k: str) -> str:
+    return f"(({_mul(_rotl(f'xor({h}, {_mix_word(k)})', 13), '5')} + 3864292196) & {_MASK})"
+
+
+def _finish(h: str) -> str:
+    h1 = f"xor({h}, ({h}) >> 16)"
+    h2 = _mul(h1, "2246822507")
+    h3 = f"xor({h2}, ({h2}) >> 13)"
+    h4 = _mul(h3, "3266489909")
+    return f"xor({h4}, ({h4}) >> 16)"
+
+
+_PADDED_HEX = "(hex(encode(tok)) || '00000000')"
+_WORDS = (
+    "list_transform(range(octet_length(encode(tok)) // 4 + 1), lambda i: ('0x' || "
+    f"substr({_PADDED_HEX}, i*8+7, 2) || substr({_PADDED_HEX}, i*8+5, 2) || "
+    f"substr({_PADDED_HEX}, i*8+3, 2) || substr({_PADDED_HEX}, i*8+1, 2))::UBIGINT)"
+)
+_BODY = f"list_reduce(list_prepend(42::UBIGINT, ws[1:len(ws)-1]), lambda acc, k: {_mix_state('acc', 'k')})"
+_UNSIGNED = _finish(f"xor(xor(h0, {_mix_word('ws[len(ws)]')}), octet_length(encode(tok))::UBIGINT)")
+
+_TOKEN_CTES = (
+    _KEPT_CATALOG_CTE
+    + r""",
+txt AS (
+  SELECT row_number() OVER () AS rid, parent_asin, title,
+         concat_ws(' ', title, features_text, description_text) AS t
+  FROM kc
+),
+low AS (
+  SELECT rid, parent_asin, title,
+         lower(regexp_replace(replace(t, 'İ', 'i' || chr(775)), '(\pL)Σ(\PL|$)', '\1ς\2', 'g')) AS l
+  FROM txt
+),
+tk AS (
+  SELECT rid, parent_asin, title,
+         CASE WHEN length(l) > 0 AND length(regexp_replace(l, '[ \t\n\x0B\f\r]+$', '')) = 0 THEN []::VARCHAR[]
+              ELSE string_split_regex(regexp_replace(l, '[ \t\n\x0B\f\r]+$', ''), '[ \t\n\x0B\f\r]') END AS toks
+  FROM low
+),
+pos AS (
+  SELECT rid, parent_asin, unnest(toks) AS tok, unnest(generate_series(0, len(toks) - 1)) AS position FROM tk
+),
+w AS (SELECT DISTINCT tok FROM pos),
+wd AS (SELECT tok, """
+    + _WORDS
+    + """ AS ws FROM w),
+hs AS (SELECT tok, ws, """
+    + _BODY
+    + """ AS h0 FROM wd),
+bk AS (
+  SELECT tok, (((CASE WHEN hu >= 2147483648 THEN hu::BIGINT - 4294967296 ELSE hu::BIGINT END) % 1000) + 1000) % 1000
+         AS bucket
+  FROM (SELECT tok, """
+    + _UNSIGNED
+    + """ AS hu FROM hs)
+),
+cells AS (
+  SELECT pos.rid, pos.parent_asin, CAST(bk.bucket AS INTEGER) AS bucket, CAST(count(*) AS DOUBLE) AS term_count
+  FROM pos JOIN bk ON pos.tok = bk.tok GROUP BY 1, 2, 3
+),
+idf AS (
+  SELECT bucket, count(*) AS df, ln(((SELECT count(*) FROM kc) + 1.0) / (count(*) + 1.0)) AS idf
+  FROM cells GROUP BY bucket
+),
+tfidf AS (
+  SELECT cells.rid, cells.parent_asin, cells.bucket, cells.term_count * idf.idf AS weight
+  FROM cells JOIN idf ON cells.bucket = idf.bucket
+)"""
+)
+
+TOKENIZE_PRODUCT_TEXT_SQL = (
+    _with(_TOKEN_CTES) + "\nSELECT parent_asin, CAST(position AS INTEGER) AS position, tok AS token FROM pos"
+)
+
+HASHED_TERM_COUNTS_SQL = _with(_TOKEN_CTES) + "\nSELECT parent_asin, bucket, term_count FROM cells"
+
+IDF_WEIGHTS_SQL = _with(_TOKEN_CTES) + "\nSELECT bucket, df, idf FROM idf"
+
+TFIDF_VECTORS_SQL = _with(_TOKEN_CTES) + "\nSELECT parent_asin, bucket, weight FROM tfidf"
+
+TOP_DOCUMENT_TERMS_SQL = (
+    _with(_TOKEN_CTES)
+    + """,
+docs AS (SELECT tok AS token, count(DISTINCT rid) AS documents FROM pos GROUP BY tok)
+SELECT token, documents, CAST(row_number() OVER (ORDER BY documents DESC, token ASC) AS INTEGER) AS rank
+FROM docs ORDER BY documents DESC, token ASC LIMIT 100"""
+)
+
+JOIN_TEXT_FEATURES_SQL = (
+    _with(_TOKEN_CTES)
+    + """,
+vec AS (
+  SELECT tk.rid, tk.parent_asin, count(tfidf.bucket) AS cells, coalesce(sum(tfidf.weight), 0.0) AS weight_sum
+  FROM tk LEFT JOIN tfidf ON tk.rid = tfidf.rid GROUP BY tk.rid, tk.parent_asin
+)
+SELECT tk.parent_asin, tk.title, CAST(vec.cells AS INTEGER) AS cells, vec.weight_sum
+FROM tk LEFT JOIN vec ON tk.parent_asin = vec.parent_asin"""
+)

@@ -17,6 +17,12 @@ CASES = [
     (batch.run_summary, expected_sql.RUN_SUMMARY_SQL),
     (batch.cleaning_audit, expected_sql.CLEANING_AUDIT_SQL),
     (batch.product_text, expected_sql.PRODUCT_TEXT_SQL),
+    (batch.tokenize_product_text, expected_sql.TOKENIZE_PRODUCT_TEXT_SQL),
+    (batch.hashed_term_counts, expected_sql.HASHED_TERM_COUNTS_SQL),
+    (batch.idf_weights, expected_sql.IDF_WEIGHTS_SQL),
+    (batch.tfidf_vectors, expected_sql.TFIDF_VECTORS_SQL),
+    (batch.top_document_terms, expected_sql.TOP_DOCUMENT_TERMS_SQL),
+    (batch.join_text_features, expected_sql.JOIN_TEXT_FEATURES_SQL),
     (reports.category_store_rollup, expected_sql.CATEGORY_STORE_ROLLUP_SQL),
     (reports.top_products_per_category, expected_sql.TOP_PRODUCTS_PER_CATEGORY_SQL),
     (reports.most_helpful_reviews, expected_sql.MOST_HELPFUL_REVIEWS_SQL),
