@@ -445,3 +445,126 @@ vec AS (
 SELECT tk.parent_asin, tk.title, CAST(vec.cells AS INTEGER) AS cells, vec.weight_sum
 FROM tk LEFT JOIN vec ON tk.parent_asin = vec.parent_asin"""
 )
+
+
+# Raw review feed. A line loads when it has a non-space character; a line that is
+# not a JSON object loads with every field absent. Scalars are read as their JSON
+# text; integers convert from integer text or truncate from a decimal.
+def _review_field_casts(j: str) -> str:
+    def raw(name: str) -> str:
+        return f"json_extract_string({j}, '$.{name}')"
+
+    def integral(name: str, sql_type: str) -> str:
+        r = raw(name)
+        return (
+            f"CASE WHEN {r} IS NULL THEN 0 WHEN regexp_matches(trim({r}), '^[+-]?[0-9]+$') "
+            f"THEN TRY_CAST(trim({r}) AS {sql_type}) ELSE TRY_CAST(trunc(TRY_CAST({r} AS DOUBLE)) AS {sql_type}) END"
+        )
+
+    return f"""
+    CAST(CASE WHEN {raw('rating')} IS NULL THEN 0.0 ELSE TRY_CAST({raw('rating')} AS FLOAT) END AS FLOAT) AS rating,
+    coalesce({raw('title')}, '') AS title,
+    coalesce({raw('text')}, '') AS text,
+    {raw('asin')} AS asin,
+    {raw('parent_asin')} AS parent_asin,
+    {raw('user_id')} AS user_id,
+    CAST({integral('timestamp', 'BIGINT')} AS BIGINT) AS timestamp,
+    CASE WHEN {raw('verified_purchase')} IS NULL THEN false
+         ELSE TRY_CAST({raw('verified_purchase')} AS BOOLEAN) END AS verified_purchase,
+    CAST({integral('helpful_vote', 'INTEGER')} AS INTEGER) AS helpful_vote"""
+
+
+_REVIEW_LINES_CTE = (
+    r"""
+rl AS (
+  SELECT line_no, value,
+         CASE WHEN json_valid(value) THEN value END AS j0
+  FROM review_lines
+),
+rlj AS (
+  SELECT line_no, value, regexp_matches(value, '[^ \t\n\x0B\f\r]') AS has_content,
+         CASE WHEN json_type(j0) = 'OBJECT' THEN j0 END AS j
+  FROM rl
+),
+rparsed AS (
+  SELECT line_no, value, has_content, j IS NOT NULL AS is_object, """
+    + _review_field_casts("j")
+    + """
+  FROM rlj
+)"""
+)
+
+SCAN_REVIEWS_JSONL_SQL = (
+    _with(_REVIEW_LINES_CTE)
+    + """
+SELECT line_no, rating, title, text, asin, parent_asin, user_id, timestamp, verified_purchase, helpful_vote
+FROM rparsed WHERE has_content"""
+)
+
+QUARANTINE_REVIEW_LINES_SQL = (
+    _with(_REVIEW_LINES_CTE)
+    + """
+SELECT line_no, value,
+       CASE WHEN NOT has_content THEN 'blank' WHEN NOT is_object THEN 'malformed'
+            WHEN user_id IS NULL THEN 'no_user' WHEN parent_asin IS NULL THEN 'no_product' ELSE 'bad_rating' END AS reason
+FROM rparsed
+WHERE NOT (has_content AND is_object AND user_id IS NOT NULL AND parent_asin IS NOT NULL
+           AND rating IS NOT NULL AND rating >= 1.0 AND rating <= 5.0)"""
+)
+
+_FEED_REVIEWS_CTE = (
+    _REVIEW_LINES_CTE
+    + """,
+fr AS (
+  SELECT * FROM rparsed
+  WHERE has_content AND user_id IS NOT NULL AND parent_asin IS NOT NULL AND rating >= 1.0 AND rating <= 5.0
+)"""
+)
+
+REVIEW_FEED_STREAM_INGEST_SQL = (
+    _with(_FEED_REVIEWS_CTE)
+    + """
+SELECT line_no, rating, title, text, asin, parent_asin, user_id, timestamp, verified_purchase, helpful_vote,
+       CASE WHEN timestamp > 0 THEN DATE '1970-01-01' + CAST(timestamp // 86400000 AS INTEGER)
+            ELSE DATE '1970-01-01' END AS review_date
+FROM fr"""
+)
+
+INCREMENTAL_PRODUCT_STATS_SQL = (
+    _with(_CLEAN_REVIEWS_CTE, _FEED_REVIEWS_CTE)
+    + """,
+allr AS (SELECT parent_asin, rating, helpful_vote, timestamp FROM cr
+         UNION ALL SELECT parent_asin, rating, helpful_vote, timestamp FROM fr)
+SELECT parent_asin, count(*) AS review_count, avg(rating) AS avg_user_rating, avg(helpful_vote) AS avg_helpful_votes,
+       avg(CASE WHEN timestamp > 1600000000000 THEN 1.0 ELSE 0.5 END) AS recency_score
+FROM allr GROUP BY parent_asin"""
+)
+
+INCREMENTAL_USER_STATS_SQL = (
+    _with(_CLEAN_REVIEWS_CTE, _FEED_REVIEWS_CTE)
+    + """,
+allr AS (SELECT user_id, rating FROM cr UNION ALL SELECT user_id, rating FROM fr)
+SELECT user_id, count(*) AS user_review_count, avg(rating) AS user_avg_rating FROM allr GROUP BY user_id"""
+)
+
+REVIEW_FEED_MERGE_SQL = (
+    _with(_CLEAN_REVIEWS_CTE, _FEED_REVIEWS_CTE)
+    + """,
+allr AS (
+  SELECT rating, title, text, asin, parent_asin, user_id, timestamp, verified_purchase, helpful_vote,
+         false AS from_feed, NULL::BIGINT AS line_no, received_at
+  FROM norm WHERE user_id IS NOT NULL AND parent_asin IS NOT NULL AND rating >= 1.0 AND rating <= 5.0
+  UNION ALL
+  SELECT rating, title, text, asin, parent_asin, user_id, timestamp, verified_purchase, helpful_vote,
+         true, line_no, NULL FROM fr
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY user_id, parent_asin, timestamp
+                               ORDER BY from_feed DESC, line_no DESC NULLS LAST, received_at DESC NULLS LAST,
+                                        rating DESC, text DESC, title DESC, asin DESC NULLS LAST,
+                                        helpful_vote DESC, verified_purchase DESC) AS rn
+  FROM allr
+)
+SELECT rating, title, text, asin, parent_asin, user_id, timestamp, verified_purchase, helpful_vote, from_feed
+FROM ranked WHERE rn = 1"""
+)

@@ -71,7 +71,9 @@ def incremental_product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = stats.product_partial_sums(clean_review_table(spark, data_dir))
     fed = stats.product_partial_sums(_feed_reviews(spark, data_dir))
     merged = stats.merge_product_partials(stored, fed)
-    return stats.finalize_product_partials(merged).select(*stats.PRODUCT_STATS_COLUMNS)
+    return stats.finalize_product_partials(merged).select(
+        "parent_asin", "review_count", "avg_user_rating", "avg_helpful_votes", "recency_score"
+    )
 
 
 def incremental_user_stats(spark: SparkSession, data_dir: str) -> DataFrame:

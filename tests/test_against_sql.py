@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from reviewforge.plans import batch, expected_sql, reports
+from reviewforge.plans import batch, expected_sql, feeds, reports, streams
 from tests.conftest import assert_same_rows, duckdb_rows
 
 CASES = [
@@ -41,6 +41,14 @@ CASES = [
     (reports.dedup_review_edits, expected_sql.DEDUP_REVIEW_EDITS_SQL),
     (reports.suspect_timestamps, expected_sql.SUSPECT_TIMESTAMPS_SQL),
     (reports.catalog_duplicate_keys, expected_sql.CATALOG_DUPLICATE_KEYS_SQL),
+    (feeds.scan_reviews_jsonl, expected_sql.SCAN_REVIEWS_JSONL_SQL),
+    (feeds.quarantine_review_lines, expected_sql.QUARANTINE_REVIEW_LINES_SQL),
+    (streams.review_feed_stream_ingest, expected_sql.REVIEW_FEED_STREAM_INGEST_SQL),
+    (feeds.incremental_product_stats, expected_sql.INCREMENTAL_PRODUCT_STATS_SQL),
+    (feeds.incremental_user_stats, expected_sql.INCREMENTAL_USER_STATS_SQL),
+    (feeds.review_feed_merge, expected_sql.REVIEW_FEED_MERGE_SQL),
+    (streams.product_stats_stream, expected_sql.PRODUCT_REVIEW_STATS_SQL),
+    (streams.user_stats_stream, expected_sql.USER_STATS_SQL),
 ]
 
 
