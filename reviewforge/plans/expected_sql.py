@@ -568,3 +568,198 @@ ranked AS (
 SELECT rating, title, text, asin, parent_asin, user_id, timestamp, verified_purchase, helpful_vote, from_feed
 FROM ranked WHERE rn = 1"""
 )
+
+
+# Raw catalogue feed: numbers are JSON numbers or decimal text (rating_number a
+# JSON number or integer text), lists are JSON arrays; absent strings take the
+# placeholders and explicit nulls stay NULL.
+_DECIMAL = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+_TRIM = r"regexp_replace({x}, '^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$', '', 'g')"
+
+
+def _trim(x: str) -> str:
+    return _TRIM.format(x=x)
+
+
+def _catalog_fields(j: str) -> str:
+    def raw(name: str) -> str:
+        return f"json_extract_string({j}, '$.{name}')"
+
+    def typ(name: str) -> str:
+        return f"json_type({j}, '$.{name}')"
+
+    def placeholder(name: str, default: str) -> str:
+        return f"CASE WHEN list_contains(json_keys({j}), '{name}') THEN {raw(name)} ELSE '{default}' END"
+
+    def number(name: str) -> str:
+        return f"coalesce(TRY_CAST({_trim(raw(name))} AS FLOAT), CAST(0.0 AS FLOAT))"
+
+    def text(name: str) -> str:
+        return f"coalesce(array_to_string(CASE WHEN {typ(name)} = 'ARRAY' THEN json_extract_string({j}, '$.{name}[*]') END, ' '), '')"
+
+    numeric_types = "('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')"
+    return f"""
+    {raw('average_rating')} IS NULL OR regexp_matches({_trim(raw('average_rating'))}, {_DECIMAL}) AS avg_ok,
+    {raw('price')} IS NULL OR regexp_matches({_trim(raw('price'))}, {_DECIMAL}) AS price_ok,
+    {raw('rating_number')} IS NULL OR {typ('rating_number')} IN {numeric_types}
+      OR regexp_matches({_trim(raw('rating_number'))}, '^[+-]?[0-9]+$') AS number_ok,
+    ({raw('features')} IS NULL OR {typ('features')} = 'ARRAY')
+      AND ({raw('description')} IS NULL OR {typ('description')} = 'ARRAY') AS lists_ok,
+    {placeholder('main_category', 'Unknown')} AS main_category,
+    {placeholder('title', 'Unknown Product')} AS title,
+    {number('average_rating')} AS average_rating,
+    coalesce(CASE WHEN {typ('rating_number')} IN {numeric_types}
+                  THEN TRY_CAST(trunc(TRY_CAST({raw('rating_number')} AS DOUBLE)) AS INTEGER)
+                  ELSE TRY_CAST({_trim(raw('rating_number'))} AS INTEGER) END, 0) AS rating_number,
+    {number('price')} AS price,
+    {placeholder('store', 'Unknown Store')} AS store,
+    {raw('parent_asin')} AS parent_asin,
+    {text('features')} AS features_text,
+    {text('description')} AS description_text"""
+
+
+_CATALOG_LINES_CTE = (
+    r"""
+cl0 AS (
+  SELECT line_no, value, regexp_matches(value, '[^ \t\n\x0B\f\r]') AS has_content,
+         CASE WHEN json_valid(value) THEN value END AS j0
+  FROM catalog_lines
+),
+cl1 AS (SELECT line_no, value, has_content, CASE WHEN json_type(j0) = 'OBJECT' THEN j0 END AS j FROM cl0),
+cparsed AS (
+  SELECT line_no, value, has_content, j IS NOT NULL AS is_object, """
+    + _catalog_fields("j")
+    + """
+  FROM cl1
+),
+creason AS (
+  SELECT *, CASE WHEN NOT has_content THEN 'blank' WHEN NOT is_object THEN 'malformed'
+                 WHEN NOT (avg_ok AND price_ok AND number_ok) THEN 'bad_number'
+                 WHEN NOT lists_ok THEN 'bad_list' WHEN parent_asin IS NULL THEN 'no_key' END AS reason
+  FROM cparsed
+),
+feed AS (SELECT * FROM creason WHERE reason IS NULL OR reason = 'no_key')"""
+)
+
+PARSE_CATALOG_LINES_SQL = (
+    _with(_CATALOG_LINES_CTE)
+    + """
+SELECT line_no, main_category, title, average_rating, rating_number, price, store, parent_asin,
+       features_text, description_text FROM feed"""
+)
+
+QUARANTINE_CATALOG_LINES_SQL = (
+    _with(_CATALOG_LINES_CTE) + "\nSELECT line_no, value, reason FROM creason WHERE reason IS NOT NULL"
+)
+
+_UPSERTED_CATALOG_CTE = (
+    _KEPT_CATALOG_CTE
+    + ","
+    + _CATALOG_LINES_CTE
+    + """,
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY parent_asin ORDER BY line_no DESC) AS rn
+    FROM feed WHERE parent_asin IS NOT NULL
+  ) WHERE rn = 1
+),
+upserted AS (
+  SELECT parent_asin, main_category, title, average_rating, rating_number, price, store, features_text,
+         description_text, price_clean, false AS from_feed
+  FROM kc WHERE parent_asin NOT IN (SELECT parent_asin FROM latest)
+  UNION ALL
+  SELECT parent_asin, main_category, title, average_rating, rating_number, price, store, features_text,
+         description_text, CASE WHEN price > 0 AND price < 10000 THEN CAST(price AS DOUBLE) ELSE 0.0 END, true
+  FROM latest
+)"""
+)
+
+CATALOG_FEED_UPSERT_SQL = _with(_UPSERTED_CATALOG_CTE) + "\nSELECT * FROM upserted"
+
+CATALOG_CHANGE_LOG_SQL = (
+    _with(_KEPT_CATALOG_CTE + "," + _CATALOG_LINES_CTE)
+    + """,
+cmp AS (
+  SELECT f.line_no, f.parent_asin,
+         max(CASE WHEN f.average_rating IS DISTINCT FROM k.average_rating THEN 1 ELSE 0 END) AS average_rating,
+         max(CASE WHEN f.description_text IS DISTINCT FROM k.description_text THEN 1 ELSE 0 END) AS description_text,
+         max(CASE WHEN f.features_text IS DISTINCT FROM k.features_text THEN 1 ELSE 0 END) AS features_text,
+         max(CASE WHEN f.main_category IS DISTINCT FROM k.main_category THEN 1 ELSE 0 END) AS main_category,
+         max(CASE WHEN f.price IS DISTINCT FROM k.price THEN 1 ELSE 0 END) AS price,
+         max(CASE WHEN f.rating_number IS DISTINCT FROM k.rating_number THEN 1 ELSE 0 END) AS rating_number,
+         max(CASE WHEN f.store IS DISTINCT FROM k.store THEN 1 ELSE 0 END) AS store,
+         max(CASE WHEN f.title IS DISTINCT FROM k.title THEN 1 ELSE 0 END) AS title
+  FROM feed f JOIN kc k ON f.parent_asin = k.parent_asin
+  GROUP BY f.line_no, f.parent_asin
+)
+SELECT line_no, parent_asin,
+       list_filter(['average_rating', 'description_text', 'features_text', 'main_category', 'price',
+                    'rating_number', 'store', 'title'],
+                   lambda n, i: [average_rating, description_text, features_text, main_category, price,
+                                 rating_number, store, title][i] = 1) AS changed_fields
+FROM cmp"""
+)
+
+FEATURE_TABLES_INCREMENTAL_SQL = (
+    _with(_CLEAN_REVIEWS_CTE, _UPSERTED_CATALOG_CTE, _FEED_REVIEWS_CTE)
+    + """,
+allr AS (SELECT parent_asin, rating, helpful_vote, timestamp FROM cr
+         UNION ALL SELECT parent_asin, rating, helpful_vote, timestamp FROM fr),
+st AS (
+  SELECT parent_asin, count(*) AS n, avg(rating) AS a, avg(helpful_vote) AS hv,
+         avg(CASE WHEN timestamp > 1600000000000 THEN 1.0 ELSE 0.5 END) AS rs
+  FROM allr GROUP BY parent_asin
+)
+SELECT u.parent_asin, coalesce(st.n, 0) AS review_count, coalesce(st.a, 0.0) AS avg_user_rating,
+       coalesce(st.hv, 0.0) AS avg_helpful_votes, coalesce(st.rs, 0.0) AS recency_score,
+       coalesce(st.n, 0) * coalesce(st.a, 0.0) * CAST(0.01 AS DOUBLE) AS popularity_score
+FROM upserted u LEFT JOIN st ON u.parent_asin = st.parent_asin"""
+)
+
+DAILY_COUNTS_WITH_LATENESS_SQL = (
+    _with(_CLEAN_REVIEWS_CTE)
+    + """,
+c AS (
+  SELECT parent_asin, DATE '1970-01-01' + CAST(timestamp // 86400000 AS INTEGER) AS review_day, received_at
+  FROM norm
+  WHERE user_id IS NOT NULL AND parent_asin IS NOT NULL AND rating >= 1.0 AND rating <= 5.0 AND timestamp > 0
+)
+SELECT parent_asin, review_day,
+       count(*) FILTER (WHERE epoch_ms(received_at) < (timestamp_diff_days + 3) * 86400000) AS on_time,
+       count(*) FILTER (WHERE epoch_ms(received_at) >= (timestamp_diff_days + 3) * 86400000) AS late
+FROM (SELECT *, CAST(review_day - DATE '1970-01-01' AS BIGINT) AS timestamp_diff_days FROM c)
+GROUP BY parent_asin, review_day"""
+)
+
+REVIEW_BURST_WINDOWS_SQL = (
+    _with(_CLEAN_REVIEWS_CTE)
+    + """,
+c AS (
+  SELECT parent_asin, user_id, rating, to_timestamp((epoch_ms(received_at) // 3600000) * 3600) AS window_start
+  FROM norm WHERE user_id IS NOT NULL AND parent_asin IS NOT NULL AND rating >= 1.0 AND rating <= 5.0
+)
+SELECT parent_asin, window_start, count(*) AS reviews, count(DISTINCT user_id) AS users, avg(rating) AS avg_rating
+FROM c GROUP BY parent_asin, window_start HAVING count(*) >= 5"""
+)
+
+SIMILAR_PRODUCTS_BY_TEXT_SQL = (
+    _with(_TOKEN_CTES)
+    + """,
+norms AS (SELECT rid, parent_asin, sqrt(sum(weight * weight)) AS norm FROM tfidf GROUP BY rid, parent_asin),
+dots AS (
+  SELECT a.rid AS ra, b.rid AS rb, sum(a.weight * b.weight) AS dot
+  FROM tfidf a JOIN tfidf b ON a.bucket = b.bucket AND a.parent_asin <> b.parent_asin
+  GROUP BY a.rid, b.rid
+),
+sims AS (
+  SELECT na.parent_asin, nb.parent_asin AS neighbor_asin, max(d.dot / (na.norm * nb.norm)) AS similarity
+  FROM dots d JOIN norms na ON d.ra = na.rid JOIN norms nb ON d.rb = nb.rid
+  WHERE na.norm > 0 AND nb.norm > 0
+  GROUP BY 1, 2
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY parent_asin ORDER BY round(similarity, 12) DESC, neighbor_asin) AS rank
+  FROM sims WHERE similarity > 0
+)
+SELECT parent_asin, CAST(rank AS INTEGER) AS rank, neighbor_asin, similarity FROM ranked WHERE rank <= 10"""
+)

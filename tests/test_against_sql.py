@@ -49,6 +49,15 @@ CASES = [
     (feeds.review_feed_merge, expected_sql.REVIEW_FEED_MERGE_SQL),
     (streams.product_stats_stream, expected_sql.PRODUCT_REVIEW_STATS_SQL),
     (streams.user_stats_stream, expected_sql.USER_STATS_SQL),
+    (feeds.parse_catalog_lines, expected_sql.PARSE_CATALOG_LINES_SQL),
+    (feeds.quarantine_catalog_lines, expected_sql.QUARANTINE_CATALOG_LINES_SQL),
+    (feeds.catalog_feed_upsert, expected_sql.CATALOG_FEED_UPSERT_SQL),
+    (streams.catalog_feed_stream_upsert, expected_sql.CATALOG_FEED_UPSERT_SQL),
+    (feeds.catalog_change_log, expected_sql.CATALOG_CHANGE_LOG_SQL),
+    (feeds.feature_tables_incremental, expected_sql.FEATURE_TABLES_INCREMENTAL_SQL),
+    (streams.daily_counts_with_lateness, expected_sql.DAILY_COUNTS_WITH_LATENESS_SQL),
+    (streams.review_burst_windows, expected_sql.REVIEW_BURST_WINDOWS_SQL),
+    (batch.similar_products_by_text, expected_sql.SIMILAR_PRODUCTS_BY_TEXT_SQL),
 ]
 
 
