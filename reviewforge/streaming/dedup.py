@@ -6,12 +6,15 @@ before it. Among rows of one key that arrive at the same instant, the one
 with the higher rating, then the greater text (NULL lowest), is the one
 considered first.
 
-The stream is grouped by key and each group's state is the arrival time of the
-last row passed on. The state times out 30 days of event time after that,
-driven by a watermark on ``received_at``, so the state holds only keys seen in
-the last 30 days. The per-key step runs in pandas on Arrow batches; Spark
-shuffles by key, keeps the state in its checkpointed state store and replays
-nothing after a restart.
+The stream is grouped by a hash bucket of the key, and each bucket's state is
+the list of keys it passed on in the last 30 days with their arrival times.
+Grouping by bucket rather than by key keeps the number of Python calls per
+micro-batch at the number of buckets touched, however many reviews arrive.
+Entries older than the watermark (30 days behind the newest arrival) are
+pruned at every call, and an event-time timeout prunes buckets that stop
+receiving rows, so the state only holds keys seen in the last 30 days. Spark
+keeps the state in its checkpointed state store, so a restart loses and
+repeats nothing.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from reviewforge.functions.shipping import ship_with_tasks
@@ -28,55 +32,68 @@ from reviewforge.sources.tables import REVIEW_RECORDS_SCHEMA
 
 HORIZON_MS = 30 * 86_400_000
 KEY = ["user_id", "parent_asin", "timestamp"]
+STATE_SCHEMA = "keys array<string>, passed_ms array<bigint>"
 
 
 def _order(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Rows in arrival order; same arrival: higher rating, then greater text, NULL text last."""
+    """Rows by key and arrival; same arrival: higher rating, then greater text, NULL text last."""
     ranked = pdf.assign(
         _arr=pd.to_datetime(pdf["received_at"], utc=True).astype("int64") // 1_000_000,
         _has_text=pdf["text"].notna(),
         _text=pdf["text"].fillna(""),
     )
     return ranked.sort_values(
-        ["_arr", "rating", "_has_text", "_text"], ascending=[True, False, False, False], na_position="last", kind="stable"
+        ["_key", "_arr", "rating", "_has_text", "_text"],
+        ascending=[True, True, False, False, False],
+        na_position="last",
+        kind="stable",
     )
 
 
-def first_deliveries(last_emitted_ms: int | None, pdf: pd.DataFrame) -> tuple[pd.DataFrame, int | None]:
-    """The rows of one key to pass on, given the arrival of the last row passed on before."""
-    keep = []
-    last = last_emitted_ms
+def first_deliveries(passed: dict[str, int], pdf: pd.DataFrame) -> pd.DataFrame:
+    """Rows to pass on given the last pass time per key; ``passed`` is updated in place."""
     ordered = _order(pdf)
-    for idx, arrival in zip(ordered.index, ordered["_arr"]):
+    keep = []
+    for idx, key, arrival in zip(ordered.index, ordered["_key"], ordered["_arr"]):
+        last = passed.get(key)
         if last is None or arrival - last >= HORIZON_MS:
             keep.append(idx)
-            last = int(arrival)
-    return pdf.loc[keep], last
+            passed[key] = int(arrival)
+    return pdf.loc[keep]
+
+
+def _step(bucket, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    passed: dict[str, int] = {}
+    if state.exists:
+        keys, times = state.get
+        passed = dict(zip(keys, times))
+    if not state.hasTimedOut:
+        pdf = pd.concat(list(batches), ignore_index=True)
+        out = first_deliveries(passed, pdf)
+        if len(out):
+            yield out.drop(columns=["_key", "_bucket"])
+    watermark = state.getCurrentWatermarkMs()
+    live = {k: t for k, t in passed.items() if t + HORIZON_MS > watermark}
+    if live:
+        state.update((list(live.keys()), list(live.values())))
+        state.setTimeoutTimestamp(min(live.values()) + HORIZON_MS)
+    else:
+        state.remove()
 
 
-def _step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    pdf = pd.concat(list(batches), ignore_index=True)
-    last = state.get[0] if state.exists else None
-    passed, last = first_deliveries(last, pdf)
-    if last is not None:
-        state.update((last,))
-        state.setTimeoutTimestamp(last + HORIZON_MS)
-    if len(passed):
-        yield passed
-
-
-def dedup_redeliveries(records: DataFrame) -> DataFrame:
-    """Apply the 30-day redelivery filter to a (streaming or static) review DataFrame."""
+def dedup_redeliveries(records: DataFrame, buckets: int = 256) -> DataFrame:
+    """Apply the 30-day redelivery filter to a streaming review DataFrame."""
+    key = F.to_json(F.struct(*[F.col(c) for c in KEY]))
+    keyed = records.withColumn("_key", key).withColumn(
+        "_bucket", F.pmod(F.xxhash64("_key"), F.lit(buckets)).cast("int")
+    )
     return (
-        records.withWatermark("received_at", "30 days")
-        .groupBy(*KEY)
+        keyed.withWatermark("received_at", "30 days")
+        .groupBy("_bucket")
         .applyInPandasWithState(
             _step,
             outputStructType=REVIEW_RECORDS_SCHEMA,
-            stateStructType="last_emitted_ms bigint",
+            stateStructType=STATE_SCHEMA,
             outputMode="append",
             timeoutConf=GroupStateTimeout.EventTimeTimeout,
         )
@@ -84,13 +101,18 @@ def dedup_redeliveries(records: DataFrame) -> DataFrame:
 
 
 def run_stream_dedup(
-    spark: SparkSession, source: str, work_dir: str, once: bool = True, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    work_dir: str,
+    once: bool = True,
+    max_files_per_trigger: int | None = None,
+    buckets: int = 256,
 ) -> str:
     """Pass the review files in ``source`` through the filter into ``work_dir/reviews``; returns that path."""
     from reviewforge.streaming.pipelines import _run, review_records_stream
 
     out = os.path.join(work_dir, "reviews")
-    stream = dedup_redeliveries(review_records_stream(spark, source, max_files_per_trigger))
+    stream = dedup_redeliveries(review_records_stream(spark, source, max_files_per_trigger), buckets)
     query = _run(
         stream.writeStream.format("parquet").option("path", out).outputMode("append"),
         os.path.join(work_dir, "checkpoint"),

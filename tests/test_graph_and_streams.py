@@ -123,3 +123,22 @@ def test_stream_dedup_matches_brute_force(spark, sf001, tmp_path):
     got = [tuple(r) for r in spark.read.parquet(out).collect()]
     want = _greedy_first_deliveries(read_review_records(spark, sf001).collect())
     assert_same_rows(got, want)
+
+
+def test_stream_dedup_restart_matches_brute_force(spark, sf001, tmp_path):
+    from pyspark.sql import Window
+
+    from reviewforge.streaming.dedup import run_stream_dedup
+
+    landing = str(tmp_path / "landing")
+    # Three landing folders in arrival order: two before the stop, one after.
+    records = read_review_records(spark, sf001).withColumn("_part", F.ntile(3).over(Window.orderBy("received_at")))
+    for part in (1, 2):
+        records.filter(F.col("_part") == part).drop("_part").write.parquet(f"{landing}/batch={part}")
+    work = str(tmp_path / "w")
+    run_stream_dedup(spark, f"{landing}/*", work, buckets=16)
+    records.filter(F.col("_part") == 3).drop("_part").write.parquet(f"{landing}/batch=3")
+    out = run_stream_dedup(spark, f"{landing}/*", work, buckets=16)
+    got = [tuple(r) for r in spark.read.parquet(out).collect()]
+    want = _greedy_first_deliveries(read_review_records(spark, sf001).collect())
+    assert_same_rows(got, want)
