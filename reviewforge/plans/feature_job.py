@@ -98,30 +98,32 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def publish_table(df: DataFrame, out_dir: str, name: str, max_files: int | None = None) -> str:
+def publish_table(df: DataFrame, out_dir: str, name: str, max_files: int | None = None, run_id: str | None = None) -> str:
     """Write a table to ``out_dir/name`` so that readers never see it half-written.
 
-    The rows go to ``out_dir/_staging/name`` first (overwriting whatever a
-    stopped run left there); the previous table is then moved aside, the new
-    one renamed into place and the moved-aside copy removed.
+    The rows go to a staging folder of this run (``out_dir/_staging/<run>/name``);
+    the previous table is then moved into the run's staging folder, the new one
+    renamed into place, and the run's staging folder removed. A run that stops
+    part-way leaves earlier tables whole and its own staging folder behind;
+    rerunning publishes every table again.
     """
     spark = df.sparkSession
-    staging = os.path.join(out_dir, "_staging", name)
+    run_dir = os.path.join(out_dir, "_staging", run_id or uuid.uuid4().hex)
+    staging = os.path.join(run_dir, name)
     final = os.path.join(out_dir, name)
     writer_input = df.repartition(max_files) if max_files else df
-    writer_input.write.mode("overwrite").parquet(staging)
+    writer_input.write.parquet(staging)
 
     fs, final_path = _hadoop_fs(spark, final)
     _, staging_path = _hadoop_fs(spark, staging)
-    retired = None
+    _, run_path = _hadoop_fs(spark, run_dir)
     if fs.exists(final_path):
-        _, retired = _hadoop_fs(spark, os.path.join(out_dir, "_staging", f"{name}.replaced-{uuid.uuid4().hex}"))
+        _, retired = _hadoop_fs(spark, os.path.join(run_dir, f"{name}.replaced"))
         if not fs.rename(final_path, retired):
             raise OSError(f"could not move {final} aside")
     if not fs.rename(staging_path, final_path):
         raise OSError(f"could not publish {final}")
-    if retired is not None:
-        fs.delete(retired, True)
+    fs.delete(run_path, True)
     return final
 
 
@@ -129,7 +131,8 @@ def write_feature_tables(
     tables: FeatureTables, out_dir: str, file_caps: dict[str, int] | None = None
 ) -> dict[str, str]:
     caps = file_caps or {}
-    return {name: publish_table(df, out_dir, name, caps.get(name)) for name, df in tables.items()}
+    run_id = uuid.uuid4().hex
+    return {name: publish_table(df, out_dir, name, caps.get(name), run_id) for name, df in tables.items()}
 
 
 def read_feature_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
