@@ -66,21 +66,30 @@ def catalog_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return upserts.catalog_change_log(clean_catalog_table(spark, data_dir), _feed_products(spark, data_dir))
 
 
+def _stats_store_with_feed(spark: SparkSession, data_dir: str):
+    """A new statistics store started from the stored reviews with the review feed folded in."""
+    from reviewforge.operators.incremental import StatsStore
+
+    store = StatsStore(scratch_path(spark, "stats-store"))
+    store.initialize(clean_review_table(spark, data_dir))
+    lines = read_review_lines(spark, data_dir)
+    batch_id = lines.agg(F.max("line_no")).first()[0]
+    if batch_id is not None:
+        store.fold(json_lines.kept_feed_reviews(lines), int(batch_id))
+    return store
+
+
 def incremental_product_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored per-product partial sums plus the review feed's, turned into statistics."""
-    stored = stats.product_partial_sums(clean_review_table(spark, data_dir))
-    fed = stats.product_partial_sums(_feed_reviews(spark, data_dir))
-    merged = stats.merge_product_partials(stored, fed)
-    return stats.finalize_product_partials(merged).select(
+    """Stored per-product partial sums merged by key with the review feed's, as statistics."""
+    store = _stats_store_with_feed(spark, data_dir)
+    return store.product_stats(spark).select(
         "parent_asin", "review_count", "avg_user_rating", "avg_helpful_votes", "recency_score"
     )
 
 
 def incremental_user_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored per-user partial sums plus the review feed's, turned into statistics."""
-    stored = stats.user_partial_sums(clean_review_table(spark, data_dir))
-    fed = stats.user_partial_sums(_feed_reviews(spark, data_dir))
-    return stats.finalize_user_partials(stats.merge_user_partials(stored, fed))
+    """Stored per-user partial sums merged by key with the review feed's, as statistics."""
+    return _stats_store_with_feed(spark, data_dir).user_stats(spark)
 
 
 def tfidf_feed_products(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -142,3 +142,26 @@ def test_stream_dedup_restart_matches_brute_force(spark, sf001, tmp_path):
     got = [tuple(r) for r in spark.read.parquet(out).collect()]
     want = _greedy_first_deliveries(read_review_records(spark, sf001).collect())
     assert_same_rows(got, want)
+
+
+def test_stats_store_folds_each_batch_once(spark, sf001, tmp_path):
+    from reviewforge.operators.incremental import StatsStore
+    from reviewforge.sources import json_lines
+    from reviewforge.sources.tables import read_review_lines
+    from reviewforge.operators.stats import product_review_stats, user_stats
+
+    store = StatsStore(str(tmp_path / "store"), buckets=8)
+    history = clean_review_table(spark, sf001)
+    store.initialize(history)
+    feed = json_lines.kept_feed_reviews(read_review_lines(spark, sf001))
+    first, second = feed.filter(F.col("line_no") <= 300), feed.filter(F.col("line_no") > 300)
+    store.fold(first, 300)
+    store.fold(first, 300)  # a rerun of the same batch changes nothing
+    store.fold(second, 10_000)
+    both = history.select(*feed.columns[1:]).unionByName(feed.drop("line_no"))
+    want = [tuple(r) for r in product_review_stats(both).select(
+        "parent_asin", "avg_user_rating", "review_count", "avg_helpful_votes", "recency_score").collect()]
+    got = [tuple(r) for r in store.product_stats(spark).select(
+        "parent_asin", "avg_user_rating", "review_count", "avg_helpful_votes", "recency_score").collect()]
+    assert_same_rows(got, want, rel=1e-9)
+    assert_same_rows([tuple(r) for r in store.user_stats(spark).collect()], [tuple(r) for r in user_stats(both).collect()], rel=1e-9)
