@@ -222,7 +222,13 @@ def run_json_job(
     config: FeatureConfig = DEFAULT_CONFIG,
     file_caps: dict[str, int] | None = COMPACT_FILE_CAPS,
 ) -> DataFrame:
-    """The feature job over raw JSON Lines text (a ``value`` column per line)."""
+    """The feature job over raw JSON Lines text (a ``value`` column per line).
+
+    Besides the five tables it writes ``quarantine_reviews`` and
+    ``quarantine_catalog``: every input line that yields no clean review or no
+    kept product, unchanged, with the first reason it fails and any other
+    columns of the input (such as a line number or source file).
+    """
     parsed_reviews = json_lines.parse_review_fields(review_lines, keep=())
     loaded_products = json_lines.parse_catalog_lines(catalog_lines, keep=())
     reviews = add_review_date(parsed_reviews.filter(is_valid_review(config))).select(*CLEAN_REVIEW_COLUMNS)
@@ -231,7 +237,14 @@ def run_json_job(
     def input_counts():
         return parsed_reviews.count(), loaded_products.count()
 
-    return _run(spark, reviews, metadata, out_dir, input_counts, config, file_caps)
+    summary = _run(spark, reviews, metadata, out_dir, input_counts, config, file_caps)
+    run_id = uuid.uuid4().hex
+    publish_table(json_lines.quarantine_review_lines(review_lines, config=config), out_dir, "quarantine_reviews", run_id=run_id)
+    catalog_extra = [c for c in catalog_lines.columns if c != "value"]
+    publish_table(
+        json_lines.quarantine_catalog_lines(catalog_lines, keep=catalog_extra), out_dir, "quarantine_catalog", run_id=run_id
+    )
+    return summary
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -246,9 +259,9 @@ def main(argv: list[str] | None = None) -> int:
     try:
         caps = COMPACT_FILE_CAPS if args.compact else None
         if args.input_format == "jsonl":
-            summary = run_json_job(
-                spark, spark.read.text(args.reviews), spark.read.text(args.metadata), args.out, file_caps=caps
-            )
+            reviews = spark.read.text(args.reviews).withColumn("source_file", F.input_file_name())
+            metadata = spark.read.text(args.metadata).withColumn("source_file", F.input_file_name())
+            summary = run_json_job(spark, reviews, metadata, args.out, file_caps=caps)
         else:
             summary = run_typed_job(
                 spark, spark.read.parquet(args.reviews), spark.read.parquet(args.metadata), args.out, file_caps=caps

@@ -112,8 +112,8 @@ def feature_tables_from_json(spark: SparkSession, data_dir: str) -> DataFrame:
     out_dir = scratch_path(spark, "feature-tables-json")
     return feature_job.run_json_job(
         spark,
-        read_review_lines(spark, data_dir).select("value"),
-        read_catalog_lines(spark, data_dir).select("value"),
+        read_review_lines(spark, data_dir),
+        read_catalog_lines(spark, data_dir),
         out_dir,
     )
 

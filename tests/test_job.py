@@ -36,3 +36,22 @@ def test_sample_is_repeatable_across_partitionings(spark, sf001):
     n = reviews.count()
     assert a == b
     assert abs(len(a) - 0.1 * n) <= 4 * (0.09 * n) ** 0.5
+
+
+def test_json_job_writes_quarantine_beside_tables(spark, sf001, tmp_path):
+    from reviewforge.sources.tables import read_catalog_lines, read_review_lines
+
+    out = str(tmp_path / "json")
+    lines = read_review_lines(spark, sf001)
+    catalog = read_catalog_lines(spark, sf001)
+    summary = feature_job.run_json_job(spark, lines, catalog, out).first()
+    quarantined = spark.read.parquet(os.path.join(out, "quarantine_reviews"))
+    non_blank = summary["reviews_loaded"]
+    blank = quarantined.filter(F.col("reason") == "blank").count()
+    assert quarantined.count() + summary["reviews_kept"] == non_blank + blank
+    assert set(quarantined.columns) == {"line_no", "value", "reason"}
+    products = spark.read.parquet(os.path.join(out, "quarantine_catalog"))
+    assert products.count() + summary["products_kept"] == catalog.count()
+    for name, cap in [("reviews", 4), ("metadata", 2), ("product_features", 2), ("user_stats", 1), ("sample_reviews", 1)]:
+        files = [f for f in os.listdir(os.path.join(out, name)) if f.endswith(".parquet")]
+        assert 1 <= len(files) <= cap
