@@ -51,14 +51,23 @@ def _feed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The kept catalogue with the catalogue feed applied by key."""
-    return upserts.catalog_feed_upsert(clean_catalog_table(spark, data_dir), _feed_products(spark, data_dir))
+    """The kept catalogue, stored as a key-bucketed table, updated in place by the catalogue feed."""
+    from reviewforge.operators.stored import CatalogTable
+
+    table = CatalogTable(scratch_path(spark, "catalogue"))
+    table.initialize(clean_catalog_table(spark, data_dir))
+    table.apply(read_catalog_lines(spark, data_dir))
+    return table.read(spark)
 
 
 def review_feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean stored and feed reviews merged to one latest version per review key."""
-    records = clean_reviews(read_review_records(spark, data_dir), keep=["received_at"])
-    return upserts.review_feed_merge(records, _feed_reviews(spark, data_dir))
+    """The stored clean reviews merged in place with the review feed by natural key."""
+    from reviewforge.operators.stored import ReviewTable
+
+    table = ReviewTable(scratch_path(spark, "reviews"))
+    table.initialize(clean_reviews(read_review_records(spark, data_dir), keep=["received_at"]))
+    table.apply(_feed_reviews(spark, data_dir))
+    return table.read(spark)
 
 
 def catalog_change_log(spark: SparkSession, data_dir: str) -> DataFrame:

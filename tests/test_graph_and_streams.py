@@ -165,3 +165,31 @@ def test_stats_store_folds_each_batch_once(spark, sf001, tmp_path):
         "parent_asin", "avg_user_rating", "review_count", "avg_helpful_votes", "recency_score").collect()]
     assert_same_rows(got, want, rel=1e-9)
     assert_same_rows([tuple(r) for r in store.user_stats(spark).collect()], [tuple(r) for r in user_stats(both).collect()], rel=1e-9)
+
+
+def test_stored_tables_apply_feeds_idempotently(spark, sf001, tmp_path):
+    from reviewforge.operators import upserts
+    from reviewforge.operators.cleaning import clean_reviews
+    from reviewforge.operators.stored import CatalogTable, ReviewTable
+    from reviewforge.plans.inputs import clean_catalog_table
+    from reviewforge.sources import json_lines
+    from reviewforge.sources.tables import read_catalog_lines, read_review_lines
+
+    base = clean_catalog_table(spark, sf001)
+    lines = read_catalog_lines(spark, sf001)
+    catalogue = CatalogTable(str(tmp_path / "c"), buckets=8)
+    catalogue.initialize(base)
+    catalogue.apply(lines.filter(F.col("line_no") % 2 == 0))
+    catalogue.apply(lines)
+    catalogue.apply(lines)  # applying the same feed again changes nothing
+    want = upserts.catalog_feed_upsert(base, json_lines.parse_catalog_lines(lines))
+    assert_same_rows([tuple(r) for r in catalogue.read(spark).collect()], [tuple(r) for r in want.collect()])
+
+    records = clean_reviews(read_review_records(spark, sf001), keep=["received_at"])
+    feed = json_lines.kept_feed_reviews(read_review_lines(spark, sf001))
+    reviews = ReviewTable(str(tmp_path / "r"), buckets=8)
+    reviews.initialize(records)
+    reviews.apply(feed)
+    reviews.apply(feed)
+    want = upserts.review_feed_merge(records, feed)
+    assert_same_rows([tuple(r) for r in reviews.read(spark).collect()], [tuple(r) for r in want.collect()])
