@@ -127,28 +127,18 @@ def feature_tables_from_json(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-INCREMENTAL_FEATURE_COLUMNS = [
-    "parent_asin",
-    "review_count",
-    "avg_user_rating",
-    "avg_helpful_votes",
-    "recency_score",
-    "popularity_score",
-]
-
-
 def feature_tables_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Product review features after folding both feeds into the stored inputs.
+    """Product review features after a daily refresh with both feeds, updated in place.
 
-    Stored per-product partial sums are merged with the review feed's partial
-    sums (only the feed is aggregated), and the catalogue feed is applied by
-    key; the product rows then take the merged statistics.
+    The stored tables are built from the landing tables, then the review and
+    catalogue feeds are folded in; only products the feeds touch are recomputed.
     """
-    from reviewforge.operators.products import add_popularity_score, fill_cold_products
-
-    stored = stats.product_partial_sums(clean_review_table(spark, data_dir))
-    merged = stats.merge_product_partials(stored, stats.product_partial_sums(_feed_reviews(spark, data_dir)))
-    product_stats = stats.finalize_product_partials(merged)
-    catalogue = upserts.catalog_feed_upsert(clean_catalog_table(spark, data_dir), _feed_products(spark, data_dir))
-    rows = catalogue.select("parent_asin").join(product_stats, "parent_asin", "left")
-    return add_popularity_score(fill_cold_products(rows)).select(*INCREMENTAL_FEATURE_COLUMNS)
+    from reviewforge.plans.incremental_job import IncrementalFeatures
+    from reviewforge.sources.tables import read_catalog_records
+
+    job = IncrementalFeatures(scratch_path(spark, "incremental-features"))
+    job.initialize(read_review_records(spark, data_dir), read_catalog_records(spark, data_dir))
+    lines = read_review_lines(spark, data_dir)
+    batch_id = lines.agg(F.max("line_no")).first()[0]
+    job.refresh(lines, read_catalog_lines(spark, data_dir), int(batch_id if batch_id is not None else 0))
+    return job.product_features(spark)

@@ -193,3 +193,18 @@ def test_stored_tables_apply_feeds_idempotently(spark, sf001, tmp_path):
     reviews.apply(feed)
     want = upserts.review_feed_merge(records, feed)
     assert_same_rows([tuple(r) for r in reviews.read(spark).collect()], [tuple(r) for r in want.collect()])
+
+
+def test_incremental_refresh_equals_full_rebuild_and_reruns(spark, sf001, tmp_path):
+    from reviewforge.plans import expected_sql
+    from reviewforge.plans.incremental_job import FEATURE_COLUMNS, IncrementalFeatures
+    from reviewforge.sources.tables import read_catalog_lines, read_catalog_records, read_review_lines
+    from tests.conftest import duckdb_rows
+
+    job = IncrementalFeatures(str(tmp_path / "inc"), buckets=8)
+    job.initialize(read_review_records(spark, sf001), read_catalog_records(spark, sf001))
+    lines, catalog = read_review_lines(spark, sf001), read_catalog_lines(spark, sf001)
+    job.refresh(lines, catalog, 10_000)
+    job.refresh(lines, catalog, 10_000)  # the same refresh again changes nothing
+    got = [tuple(r) for r in job.product_features(spark).select(*FEATURE_COLUMNS).collect()]
+    assert_same_rows(got, duckdb_rows(sf001, expected_sql.FEATURE_TABLES_INCREMENTAL_SQL))
