@@ -763,3 +763,26 @@ ranked AS (
 )
 SELECT parent_asin, CAST(rank AS INTEGER) AS rank, neighbor_asin, similarity FROM ranked WHERE rank <= 10"""
 )
+
+REVIEWER_PRODUCT_COMPONENTS_SQL = (
+    "WITH RECURSIVE"
+    + _CLEAN_REVIEWS_CTE
+    + """,
+e AS (SELECT DISTINCT user_id, parent_asin FROM cr WHERE user_id <> ''),
+products AS (SELECT DISTINCT parent_asin FROM cr),
+adj AS (SELECT DISTINCT a.parent_asin AS p, b.parent_asin AS q FROM e a JOIN e b ON a.user_id = b.user_id),
+reach(p, q) AS (
+  SELECT parent_asin, parent_asin FROM products
+  UNION
+  SELECT reach.p, adj.q FROM reach JOIN adj ON reach.q = adj.p
+),
+comp AS (SELECT p AS parent_asin, min(q) AS component_id FROM reach GROUP BY p),
+sizes AS (SELECT component_id, count(*) AS component_products FROM comp GROUP BY component_id),
+users AS (
+  SELECT comp.component_id, count(DISTINCT e.user_id) AS component_users
+  FROM e JOIN comp ON e.parent_asin = comp.parent_asin GROUP BY comp.component_id
+)
+SELECT comp.parent_asin, comp.component_id, sizes.component_products, coalesce(users.component_users, 0) AS component_users
+FROM comp JOIN sizes ON comp.component_id = sizes.component_id
+LEFT JOIN users ON comp.component_id = users.component_id"""
+)

@@ -58,6 +58,7 @@ CASES = [
     (streams.daily_counts_with_lateness, expected_sql.DAILY_COUNTS_WITH_LATENESS_SQL),
     (streams.review_burst_windows, expected_sql.REVIEW_BURST_WINDOWS_SQL),
     (batch.similar_products_by_text, expected_sql.SIMILAR_PRODUCTS_BY_TEXT_SQL),
+    (reports.reviewer_product_components, expected_sql.REVIEWER_PRODUCT_COMPONENTS_SQL),
 ]
 
 
