@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewforge.config import DEFAULT_CONFIG
-from reviewforge.operators import stats, text, upserts
+from reviewforge.operators import text, upserts
 from reviewforge.operators.cleaning import clean_reviews
 from reviewforge.plans import feature_job
 from reviewforge.plans.inputs import clean_catalog_table, clean_review_table

@@ -24,7 +24,6 @@ from reviewforge.config import DEFAULT_CONFIG, FeatureConfig
 from reviewforge.functions.columns import (
     DECIMAL_NUMBER_PATTERN,
     INTEGER_PATTERN,
-    WHITESPACE_CLASS,
     join_list,
     trim_whitespace,
 )
