@@ -151,15 +151,14 @@ def table_row_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return result
 
 
-def _summary(
-    spark: SparkSession, out_dir: str, reviews_loaded: int, reviews_kept: int, products_loaded: int, products_kept: int
-) -> DataFrame:
+def _summary(spark: SparkSession, out_dir: str, reviews_loaded: int, products_loaded: int) -> DataFrame:
+    """The summary row; kept and written counts are read back from the published tables."""
     written = {row["table_name"]: row["row_count"] for row in table_row_counts(spark, out_dir).collect()}
     row = (
         reviews_loaded,
-        reviews_kept,
+        written["reviews"],
         products_loaded,
-        products_kept,
+        written["metadata"],
         written["product_features"],
         written["user_stats"],
         written["sample_reviews"],
@@ -182,7 +181,7 @@ def _run(
         tables = build_feature_tables(reviews, metadata, config)
         write_feature_tables(tables, out_dir, file_caps)
         reviews_loaded, products_loaded = input_counts()
-        return _summary(spark, out_dir, reviews_loaded, reviews.count(), products_loaded, metadata.count())
+        return _summary(spark, out_dir, reviews_loaded, products_loaded)
     finally:
         reviews.unpersist()
         metadata.unpersist()
