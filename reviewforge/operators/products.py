@@ -66,7 +66,8 @@ def product_features(
     the same rows) to keep beside the features.
     """
     joined = fill_cold_products(join_review_stats(metadata, review_stats, list(carry)))
-    return add_popularity_score(joined, config).select(*PRODUCT_FEATURE_COLUMNS, *carry)
+    # Carried columns sit just before popularity_score, where the job's table keeps its vector.
+    return add_popularity_score(joined, config).select(*PRODUCT_FEATURE_COLUMNS[:-1], *carry, "popularity_score")
 
 
 def join_text_features(metadata: DataFrame, text_vectors: DataFrame, vector_col: str = "tfidf_features") -> DataFrame:

@@ -27,6 +27,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,11 +78,16 @@ def build_feature_tables(
     """All five tables from clean reviews and clean catalogue rows.
 
     Only the IDF fit runs a job here (a per-bucket document count reduced to
-    ``tfidf_num_features`` numbers); everything else stays lazy.
+    ``tfidf_num_features`` numbers), after a check that the catalogue is not
+    empty; everything else stays lazy.
     """
     stats = product_review_stats(reviews, config)
     term_rows = product_term_frequencies(metadata, config)
-    with_vectors = fit_idf(term_rows).transform(term_rows)
+    if metadata.isEmpty():
+        # MLlib cannot fit IDF weights on no rows; an empty catalogue has no vectors to weigh.
+        with_vectors = term_rows.withColumn("tfidf_features", F.lit(None).cast(VectorUDT()))
+    else:
+        with_vectors = fit_idf(term_rows).transform(term_rows)
     features = product_features(with_vectors, stats, config, carry=["tfidf_features"])
     return FeatureTables(
         reviews=reviews,

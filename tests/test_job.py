@@ -55,3 +55,15 @@ def test_json_job_writes_quarantine_beside_tables(spark, sf001, tmp_path):
     for name, cap in [("reviews", 4), ("metadata", 2), ("product_features", 2), ("user_stats", 1), ("sample_reviews", 1)]:
         files = [f for f in os.listdir(os.path.join(out, name)) if f.endswith(".parquet")]
         assert 1 <= len(files) <= cap
+
+
+def test_empty_catalogue_gives_empty_tables_with_schema(spark, sf001, tmp_path):
+    out = str(tmp_path / "empty")
+    records = read_review_records(spark, sf001)
+    catalog = read_catalog_records(spark, sf001).filter(F.lit(False))
+    summary = feature_job.run_typed_job(spark, records, catalog, out).first()
+    assert summary["products_kept"] == 0 and summary["product_rows"] == 0
+    features = spark.read.parquet(os.path.join(out, "product_features"))
+    assert features.count() == 0
+    assert features.columns[-3:] == ["recency_score", "tfidf_features", "popularity_score"]
+    assert spark.read.parquet(os.path.join(out, "reviews")).count() == summary["reviews_kept"] > 0
