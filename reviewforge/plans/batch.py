@@ -193,3 +193,72 @@ def similar_products_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     from reviewforge.operators.pairs import similar_products_approx as approx
 
     return approx(_kept_vectors(spark, data_dir))
+
+
+# Single steps of the job, each as a query of its own over the landing tables.
+
+
+def scan_metadata_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw catalogue feed, one row per line as received."""
+    from reviewforge.sources.tables import read_catalog_lines
+
+    return read_catalog_lines(spark, data_dir).select("line_no", "value")
+
+
+def drop_malformed_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalogue feed lines that load: JSON objects with convertible numbers and real lists."""
+    from reviewforge.sources import json_lines
+    from reviewforge.sources.tables import read_catalog_lines
+
+    fields = json_lines.parse_catalog_fields(read_catalog_lines(spark, data_dir))
+    loaded = fields.filter(F.col("reason").isNull() | (F.col("reason") == "no_key"))
+    return loaded.select("line_no", "value")
+
+
+def filter_valid_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised reviews with a user, a product and a rating within bounds."""
+    return cleaning.filter_valid_reviews(cleaning.normalize_reviews(read_review_records(spark, data_dir)))
+
+
+def filter_keyed_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loaded catalogue rows that have a product key."""
+    return cleaning.filter_keyed_products(cleaning.load_catalog(read_catalog_records(spark, data_dir)))
+
+
+def clean_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each kept catalogue row's price and its cleaned price."""
+    return clean_catalog_table(spark, data_dir).select("parent_asin", "price", "price_clean")
+
+
+def review_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clean review's key, timestamp and UTC review day."""
+    return clean_review_table(spark, data_dir).select("user_id", "parent_asin", "timestamp", "review_date")
+
+
+def flatten_text_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each kept catalogue row's feature and description lists joined into text."""
+    return clean_catalog_table(spark, data_dir).select("parent_asin", "features_text", "description_text")
+
+
+def product_recency_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: the mean recency weight of its clean reviews."""
+    return stats.product_review_stats(clean_review_table(spark, data_dir)).select("parent_asin", "recency_score")
+
+
+def join_review_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept catalogue rows left-joined to per-product statistics (NULL for unreviewed products)."""
+    reviews = clean_review_table(spark, data_dir)
+    joined = products.join_review_stats(clean_catalog_table(spark, data_dir), stats.product_review_stats(reviews))
+    return joined.select(*products.CATALOG_FEATURE_COLUMNS, *stats.PRODUCT_STATS_COLUMNS[1:])
+
+
+def popularity_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each kept catalogue row's popularity score."""
+    return product_features(spark, data_dir).select("parent_asin", "review_count", "avg_user_rating", "popularity_score")
+
+
+def write_parquet_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the five feature tables into a new folder and count the rows read back."""
+    out_dir = scratch_path(spark, "feature-tables")
+    feature_job.run_typed_job(spark, read_review_records(spark, data_dir), read_catalog_records(spark, data_dir), out_dir)
+    return feature_job.table_row_counts(spark, out_dir)

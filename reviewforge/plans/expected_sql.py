@@ -786,3 +786,45 @@ SELECT comp.parent_asin, comp.component_id, sizes.component_products, coalesce(u
 FROM comp JOIN sizes ON comp.component_id = sizes.component_id
 LEFT JOIN users ON comp.component_id = users.component_id"""
 )
+
+FILTER_VALID_REVIEWS_SQL = (
+    _with(_CLEAN_REVIEWS_CTE)
+    + """
+SELECT rating, title, text, asin, parent_asin, user_id, timestamp, verified_purchase, helpful_vote FROM norm
+WHERE user_id IS NOT NULL AND parent_asin IS NOT NULL AND rating >= 1.0 AND rating <= 5.0"""
+)
+
+FILTER_KEYED_PRODUCTS_SQL = (
+    _with(_KEPT_CATALOG_CTE)
+    + """
+SELECT main_category, title, average_rating, rating_number, price, store, parent_asin, features_text,
+       description_text FROM kc"""
+)
+
+CLEAN_PRICE_SQL = _with(_KEPT_CATALOG_CTE) + "\nSELECT parent_asin, price, price_clean FROM kc"
+
+REVIEW_DATE_SQL = _with(_CLEAN_REVIEWS_CTE) + "\nSELECT user_id, parent_asin, timestamp, review_date FROM cr"
+
+FLATTEN_TEXT_ARRAYS_SQL = _with(_KEPT_CATALOG_CTE) + "\nSELECT parent_asin, features_text, description_text FROM kc"
+
+PRODUCT_RECENCY_SCORE_SQL = _with(_CLEAN_REVIEWS_CTE, _PRODUCT_STATS_CTE) + "\nSELECT parent_asin, recency_score FROM ps"
+
+JOIN_REVIEW_STATS_SQL = (
+    _with(_CLEAN_REVIEWS_CTE, _KEPT_CATALOG_CTE, _PRODUCT_STATS_CTE)
+    + """
+SELECT kc.parent_asin, kc.title, kc.main_category, kc.store, kc.average_rating, kc.rating_number, kc.price_clean,
+       ps.avg_user_rating, ps.review_count, ps.avg_helpful_votes, ps.recency_score
+FROM kc LEFT JOIN ps ON kc.parent_asin = ps.parent_asin"""
+)
+
+POPULARITY_SCORE_SQL = (
+    _with(_CLEAN_REVIEWS_CTE, _KEPT_CATALOG_CTE, _PRODUCT_STATS_CTE)
+    + """
+SELECT kc.parent_asin, coalesce(ps.review_count, 0) AS review_count, coalesce(ps.avg_user_rating, 0.0) AS avg_user_rating,
+       coalesce(ps.review_count, 0) * coalesce(ps.avg_user_rating, 0.0) * CAST(0.01 AS DOUBLE) AS popularity_score
+FROM kc LEFT JOIN ps ON kc.parent_asin = ps.parent_asin"""
+)
+
+SCAN_METADATA_LINES_SQL = "SELECT line_no, value FROM catalog_lines"
+
+DROP_MALFORMED_METADATA_SQL = _with(_CATALOG_LINES_CTE) + "\nSELECT line_no, value FROM feed"

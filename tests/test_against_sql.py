@@ -59,6 +59,16 @@ CASES = [
     (streams.review_burst_windows, expected_sql.REVIEW_BURST_WINDOWS_SQL),
     (batch.similar_products_by_text, expected_sql.SIMILAR_PRODUCTS_BY_TEXT_SQL),
     (reports.reviewer_product_components, expected_sql.REVIEWER_PRODUCT_COMPONENTS_SQL),
+    (batch.filter_valid_reviews, expected_sql.FILTER_VALID_REVIEWS_SQL),
+    (batch.filter_keyed_products, expected_sql.FILTER_KEYED_PRODUCTS_SQL),
+    (batch.clean_price, expected_sql.CLEAN_PRICE_SQL),
+    (batch.review_date, expected_sql.REVIEW_DATE_SQL),
+    (batch.flatten_text_arrays, expected_sql.FLATTEN_TEXT_ARRAYS_SQL),
+    (batch.product_recency_score, expected_sql.PRODUCT_RECENCY_SCORE_SQL),
+    (batch.join_review_stats, expected_sql.JOIN_REVIEW_STATS_SQL),
+    (batch.popularity_score, expected_sql.POPULARITY_SCORE_SQL),
+    (batch.scan_metadata_lines, expected_sql.SCAN_METADATA_LINES_SQL),
+    (batch.drop_malformed_metadata, expected_sql.DROP_MALFORMED_METADATA_SQL),
 ]
 
 
