@@ -828,3 +828,69 @@ FROM kc LEFT JOIN ps ON kc.parent_asin = ps.parent_asin"""
 SCAN_METADATA_LINES_SQL = "SELECT line_no, value FROM catalog_lines"
 
 DROP_MALFORMED_METADATA_SQL = _with(_CATALOG_LINES_CTE) + "\nSELECT line_no, value FROM feed"
+
+REVIEW_FEED_FIELD_PROFILE_SQL = (
+    _with(_REVIEW_LINES_CTE)
+    + """,
+keys AS (SELECT DISTINCT line_no, j, unnest(json_keys(j)) AS field FROM rlj WHERE j IS NOT NULL),
+typed AS (SELECT field, json_type(j, '$."' || field || '"') AS t FROM keys)
+SELECT field, count(*) AS lines_present,
+       count(*) FILTER (WHERE t = 'NULL') AS null_count,
+       count(*) FILTER (WHERE t = 'VARCHAR') AS string_count,
+       count(*) FILTER (WHERE t IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE')) AS number_count,
+       count(*) FILTER (WHERE t = 'BOOLEAN') AS boolean_count,
+       count(*) FILTER (WHERE t = 'ARRAY') AS array_count,
+       count(*) FILTER (WHERE t = 'OBJECT') AS object_count
+FROM typed GROUP BY field"""
+)
+
+
+def _feed_token_ctes() -> str:
+    """Tokens and buckets of loadable, keyed catalogue feed lines, reusing the catalogue's definitions."""
+    return (
+        _CATALOG_LINES_CTE
+        + r""",
+ftxt AS (
+  SELECT line_no, parent_asin, concat_ws(' ', title, features_text, description_text) AS t
+  FROM feed WHERE parent_asin IS NOT NULL
+),
+flow AS (
+  SELECT line_no, parent_asin,
+         lower(regexp_replace(replace(t, 'İ', 'i' || chr(775)), '(\pL)Σ(\PL|$)', '\1ς\2', 'g')) AS l
+  FROM ftxt
+),
+ftk AS (
+  SELECT line_no, parent_asin,
+         CASE WHEN length(l) > 0 AND length(regexp_replace(l, '[ \t\n\x0B\f\r]+$', '')) = 0 THEN []::VARCHAR[]
+              ELSE string_split_regex(regexp_replace(l, '[ \t\n\x0B\f\r]+$', ''), '[ \t\n\x0B\f\r]') END AS toks
+  FROM flow
+),
+fpos AS (SELECT line_no, parent_asin, unnest(toks) AS tok FROM ftk),
+fw AS (SELECT DISTINCT tok FROM fpos),
+fwd AS (SELECT tok, """
+        + _WORDS
+        + """ AS ws FROM fw),
+fhs AS (SELECT tok, ws, """
+        + _BODY
+        + """ AS h0 FROM fwd),
+fbk AS (
+  SELECT tok, (((CASE WHEN hu >= 2147483648 THEN hu::BIGINT - 4294967296 ELSE hu::BIGINT END) % 1000) + 1000) % 1000
+         AS bucket
+  FROM (SELECT tok, """
+        + _UNSIGNED
+        + """ AS hu FROM fhs)
+),
+fcells AS (
+  SELECT fpos.line_no, fpos.parent_asin, CAST(fbk.bucket AS INTEGER) AS bucket, CAST(count(*) AS DOUBLE) AS term_count
+  FROM fpos JOIN fbk ON fpos.tok = fbk.tok GROUP BY 1, 2, 3
+)"""
+    )
+
+
+TFIDF_FEED_PRODUCTS_SQL = (
+    _with(_TOKEN_CTES, _feed_token_ctes())
+    + """
+SELECT f.line_no, f.parent_asin, f.bucket,
+       f.term_count * coalesce(idf.idf, ln((SELECT count(*) FROM kc) + 1.0)) AS weight
+FROM fcells f LEFT JOIN idf ON f.bucket = idf.bucket"""
+)

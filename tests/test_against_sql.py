@@ -69,6 +69,8 @@ CASES = [
     (batch.popularity_score, expected_sql.POPULARITY_SCORE_SQL),
     (batch.scan_metadata_lines, expected_sql.SCAN_METADATA_LINES_SQL),
     (batch.drop_malformed_metadata, expected_sql.DROP_MALFORMED_METADATA_SQL),
+    (feeds.review_feed_field_profile, expected_sql.REVIEW_FEED_FIELD_PROFILE_SQL),
+    (feeds.tfidf_feed_products, expected_sql.TFIDF_FEED_PRODUCTS_SQL),
 ]
 
 

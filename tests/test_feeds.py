@@ -79,12 +79,12 @@ def test_catalog_quarantine_reasons(catalog_lines):
 
 def test_field_profile_counts_types(spark):
     lines = spark.createDataFrame(
-        [(1, '{"a": 1, "b": "x", "c": null}'), (2, '{"a": "1", "b": [1], "d": {"e": true}}'), (3, "[1]"), (4, '{"a": true}')],
+        [(1, '{"a": 1, "b": "x", "c": null}'), (2, '{"a": "1", "b": [1], "d": {"e": true}}'), (3, "[1]"), (4, '{"a": true}'), (5, '{"a": 1, "a": "x"}')],
         "line_no bigint, value string",
     )
     prof = {r["field"]: r for r in json_lines.review_field_profile(lines).collect()}
-    assert prof["a"]["lines_present"] == 3
-    assert (prof["a"]["number_count"], prof["a"]["string_count"], prof["a"]["boolean_count"]) == (1, 1, 1)
+    assert prof["a"]["lines_present"] == 4  # a key repeated in one object counts once, with its last value
+    assert (prof["a"]["number_count"], prof["a"]["string_count"], prof["a"]["boolean_count"]) == (1, 2, 1)
     assert prof["b"]["array_count"] == 1 and prof["c"]["null_count"] == 1 and prof["d"]["object_count"] == 1
 
 
