@@ -894,3 +894,28 @@ SELECT f.line_no, f.parent_asin, f.bucket,
        f.term_count * coalesce(idf.idf, ln((SELECT count(*) FROM kc) + 1.0)) AS weight
 FROM fcells f LEFT JOIN idf ON f.bucket = idf.bucket"""
 )
+
+STREAM_DEDUP_REVIEWS_SQL = """
+WITH RECURSIVE r AS (
+  SELECT *, epoch_ms(received_at) AS arr,
+         row_number() OVER (PARTITION BY user_id, parent_asin, timestamp
+                            ORDER BY received_at, rating DESC NULLS LAST, text DESC NULLS LAST,
+                                     title DESC NULLS LAST, asin DESC NULLS LAST,
+                                     verified_purchase DESC NULLS LAST, helpful_vote DESC NULLS LAST) AS rn
+  FROM review_records
+),
+chain AS (
+  SELECT user_id, parent_asin, timestamp, rn, arr FROM r WHERE rn = 1
+  UNION ALL
+  SELECT c.user_id, c.parent_asin, c.timestamp, n.rn, n.arr
+  FROM chain c
+  JOIN r n ON n.user_id IS NOT DISTINCT FROM c.user_id AND n.parent_asin IS NOT DISTINCT FROM c.parent_asin
+          AND n.timestamp IS NOT DISTINCT FROM c.timestamp
+          AND n.rn = (SELECT min(x.rn) FROM r x
+                      WHERE x.user_id IS NOT DISTINCT FROM c.user_id AND x.parent_asin IS NOT DISTINCT FROM c.parent_asin
+                        AND x.timestamp IS NOT DISTINCT FROM c.timestamp AND x.arr >= c.arr + 2592000000)
+)
+SELECT r.rating, r.title, r.text, r.asin, r.parent_asin, r.user_id, r.timestamp, r.verified_purchase, r.helpful_vote,
+       r.received_at
+FROM r JOIN chain c ON r.user_id IS NOT DISTINCT FROM c.user_id AND r.parent_asin IS NOT DISTINCT FROM c.parent_asin
+                   AND r.timestamp IS NOT DISTINCT FROM c.timestamp AND r.rn = c.rn"""

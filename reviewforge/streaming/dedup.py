@@ -36,18 +36,28 @@ STATE_SCHEMA = "keys array<string>, passed_ms array<bigint>"
 
 
 def _order(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Rows by key and arrival; same arrival: higher rating, then greater text, NULL text last."""
+    """Rows by key and arrival; same arrival: higher rating, then greater text, NULL lowest.
+
+    Rows still tied are ordered by the greater title, asin, verified_purchase
+    and helpful_vote (NULL lowest), so the row passed on never depends on
+    arrival order inside a batch.
+    """
     ranked = pdf.assign(
         _arr=pd.to_datetime(pdf["received_at"], utc=True).astype("int64") // 1_000_000,
         _has_text=pdf["text"].notna(),
         _text=pdf["text"].fillna(""),
+        _has_title=pdf["title"].notna(),
+        _title=pdf["title"].fillna(""),
+        _has_asin=pdf["asin"].notna(),
+        _asin=pdf["asin"].fillna(""),
+        _vp=pdf["verified_purchase"].map({True: 2, False: 1}).fillna(0),
+        _hv=pdf["helpful_vote"].fillna(-(2**40)),
     )
-    return ranked.sort_values(
-        ["_key", "_arr", "rating", "_has_text", "_text"],
-        ascending=[True, True, False, False, False],
-        na_position="last",
-        kind="stable",
+    columns = ["_key", "_arr", "rating", "_has_text", "_text", "_has_title", "_title", "_has_asin", "_asin", "_vp", "_hv"]
+    ordered = ranked.sort_values(
+        columns, ascending=[True, True] + [False] * (len(columns) - 2), na_position="last", kind="stable"
     )
+    return ordered
 
 
 def first_deliveries(passed: dict[str, int], pdf: pd.DataFrame) -> pd.DataFrame:

@@ -71,6 +71,7 @@ CASES = [
     (batch.drop_malformed_metadata, expected_sql.DROP_MALFORMED_METADATA_SQL),
     (feeds.review_feed_field_profile, expected_sql.REVIEW_FEED_FIELD_PROFILE_SQL),
     (feeds.tfidf_feed_products, expected_sql.TFIDF_FEED_PRODUCTS_SQL),
+    (streams.stream_dedup_reviews, expected_sql.STREAM_DEDUP_REVIEWS_SQL),
 ]
 
 
