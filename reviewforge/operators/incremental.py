@@ -35,8 +35,7 @@ class StatsStore:
 
     @staticmethod
     def _fold(table: KeyedParquetTable, key: str, partials: DataFrame, batch_id: int, sums: list[str]) -> None:
-        spark = partials.sparkSession
-        current = table.read(spark)
+        current = table.read_keys(partials.select(key))
         joined = partials.alias("n").join(current.alias("c"), key, "left")
         fresh = joined.filter(F.col("c.batch_id").isNull() | (F.col("c.batch_id") < F.lit(batch_id)))
         merged = fresh.select(

@@ -43,17 +43,41 @@ class KeyedParquetTable:
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.path).drop(BUCKET)
 
+    def buckets_of(self, keys: DataFrame) -> list[int]:
+        """The bucket ids the given keys fall in; at most ``buckets`` small integers."""
+        rows = keys.select(self._bucket().alias(BUCKET)).distinct().collect()
+        return sorted(r[BUCKET] for r in rows)
+
+    def read_buckets(self, spark: SparkSession, bucket_ids: list[int]) -> DataFrame:
+        """Only the partitions of the given buckets (partition pruning on the bucket column)."""
+        return spark.read.parquet(self.path).filter(F.col(BUCKET).isin(bucket_ids))
+
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """Stored rows of the given keys, reading only the buckets they fall in."""
+        spark = keys.sparkSession
+        if not self.exists(spark):
+            return None
+        ids = self.buckets_of(keys)
+        return self.read_buckets(spark, ids).join(keys.select(*self.keys).distinct(), self.keys, "left_semi").drop(BUCKET)
+
     def upsert(self, updates: DataFrame, batch_id: int | None = None) -> None:
-        """Replace the rows of the keys in ``updates`` (one row per key) and keep the rest."""
+        """Replace the rows of the keys in ``updates`` and keep every other row.
+
+        Only the buckets the update keys fall in are read and rewritten; the
+        rewrite is spread over all shuffle partitions by key, so a large bucket
+        is not written by a single task.
+        """
         spark = updates.sparkSession
         shared_dir(spark)
-        incoming = updates.withColumn(BUCKET, self._bucket())
+        # The updates are computed once: they decide the buckets and then feed the merge.
+        incoming = updates.withColumn(BUCKET, self._bucket()).checkpoint(eager=True)
         if self.exists(spark):
-            current = spark.read.parquet(self.path)
-            touched = incoming.select(BUCKET).distinct()
+            touched = self.buckets_of(incoming.select(*self.keys))
+            if not touched:
+                return
+            current = self.read_buckets(spark, touched)
             # Rows of touched buckets whose key is not updated by this batch.
-            in_touched = current.join(touched, BUCKET, "left_semi")
-            kept = in_touched.join(incoming.select(*self.keys), self.keys, "left_anti")
+            kept = current.join(incoming.select(*self.keys).distinct(), self.keys, "left_anti")
             merged = kept.unionByName(incoming)
             # The merge reads the partitions it rewrites, so cut its lineage first;
             # the checkpoint lives in the shared checkpoint folder.
@@ -61,7 +85,7 @@ class KeyedParquetTable:
         else:
             merged = incoming
         (
-            merged.repartition(BUCKET)
+            merged.repartition(BUCKET, *self.keys)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)
