@@ -21,7 +21,7 @@ from reviewforge.streaming.keyed_table import KeyedParquetTable
 
 
 class StatsStore:
-    def __init__(self, path: str, buckets: int = 64):
+    def __init__(self, path: str, buckets: int = 16):
         self.products = KeyedParquetTable(os.path.join(path, "product_partials"), "parent_asin", buckets)
         self.users = KeyedParquetTable(os.path.join(path, "user_partials"), "user_id", buckets)
 

@@ -40,7 +40,7 @@ FEATURE_COLUMNS = [
 
 
 class IncrementalFeatures:
-    def __init__(self, path: str, config: FeatureConfig = DEFAULT_CONFIG, buckets: int = 64):
+    def __init__(self, path: str, config: FeatureConfig = DEFAULT_CONFIG, buckets: int = 16):
         self.config = config
         self.stats = StatsStore(os.path.join(path, "stats"), buckets)
         self.catalogue = CatalogTable(path, config, buckets)

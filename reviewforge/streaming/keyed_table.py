@@ -27,7 +27,7 @@ class KeyedParquetTable:
     ``key`` is a column name or a list of column names.
     """
 
-    def __init__(self, path: str, key: str | list[str], buckets: int = 64):
+    def __init__(self, path: str, key: str | list[str], buckets: int = 16):
         self.path = path
         self.keys = [key] if isinstance(key, str) else list(key)
         self.buckets = buckets
@@ -63,15 +63,16 @@ class KeyedParquetTable:
     def upsert(self, updates: DataFrame, batch_id: int | None = None) -> None:
         """Replace the rows of the keys in ``updates`` and keep every other row.
 
-        Only the buckets the update keys fall in are read and rewritten; the
-        rewrite is spread over all shuffle partitions by key, so a large bucket
-        is not written by a single task.
+        Only the buckets the update keys fall in are read and rewritten, one
+        writer task per bucket; size ``buckets`` so that a bucket stays around a
+        gigabyte at the table's expected size.
         """
         spark = updates.sparkSession
         shared_dir(spark)
-        # The updates are computed once: they decide the buckets and then feed the merge.
-        incoming = updates.withColumn(BUCKET, self._bucket()).checkpoint(eager=True)
+        incoming = updates.withColumn(BUCKET, self._bucket())
         if self.exists(spark):
+            # The updates are computed once: they decide the buckets and then feed the merge.
+            incoming = incoming.checkpoint(eager=True)
             touched = self.buckets_of(incoming.select(*self.keys))
             if not touched:
                 return
@@ -85,7 +86,7 @@ class KeyedParquetTable:
         else:
             merged = incoming
         (
-            merged.repartition(BUCKET, *self.keys)
+            merged.repartition(BUCKET)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BUCKET)
