@@ -15,9 +15,21 @@ from reviewforge.functions.columns import epoch_millis, single_precision
 MILLIS_PER_DAY = 86_400_000
 
 
+def _row_hash(df: DataFrame) -> F.Column:
+    return F.xxhash64(*[F.col(c) for c in df.columns])
+
+
 def review_redeliveries(review_records: DataFrame) -> DataFrame:
-    """Sets of review rows identical in every column (NULL equal to NULL) with 2+ copies."""
-    groups = review_records.groupBy(*review_records.columns).agg(F.count(F.lit(1)).alias("copies"))
+    """Sets of review rows identical in every column (NULL equal to NULL) with 2+ copies.
+
+    Only a 64-bit hash of each row is shuffled to find hashes seen twice; the
+    full rows (texts included) are shuffled only for those candidates, where
+    an exact grouping on every column gives the sets and their sizes.
+    """
+    hashed = review_records.withColumn("_h", _row_hash(review_records))
+    repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= 2).select("_h")
+    candidates = hashed.join(repeated, "_h", "left_semi").drop("_h")
+    groups = candidates.groupBy(*review_records.columns).agg(F.count(F.lit(1)).alias("copies"))
     return groups.filter(F.col("copies") >= 2).select("user_id", "parent_asin", "timestamp", "received_at", "copies")
 
 
@@ -87,6 +99,9 @@ def suspect_timestamps(review_records: DataFrame) -> DataFrame:
 def catalog_duplicate_keys(catalog_records: DataFrame) -> DataFrame:
     """Product keys listed more than once, with their row and distinct-version counts."""
     keyed = catalog_records.filter(F.col("parent_asin").isNotNull())
+    # Whole rows are grouped only for keys listed more than once.
+    repeated = keyed.groupBy("parent_asin").agg(F.count(F.lit(1)).alias("_k")).filter(F.col("_k") >= 2)
+    keyed = keyed.join(repeated.select("parent_asin"), "parent_asin", "left_semi")
     versions = keyed.groupBy(*keyed.columns).agg(F.count(F.lit(1)).alias("_n"))
     per_key = versions.groupBy("parent_asin").agg(
         F.sum("_n").alias("row_count"),
