@@ -43,7 +43,7 @@ def _order(pdf: pd.DataFrame) -> pd.DataFrame:
     arrival order inside a batch.
     """
     ranked = pdf.assign(
-        _arr=pd.to_datetime(pdf["received_at"], utc=True).astype("int64") // 1_000_000,
+        _arr=pdf["_arrival_ms"].astype("int64"),
         _has_text=pdf["text"].notna(),
         _text=pdf["text"].fillna(""),
         _has_title=pdf["title"].notna(),
@@ -81,7 +81,7 @@ def _step(bucket, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterato
         pdf = pd.concat(list(batches), ignore_index=True)
         out = first_deliveries(passed, pdf)
         if len(out):
-            yield out.drop(columns=["_key", "_bucket"])
+            yield out.drop(columns=["_key", "_bucket", "_arrival_ms"])
     watermark = state.getCurrentWatermarkMs()
     live = {k: t for k, t in passed.items() if t + HORIZON_MS > watermark}
     if live:
@@ -94,8 +94,12 @@ def _step(bucket, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterato
 def dedup_redeliveries(records: DataFrame, buckets: int = 256) -> DataFrame:
     """Apply the 30-day redelivery filter to a streaming review DataFrame."""
     key = F.to_json(F.struct(*[F.col(c) for c in KEY]))
-    keyed = records.withColumn("_key", key).withColumn(
-        "_bucket", F.pmod(F.xxhash64("_key"), F.lit(buckets)).cast("int")
+    # Arrival in epoch milliseconds is taken in the JVM, so the session time zone
+    # never enters the 30-day arithmetic.
+    keyed = (
+        records.withColumn("_key", key)
+        .withColumn("_bucket", F.pmod(F.xxhash64("_key"), F.lit(buckets)).cast("int"))
+        .withColumn("_arrival_ms", F.unix_millis("received_at"))
     )
     return (
         keyed.withWatermark("received_at", "30 days")
