@@ -39,3 +39,18 @@ def test_product_stats_shuffle_once(spark, sf001):
     plan = _plan(batch.product_review_stats(spark, sf001))
     assert len(re.findall(r"^\(\d+\) Exchange", plan, flags=re.MULTILINE)) == 1
     assert "partial_avg" in plan
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf001):
+    from reviewforge.plans import reports, streams
+    from tests.conftest import assert_same_rows
+
+    queries = [batch.clean_reviews, reports.monthly_product_trend, reports.user_review_span, streams.review_burst_windows]
+    before = {q.__name__: [tuple(r) for r in q(spark, sf001).collect()] for q in queries}
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Chatham")
+    try:
+        for q in queries:
+            rows = q(spark, sf001).collect()
+            assert_same_rows([tuple(r) for r in rows], before[q.__name__])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
