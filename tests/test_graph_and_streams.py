@@ -208,3 +208,20 @@ def test_incremental_refresh_equals_full_rebuild_and_reruns(spark, sf001, tmp_pa
     job.refresh(lines, catalog, 10_000)  # the same refresh again changes nothing
     got = [tuple(r) for r in job.product_features(spark).select(*FEATURE_COLUMNS).collect()]
     assert_same_rows(got, duckdb_rows(sf001, expected_sql.FEATURE_TABLES_INCREMENTAL_SQL))
+
+
+def test_feed_ingest_restart_loses_and_repeats_nothing(spark, sf001, tmp_path):
+    from reviewforge.sources.tables import read_review_lines
+
+    landing = str(tmp_path / "landing")
+    lines = read_review_lines(spark, sf001)
+    lines.filter(F.col("line_no") <= 250).write.parquet(f"{landing}/part=1")
+    work = str(tmp_path / "w")
+    pipelines.run_review_feed_ingest(spark, f"{landing}/*", work)
+    lines.filter(F.col("line_no") > 250).write.parquet(f"{landing}/part=2")
+    reviews_path, quarantine_path = pipelines.run_review_feed_ingest(spark, f"{landing}/*", work)
+    kept = spark.read.parquet(reviews_path)
+    rejected = spark.read.parquet(quarantine_path)
+    assert kept.count() == kept.select("line_no").distinct().count()
+    assert kept.count() + rejected.count() == lines.count()
+    assert kept.join(rejected, "line_no").count() == 0
