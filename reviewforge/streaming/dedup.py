@@ -123,11 +123,11 @@ def run_stream_dedup(
     buckets: int = 256,
 ) -> str:
     """Pass the review files in ``source`` through the filter into ``work_dir/reviews``; returns that path."""
-    from reviewforge.streaming.pipelines import _run, review_records_stream
+    from reviewforge.streaming.pipelines import review_records_stream, start_query
 
     out = os.path.join(work_dir, "reviews")
     stream = dedup_redeliveries(review_records_stream(spark, source, max_files_per_trigger), buckets)
-    query = _run(
+    query = start_query(
         stream.writeStream.format("parquet").option("path", out).outputMode("append"),
         os.path.join(work_dir, "checkpoint"),
         once,

@@ -94,12 +94,12 @@ def run_heavy_hitters(
     once: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> HeavyHitterSummary:
-    from reviewforge.streaming.pipelines import _run, review_records_stream
+    from reviewforge.streaming.pipelines import review_records_stream, start_query
 
     summary = HeavyHitterSummary(os.path.join(work_dir, "summary"), capacity)
     stream = review_records_stream(spark, source, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(lambda df, batch_id: summary.fold(df, batch_id))
-    query = _run(writer, os.path.join(work_dir, "checkpoint"), once)
+    query = start_query(writer, os.path.join(work_dir, "checkpoint"), once)
     if once:
         query.awaitTermination()
     return summary
