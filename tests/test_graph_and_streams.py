@@ -48,10 +48,10 @@ def test_components_match_union_find(spark, sf001):
 
 
 def test_lateness_stream_equals_batch(spark, sf001, tmp_path):
-    table, _ = pipelines.run_daily_counts_with_lateness(
+    report, _ = pipelines.run_daily_counts_with_lateness(
         spark, table_stream_path(sf001, REVIEW_RECORDS), str(tmp_path / "w")
     )
-    got = [tuple(r) for r in table.read(spark).select(*pipelines.LATENESS_COLUMNS).collect()]
+    got = [tuple(r) for r in report.counts(spark).collect()]
     batch = pipelines.daily_lateness_counts(pipelines.lateness_flags(read_review_records(spark, sf001)))
     assert_same_rows(got, [tuple(r) for r in batch.select(*pipelines.LATENESS_COLUMNS).collect()])
 
@@ -225,3 +225,22 @@ def test_feed_ingest_restart_loses_and_repeats_nothing(spark, sf001, tmp_path):
     assert kept.count() == kept.select("line_no").distinct().count()
     assert kept.count() + rejected.count() == lines.count()
     assert kept.join(rejected, "line_no").count() == 0
+
+
+def test_lateness_closes_days_once_across_batches(spark, sf001, tmp_path):
+    from pyspark.sql import Window
+
+    landing = str(tmp_path / "landing")
+    # Three landing folders in arrival order, processed as separate runs.
+    records = read_review_records(spark, sf001).withColumn("_part", F.ntile(3).over(Window.orderBy("received_at")))
+    work = str(tmp_path / "w")
+    for part in (1, 2, 3):
+        records.filter(F.col("_part") == part).drop("_part").write.parquet(f"{landing}/batch={part}")
+        report, late_path = pipelines.run_daily_counts_with_lateness(spark, f"{landing}/*", work)
+    closed = report.closed_days(spark)
+    assert closed.count() == closed.select("parent_asin", "review_day").distinct().count() > 0
+    batch = pipelines.daily_lateness_counts(pipelines.lateness_flags(read_review_records(spark, sf001)))
+    got = [tuple(r) for r in report.counts(spark).collect()]
+    assert_same_rows(got, [tuple(r) for r in batch.select(*pipelines.LATENESS_COLUMNS).collect()])
+    late_rows = spark.read.parquet(late_path).count()
+    assert late_rows == batch.agg(F.sum("late")).first()[0]
