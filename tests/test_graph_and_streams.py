@@ -57,8 +57,8 @@ def test_lateness_stream_equals_batch(spark, sf001, tmp_path):
 
 
 def test_hourly_stream_equals_batch(spark, sf001, tmp_path):
-    table = pipelines.run_review_burst_windows(spark, table_stream_path(sf001, REVIEW_RECORDS), str(tmp_path / "w"))
-    got = [tuple(r) for r in table.read(spark).select(*pipelines.BURST_COLUMNS).collect()]
+    report = pipelines.run_review_burst_windows(spark, table_stream_path(sf001, REVIEW_RECORDS), str(tmp_path / "w"))
+    got = [tuple(r) for r in report.hourly(spark).select(*pipelines.BURST_COLUMNS).collect()]
     batch = pipelines.hourly_review_counts(read_review_records(spark, sf001)).select(*pipelines.BURST_COLUMNS)
     assert_same_rows(got, [tuple(r) for r in batch.collect()])
 
@@ -244,3 +244,25 @@ def test_lateness_closes_days_once_across_batches(spark, sf001, tmp_path):
     assert_same_rows(got, [tuple(r) for r in batch.select(*pipelines.LATENESS_COLUMNS).collect()])
     late_rows = spark.read.parquet(late_path).count()
     assert late_rows == batch.agg(F.sum("late")).first()[0]
+
+
+def test_burst_alerts_appended_once_as_hours_close(spark, sf001, tmp_path):
+    import datetime
+
+    from reviewforge.sources.tables import REVIEW_RECORDS_SCHEMA
+
+    landing = str(tmp_path / "landing")
+    start = datetime.datetime(2023, 11, 14, 22, 0, tzinfo=datetime.timezone.utc)
+    # Made-up burst: one product reviewed by six users within one hour, then a later review.
+    burst = [
+        (5.0, "t", "x", "A1", "ZBURST0000", f"BURSTUSER{i}", 1, True, 0, start + datetime.timedelta(minutes=i))
+        for i in range(6)
+    ]
+    later = [(4.0, "t", "x", "A1", "ZBURST0000", "BURSTUSER9", 1, True, 0, start + datetime.timedelta(hours=3))]
+    spark.createDataFrame(burst, REVIEW_RECORDS_SCHEMA).write.parquet(f"{landing}/batch=1")
+    work = str(tmp_path / "w")
+    pipelines.run_review_burst_windows(spark, f"{landing}/*", work)
+    spark.createDataFrame(later, REVIEW_RECORDS_SCHEMA).write.parquet(f"{landing}/batch=2")
+    report = pipelines.run_review_burst_windows(spark, f"{landing}/*", work)
+    alerts = report.closed_alerts(spark).collect()
+    assert [(r["parent_asin"], r["reviews"], r["users"]) for r in alerts] == [("ZBURST0000", 6, 6)]
