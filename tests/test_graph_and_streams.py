@@ -266,3 +266,20 @@ def test_burst_alerts_appended_once_as_hours_close(spark, sf001, tmp_path):
     report = pipelines.run_review_burst_windows(spark, f"{landing}/*", work)
     alerts = report.closed_alerts(spark).collect()
     assert [(r["parent_asin"], r["reviews"], r["users"]) for r in alerts] == [("ZBURST0000", 6, 6)]
+
+
+def test_heavy_hitter_summary_skips_replayed_batches(spark, sf001, tmp_path):
+    summary = heavy_hitters.HeavyHitterSummary(str(tmp_path / "s"), capacity=50)
+    records = read_review_records(spark, sf001)
+    first, second = records.filter(F.col("helpful_vote") % 2 == 0), records.filter(~(F.col("helpful_vote") % 2 == 0))
+    summary.fold(first, 0)
+    summary.fold(first, 0)  # a replay of batch 0 is skipped
+    summary.fold(second, 1)
+    top = {r["parent_asin"]: r["est_reviews"] for r in summary.top(spark, 20).collect()}
+    from reviewforge.operators.cleaning import clean_reviews
+
+    both = records.filter(F.col("helpful_vote").isNotNull())  # the rows the two batches hold
+    exact = {r[0]: r[1] for r in clean_reviews(both).groupBy("parent_asin").count().collect()}
+    n = sum(exact.values())
+    for key, est in top.items():
+        assert exact[key] <= est <= exact[key] + n / 51

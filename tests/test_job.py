@@ -67,3 +67,18 @@ def test_empty_catalogue_gives_empty_tables_with_schema(spark, sf001, tmp_path):
     assert features.count() == 0
     assert features.columns[-3:] == ["recency_score", "tfidf_features", "popularity_score"]
     assert spark.read.parquet(os.path.join(out, "reviews")).count() == summary["reviews_kept"] > 0
+
+
+def test_command_line_job_exit_status(spark, sf001, tmp_path):
+    from reviewforge.sources.tables import read_catalog_lines, read_review_lines
+
+    reviews_dir, metadata_dir = str(tmp_path / "reviews_in"), str(tmp_path / "metadata_in")
+    read_review_lines(spark, sf001).select("value").write.text(reviews_dir)
+    read_catalog_lines(spark, sf001).select("value").write.text(metadata_dir)
+    out = str(tmp_path / "out")
+    assert feature_job.main(["--reviews", reviews_dir, "--metadata", metadata_dir, "--out", out, "--compact"]) == 0
+    assert {"reviews", "metadata", "product_features", "user_stats", "sample_reviews"} <= set(os.listdir(out))
+    quarantined = spark.read.parquet(os.path.join(out, "quarantine_reviews"))
+    assert "source_file" in quarantined.columns
+    missing = str(tmp_path / "missing")
+    assert feature_job.main(["--reviews", missing, "--metadata", metadata_dir, "--out", str(tmp_path / "o2")]) == 1
