@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reviewforge.config import DEFAULT_CONFIG, FeatureConfig
 from reviewforge.operators import text
+from reviewforge.functions.shipping import ship_with_tasks
 from reviewforge.session import shared_dir
 
 
@@ -87,17 +88,60 @@ def dense_ids(values: DataFrame, column: str, id_name: str) -> DataFrame:
     return with_offsets.select(column, (F.col("_offset") + local).cast("int").alias(id_name))
 
 
+def _top_scores(k: int):
+    """A cogrouped pandas step: for each user of a chunk, its best items of one item block.
+
+    Each user keeps ``k`` plus its number of reviewed products, so that after
+    reviewed products are removed at least ``k`` remain whenever the block
+    allows.
+    """
+    import numpy as np
+    import pandas as pd
+
+    def run(users: pd.DataFrame, items: pd.DataFrame) -> pd.DataFrame:
+        if users.empty or items.empty:
+            return pd.DataFrame({"user": [], "item": [], "score": []}).astype(
+                {"user": "int32", "item": "int32", "score": "float64"}
+            )
+        u = np.stack(users["features"].to_numpy()).astype(np.float64)
+        v = np.stack(items["features"].to_numpy()).astype(np.float64)
+        scores = u @ v.T
+        item_ids = items["item"].to_numpy()
+        out_users, out_items, out_scores = [], [], []
+        for row, (user, seen) in enumerate(zip(users["user"].to_numpy(), users["_seen"].to_numpy())):
+            keep = min(k + int(seen), len(item_ids))
+            best = np.argpartition(-scores[row], keep - 1)[:keep]
+            out_users.append(np.full(keep, user, dtype=np.int32))
+            out_items.append(item_ids[best].astype(np.int32))
+            out_scores.append(scores[row, best])
+        return pd.DataFrame(
+            {"user": np.concatenate(out_users), "item": np.concatenate(out_items), "score": np.concatenate(out_scores)}
+        )
+
+    return run
+
+
 def als_recommendations(
-    clean_reviews: DataFrame, k: int = 10, rank: int = 10, max_iter: int = 10, reg: float = 0.1, seed: int = 42
+    clean_reviews: DataFrame,
+    k: int = 10,
+    rank: int = 10,
+    max_iter: int = 10,
+    reg: float = 0.1,
+    seed: int = 42,
+    users_per_chunk: int = 2_000,
+    items_per_block: int = 20_000,
 ) -> DataFrame:
     """Top-k products each reviewer has not reviewed, from an explicit-rating ALS model.
 
-    Ratings are the mean clean rating per (reviewer, product). Reviewers are
-    split by how many products they reviewed: for light reviewers ``k`` plus
-    their largest count of reviewed products is asked for, for heavy ones ``k``
-    plus theirs, so after removing reviewed products at least ``k`` remain
-    whenever the catalogue allows.
+    Ratings are the mean clean rating per (reviewer, product). Scoring is a
+    blocked product of the factor matrices: users are cut into chunks and items
+    into blocks, each user row is sent to every item block and each item row to
+    every user chunk, and one cogrouped task scores a chunk against a block with
+    numpy, keeping only each user's best candidates. No pair row is shuffled
+    and no task holds more than one chunk and one block.
     """
+    import math
+
     from pyspark.ml.recommendation import ALS
     from pyspark.sql import Window
 
@@ -113,22 +157,30 @@ def als_recommendations(
         coldStartStrategy="drop", seed=seed,
     ).fit(coded)
     degree = coded.groupBy("user").agg(F.count(F.lit(1)).alias("_seen"))
-    light_limit = 90
-    light = degree.filter(F.col("_seen") <= light_limit)
-    heavy = degree.filter(F.col("_seen") > light_limit)
-    heavy_max = heavy.agg(F.max("_seen")).first()[0]
-    parts = [model.recommendForUserSubset(light.select("user"), k + light_limit)]
-    if heavy_max is not None:
-        parts.append(model.recommendForUserSubset(heavy.select("user"), k + int(heavy_max)))
-    recs = parts[0]
-    for p in parts[1:]:
-        recs = recs.unionByName(p)
-    flat = recs.select("user", F.explode("recommendations").alias("r")).select(
-        "user", F.col("r.item").alias("item"), F.col("r.rating").alias("score")
+    user_chunks = max(1, math.ceil(users.count() / users_per_chunk))
+    item_blocks = max(1, math.ceil(items.count() / items_per_block))
+    user_rows = (
+        model.userFactors.select(F.col("id").alias("user"), "features")
+        .join(degree, "user")
+        .withColumn("_uc", F.pmod(F.col("user"), F.lit(user_chunks)))
+        .withColumn("_ib", F.explode(F.sequence(F.lit(0), F.lit(item_blocks - 1))))
     )
-    unseen = flat.join(coded.select("user", "item"), ["user", "item"], "left_anti")
+    item_rows = (
+        model.itemFactors.select(F.col("id").alias("item"), "features")
+        .withColumn("_ib", F.pmod(F.col("item"), F.lit(item_blocks)))
+        .withColumn("_uc", F.explode(F.sequence(F.lit(0), F.lit(user_chunks - 1))))
+    )
+    candidates = (
+        user_rows.groupBy("_uc", "_ib")
+        .cogroup(item_rows.groupBy("_uc", "_ib"))
+        .applyInPandas(_top_scores(k), "user int, item int, score double")
+    )
+    unseen = candidates.join(coded.select("user", "item"), ["user", "item"], "left_anti")
     order = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item"))
     top = unseen.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     return top.join(users, "user").join(items, "item").select(
         "user_id", F.col("rank").cast("int").alias("rank"), "parent_asin", F.col("score").cast("double").alias("score")
     )
+
+
+ship_with_tasks(__name__)
