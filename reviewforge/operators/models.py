@@ -121,6 +121,45 @@ def _top_scores(k: int):
     return run
 
 
+def blocked_top_unseen(
+    user_factors: DataFrame,
+    item_factors: DataFrame,
+    seen: DataFrame,
+    k: int = 10,
+    users_per_chunk: int = 2_000,
+    items_per_block: int = 20_000,
+) -> DataFrame:
+    """Per user, the k items with the highest factor dot product among items the user has not seen.
+
+    ``user_factors`` (user, features), ``item_factors`` (item, features) and
+    ``seen`` (user, item). Returns (user, item, score, rank).
+    """
+    import math
+
+    from pyspark.sql import Window
+
+    degree = seen.groupBy("user").agg(F.count(F.lit(1)).alias("_seen"))
+    user_chunks = max(1, math.ceil(user_factors.count() / users_per_chunk))
+    item_blocks = max(1, math.ceil(item_factors.count() / items_per_block))
+    user_rows = (
+        user_factors.join(degree, "user", "left")
+        .fillna({"_seen": 0})
+        .withColumn("_uc", F.pmod(F.col("user"), F.lit(user_chunks)))
+        .withColumn("_ib", F.explode(F.sequence(F.lit(0), F.lit(item_blocks - 1))))
+    )
+    item_rows = item_factors.withColumn("_ib", F.pmod(F.col("item"), F.lit(item_blocks))).withColumn(
+        "_uc", F.explode(F.sequence(F.lit(0), F.lit(user_chunks - 1)))
+    )
+    candidates = (
+        user_rows.groupBy("_uc", "_ib")
+        .cogroup(item_rows.groupBy("_uc", "_ib"))
+        .applyInPandas(_top_scores(k), "user int, item int, score double")
+    )
+    unseen = candidates.join(seen.select("user", "item"), ["user", "item"], "left_anti")
+    order = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item"))
+    return unseen.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+
+
 def als_recommendations(
     clean_reviews: DataFrame,
     k: int = 10,
@@ -140,10 +179,7 @@ def als_recommendations(
     numpy, keeping only each user's best candidates. No pair row is shuffled
     and no task holds more than one chunk and one block.
     """
-    import math
-
     from pyspark.ml.recommendation import ALS
-    from pyspark.sql import Window
 
     shared_dir(clean_reviews.sparkSession)
     ratings = clean_reviews.filter(F.col("user_id") != "").groupBy("user_id", "parent_asin").agg(
@@ -156,28 +192,14 @@ def als_recommendations(
         rank=rank, maxIter=max_iter, regParam=reg, userCol="user", itemCol="item", ratingCol="rating",
         coldStartStrategy="drop", seed=seed,
     ).fit(coded)
-    degree = coded.groupBy("user").agg(F.count(F.lit(1)).alias("_seen"))
-    user_chunks = max(1, math.ceil(users.count() / users_per_chunk))
-    item_blocks = max(1, math.ceil(items.count() / items_per_block))
-    user_rows = (
-        model.userFactors.select(F.col("id").alias("user"), "features")
-        .join(degree, "user")
-        .withColumn("_uc", F.pmod(F.col("user"), F.lit(user_chunks)))
-        .withColumn("_ib", F.explode(F.sequence(F.lit(0), F.lit(item_blocks - 1))))
-    )
-    item_rows = (
-        model.itemFactors.select(F.col("id").alias("item"), "features")
-        .withColumn("_ib", F.pmod(F.col("item"), F.lit(item_blocks)))
-        .withColumn("_uc", F.explode(F.sequence(F.lit(0), F.lit(user_chunks - 1))))
+    top = blocked_top_unseen(
+        model.userFactors.select(F.col("id").alias("user"), "features"),
+        model.itemFactors.select(F.col("id").alias("item"), "features"),
+        coded.select("user", "item"),
+        k,
+        users_per_chunk,
+        items_per_block,
     )
-    candidates = (
-        user_rows.groupBy("_uc", "_ib")
-        .cogroup(item_rows.groupBy("_uc", "_ib"))
-        .applyInPandas(_top_scores(k), "user int, item int, score double")
-    )
-    unseen = candidates.join(coded.select("user", "item"), ["user", "item"], "left_anti")
-    order = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item"))
-    top = unseen.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
     return top.join(users, "user").join(items, "item").select(
         "user_id", F.col("rank").cast("int").alias("rank"), "parent_asin", F.col("score").cast("double").alias("score")
     )

@@ -46,3 +46,24 @@ def test_als_recommends_unseen_products(spark, sf001):
     assert per_user.filter((F.col("n") != 10) | (F.col("m") != 10)).count() == 0
     users = reviews.filter(F.col("user_id") != "").select("user_id").distinct().count()
     assert per_user.count() == users
+
+
+def test_blocked_top_unseen_matches_brute_force(spark):
+    import numpy as np
+
+    from reviewforge.operators.models import blocked_top_unseen
+
+    # Made-up factors: 37 users, 53 items, rank 4, and a few seen items per user.
+    rng = np.random.RandomState(11)
+    uf = rng.normal(size=(37, 4))
+    vf = rng.normal(size=(53, 4))
+    seen = {(u, i) for u in range(37) for i in rng.choice(53, rng.randint(0, 8), replace=False)}
+    users = spark.createDataFrame([(u, uf[u].tolist()) for u in range(37)], "user int, features array<float>")
+    items = spark.createDataFrame([(i, vf[i].tolist()) for i in range(53)], "item int, features array<float>")
+    seen_df = spark.createDataFrame([(int(u), int(i)) for u, i in seen], "user int, item int")
+    got = {(r["user"], r["rank"]): r["item"] for r in blocked_top_unseen(users, items, seen_df, 5, 7, 11).collect()}
+    u32, v32 = uf.astype(np.float32).astype(np.float64), vf.astype(np.float32).astype(np.float64)
+    for u in range(37):
+        scores = [(-(u32[u] @ v32[i]), i) for i in range(53) if (u, i) not in seen]
+        want = [i for _, i in sorted(scores)[:5]]
+        assert [got[(u, r)] for r in range(1, 6)] == want
