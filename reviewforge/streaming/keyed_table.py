@@ -13,8 +13,11 @@ gives exactly-once results.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reviewforge.session import path_exists, shared_dir
 
@@ -38,8 +41,17 @@ class KeyedParquetTable:
     def exists(self, spark: SparkSession) -> bool:
         return path_exists(spark, self.path)
 
+    def _schema_path(self) -> str:
+        # A folder starting with "_" is skipped by the Parquet reader.
+        return f"{self.path.rstrip('/')}/_schema"
+
+    def _stored(self, spark: SparkSession) -> DataFrame:
+        """The stored rows with the schema recorded at the first write, so an empty table reads too."""
+        schema = StructType.fromJson(json.loads(spark.read.text(self._schema_path()).first()[0]))
+        return spark.read.schema(schema).parquet(self.path)
+
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path).drop(BUCKET)
+        return self._stored(spark).drop(BUCKET)
 
     def buckets_of(self, keys: DataFrame) -> list[int]:
         """The bucket ids the given keys fall in; at most ``buckets`` small integers."""
@@ -48,7 +60,7 @@ class KeyedParquetTable:
 
     def read_buckets(self, spark: SparkSession, bucket_ids: list[int]) -> DataFrame:
         """Only the partitions of the given buckets (partition pruning on the bucket column)."""
-        return spark.read.parquet(self.path).filter(F.col(BUCKET).isin(bucket_ids))
+        return self._stored(spark).filter(F.col(BUCKET).isin(bucket_ids))
 
     def read_keys(self, keys: DataFrame) -> DataFrame:
         """Stored rows of the given keys, reading only the buckets they fall in."""
@@ -83,6 +95,9 @@ class KeyedParquetTable:
             merged = merged.checkpoint(eager=True)
         else:
             merged = incoming
+            spark.createDataFrame([(incoming.schema.json(),)], "schema string").write.mode("overwrite").text(
+                self._schema_path()
+            )
         (
             merged.repartition(BUCKET)
             .write.mode("overwrite")

@@ -283,3 +283,14 @@ def test_heavy_hitter_summary_skips_replayed_batches(spark, sf001, tmp_path):
     n = sum(exact.values())
     for key, est in top.items():
         assert exact[key] <= est <= exact[key] + n / 51
+
+
+def test_keyed_table_starts_empty(spark, tmp_path):
+    from reviewforge.streaming.keyed_table import KeyedParquetTable
+
+    table = KeyedParquetTable(str(tmp_path / "t"), "k", buckets=4)
+    table.upsert(spark.createDataFrame([], "k string, v long"))
+    assert table.read(spark).count() == 0
+    table.upsert(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long"))
+    table.upsert(spark.createDataFrame([("a", 5)], "k string, v long"))
+    assert sorted(tuple(r) for r in table.read(spark).collect()) == [("a", 5), ("b", 2)]
