@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewforge.llm import byte_bpe, quality_rules, secret_scan, token_counts
+from reviewforge.llm import byte_bpe, class_lm, decontamination, language_id, quality_rules, secret_scan, token_counts
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -20,6 +20,30 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def fold(folds: int) -> Column:
+    """A row's fold, from a checksum of its id; rows without an id are in fold 1."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds, F.lit(1))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of each document, from a model that has not seen one document in five."""
+    docs = documents(spark, data_dir).select("doc_id", "text", "lang", (fold(5) == 0).alias("held_out"))
+    segmenter = language_id.Segmenter.from_text(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    langs, p = language_id.learn_languages(docs.filter(~F.col("held_out")), segmenter)
+    return language_id.identify(docs.select("doc_id", "text", "held_out"), segmenter, langs, p)
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probabilities of each document under word frequencies and the class model, learned without one in seven."""
+    docs = documents(spark, data_dir).select("doc_id", "text", (fold(7) == 2).alias("held_out"))
+    model, counts = class_lm.learn(docs.filter(~F.col("held_out")))
+    scored = class_lm.score(docs, model, counts)
+    return scored.select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.train_tokens).cast("bigint").alias("train_tokens"),
+        "base_score", "score",
+    )
+
+
 def document_token_counts(spark: SparkSession, data_dir: str, most_tokens: int = 2048) -> DataFrame:
     """Tokens of each document, and whether they exceed a context of `most_tokens`."""
     sized = documents(spark, data_dir).select(
@@ -67,3 +91,10 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         quality_rules.ratio("stop_ratio").alias("stop_ratio"),
         quality_rules.ratio("symbol_ratio").alias("symbol_ratio"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark passage: a row for each document and item, with the edits between them."""
+    docs = documents(spark, data_dir).select("doc_id", "text")
+    found = decontamination.find_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return found.select("doc_id", F.inline("leaks"))
