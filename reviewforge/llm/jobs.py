@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewforge.llm import byte_bpe, class_lm, decontamination, language_id, quality_rules, secret_scan, token_counts
+from reviewforge.llm import byte_bpe, class_lm, decontamination, language_id, page_text, quality_rules, secret_scan, similarity_join, token_counts
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -98,3 +98,14 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir).select("doc_id", "text")
     found = decontamination.find_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
     return found.select("doc_id", F.inline("leaks"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The component of each document under links between texts that share most of their four-word n-grams."""
+    return similarity_join.link_similar(documents(spark, data_dir))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of each web page, and its length in characters."""
+    texts = page_text.extract_text(spark.read.parquet(f"{data_dir}/pages.parquet"))
+    return texts.withColumn("n_chars", F.length("text").cast("bigint"))

@@ -122,4 +122,7 @@ def passes(rules: tuple[Rule, ...] = RULES) -> Column:
 
 def good_texts(docs: DataFrame, text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """The rows whose text passes every rule, unchanged. A null or empty text fails."""
-    return measures(docs, text).filter(passes(rules)).drop("_m")
+    # The optimizer would copy the measures into a filter once for each use. A verdict that involves the row's
+    # number, which is never negative, is computed once and stays below the filter.
+    verdict = passes(rules) & (F.monotonically_increasing_id() >= 0)
+    return measures(docs, text).withColumn("_keep", verdict).drop("_m").filter("_keep").drop("_keep")
