@@ -100,10 +100,11 @@ def unpacked(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
 PACKED = "part int, keys binary, sizes binary, counts binary, grams binary"
 
 
-def shared_grams(docs: DataFrame, text: str, words: int, percent: int, parts: int) -> DataFrame:
+def shared_grams(docs: DataFrame, text: str, words: int, percent: int, parts: int, class_parts: int) -> DataFrame:
     """Classes that may have a partner: key, size, grams (those shared, rarest first), prefix and anchor.
 
     prefix: how many of the n-grams must be looked up to meet every partner; anchor: the most common one.
+    N-grams are dealt to `parts` tasks' worth of groups, and what they share back to `class_parts`.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +124,7 @@ def shared_grams(docs: DataFrame, text: str, words: int, percent: int, parts: in
         for block in text_blocks(batches, text, WORD_BLOCK):
             grams, ends = shingle_sets(block.column(text).to_pylist(), words)
             held.append((grams, set_keys(grams, ends), np.diff(ends)))
-            if sum(len(g) for g, _, _ in held) > 3_000_000:
+            if sum(len(g) for g, _, _ in held) > 2_000_000:
                 yield batch()
                 held.clear()
         if held:
@@ -140,8 +141,8 @@ def shared_grams(docs: DataFrame, text: str, words: int, percent: int, parts: in
         grams, owner, common = grams[common > 1], owner[common > 1], common[common > 1]
         order = np.argsort(owner, kind="stable")
         grams, owner, common = grams[order], owner[order], common[order]
-        part = (keys.view(np.uint64)[owner] % np.uint64(parts)).astype(np.int64)
-        return pd.DataFrame(packed(part, parts, keys, sizes, owner, {"grams": six_bytes(grams), "common": common}))
+        part = (keys.view(np.uint64)[owner] % np.uint64(class_parts)).astype(np.int64)
+        return pd.DataFrame(packed(part, class_parts, keys, sizes, owner, {"grams": six_bytes(grams), "common": common}))
 
     def choose(pdf: pd.DataFrame) -> pd.DataFrame:
         keys, sizes, grams, owner = unpacked(pdf)
@@ -256,8 +257,8 @@ def link_similar(docs: DataFrame, id: str = "doc_id", text: str = "text", words:
     rows = source.mapInArrow(sets, "id bigint, n_shingles bigint, key bigint")
     rows = rows.withColumn("key", F.when(F.col("n_shingles") > 0, F.col("key"))).checkpoint()
     copies = rows.dropna(subset=["key"]).groupBy("key").agg(F.count(F.lit(1)).alias("copies"), F.min("id").alias("least"))
-    parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    classes = shared_grams(docs, text, words, percent, parts).join(copies.select("key", "copies"), "key")
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    classes = shared_grams(docs, text, words, percent, 4 * tasks, tasks).join(copies.select("key", "copies"), "key")
     found = link_classes(classes, percent).checkpoint()
     roots = components(found.select("a", "b"))
     links = found.groupBy(F.col("a").alias("key")).agg(F.sum("links").alias("links"))
