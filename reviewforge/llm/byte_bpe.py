@@ -35,7 +35,7 @@ class PerfectHash:
     take a slot that is left over and store it as a negative number.
     """
 
-    def __init__(self, keys: list[bytes], bucket_keys: int = 4):
+    def __init__(self, keys: list[bytes], bucket_keys: int = 2):
         self.n = len(keys)
         self.seeds = [0] * (self.n // bucket_keys + 1)
         self.keys: list[bytes | None] = [None] * self.n
@@ -78,7 +78,7 @@ class PerfectHash:
 class BytePairCodec:
     """Encodes and decodes with a vocabulary of byte strings and their ranks; a token's id is its rank."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, remember: int = 600_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, remember: int = 1_200_000):
         self.ranks, self.pattern, self.remember = ranks, pattern, remember
         tokens = list(ranks)
         self.whole, self.ids = PerfectHash(tokens), [ranks[t] for t in tokens]
