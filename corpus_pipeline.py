@@ -23,10 +23,11 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group that shares most five-word n-grams.
 
-    Rows without an id stay, and so do all rows of an id that stays.
+    Rows without an id stay. Where rows repeat an id, each is judged by its own text.
     """
     linked = similarity_join.link_similar(docs, words=5, percent=80)
-    return docs.join(linked.filter("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti")
+    copies = linked.filter("doc_id <> component_id").select(F.col("doc_id").alias("copy_id"), "text_hash").distinct()
+    return docs.join(copies, (docs["doc_id"] == copies["copy_id"]) & (F.xxhash64(docs["text"]) == copies["text_hash"]), "left_anti")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -136,7 +136,7 @@ def learn_languages(
         return pd.DataFrame({"lang": pdf["lang"][:1], "p": [shared.value.learn(list(pdf["text"]))]})
 
     models = chosen.groupBy("lang").applyInPandas(learn, "lang string, p array<double>").orderBy("lang").collect()
-    return [m.lang for m in models], np.array([m.p for m in models]).reshape(len(models), -1).T
+    return [m.lang for m in models], np.array([m.p for m in models]).reshape(len(models), len(segmenter.hashes)).T
 
 
 def identify(docs: DataFrame, segmenter: Segmenter, langs: list[str], p: np.ndarray, text: str = "text") -> DataFrame:

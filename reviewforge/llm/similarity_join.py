@@ -236,7 +236,7 @@ def link_classes(classes: DataFrame, percent: int) -> DataFrame:
 
 
 def link_similar(docs: DataFrame, id: str = "doc_id", text: str = "text", words: int = 4, percent: int = 85) -> DataFrame:
-    """Per row of docs: the id, n_shingles, component_id and n_links.
+    """Per row of docs: the id, n_shingles, component_id, n_links and text_hash, the xxhash64 of the text.
 
     Two texts link when their sets of `words`-word n-grams, A-Z in lower case, have a Jaccard similarity of at
     least `percent` / 100. component_id is the smallest id that links lead to, n_links the number of other
@@ -250,11 +250,12 @@ def link_similar(docs: DataFrame, id: str = "doc_id", text: str = "text", words:
         for block in text_blocks(batches, text, WORD_BLOCK):
             grams, ends = shingle_sets(block.column(text).to_pylist(), words)
             yield pa.RecordBatch.from_arrays(
-                [block.column("id"), pa.array(np.diff(ends)), pa.array(set_keys(grams, ends))], ["id", "n_shingles", "key"]
+                [block.column("id"), block.column("text_hash"), pa.array(np.diff(ends)), pa.array(set_keys(grams, ends))],
+                ["id", "text_hash", "n_shingles", "key"],
             )
 
-    source = docs.select(F.col(id).cast("bigint").alias("id"), text)
-    rows = source.mapInArrow(sets, "id bigint, n_shingles bigint, key bigint")
+    source = docs.select(F.col(id).cast("bigint").alias("id"), F.xxhash64(text).alias("text_hash"), text)
+    rows = source.mapInArrow(sets, "id bigint, text_hash bigint, n_shingles bigint, key bigint")
     rows = rows.withColumn("key", F.when(F.col("n_shingles") > 0, F.col("key"))).checkpoint()
     copies = rows.dropna(subset=["key"]).groupBy("key").agg(F.count(F.lit(1)).alias("copies"), F.min("id").alias("least"))
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -271,5 +272,5 @@ def link_similar(docs: DataFrame, id: str = "doc_id", text: str = "text", words:
     )
     return rows.join(named, "key", "left").select(
         F.col("id").alias(id), "n_shingles", F.coalesce("component_id", "id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"), "text_hash",
     )
