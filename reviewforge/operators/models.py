@@ -58,9 +58,11 @@ def rating_from_text(
 
 
 def product_text_clusters(metadata: DataFrame, k: int = 20, seed: int = 42, config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Group kept catalogue rows into k topical clusters by k-means on their TF-IDF vectors."""
+    """Group kept catalogue rows into k topical clusters by k-means on their TF-IDF vectors; no rows give none."""
+    if metadata.isEmpty():
+        return metadata.select("parent_asin", "title", F.lit(0).alias("cluster"))
     term_rows = text.product_term_frequencies(metadata, config)
-    vectors = text.fit_idf(term_rows).transform(term_rows)
+    vectors = text.fit_idf(term_rows, config=config).transform(term_rows)
     model = KMeans(k=k, seed=seed, featuresCol="tfidf_features", predictionCol="cluster").fit(vectors)
     return model.transform(vectors).select("parent_asin", "title", F.col("cluster").cast("int").alias("cluster"))
 

@@ -142,8 +142,9 @@ def feature_output_checks(
     )
     row = pf.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(recency_bad).alias("recency"),
-        F.count_if(popularity_bad).alias("popularity"),
+        # A missing score makes the comparison NULL, which is a violation too.
+        F.count_if(F.coalesce(recency_bad, F.lit(True))).alias("recency"),
+        F.count_if(F.coalesce(popularity_bad, F.lit(True))).alias("popularity"),
     ).first()
     checks = [
         ("counts_balance", abs(catalog_rows - (catalog_kept + catalog_removed + catalog_malformed))),

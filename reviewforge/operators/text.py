@@ -20,6 +20,7 @@ Document frequencies are a per-bucket aggregate, so the fitted state is at most
 from __future__ import annotations
 
 from pyspark.ml.feature import IDF, HashingTF, IDFModel
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -99,8 +100,17 @@ def tfidf_cells(tf_rows: DataFrame, keys: list[str], tf_col: str = "raw_features
     )
 
 
-def fit_idf(tf_rows: DataFrame, tf_col: str = "raw_features", out: str = "tfidf_features") -> IDFModel:
-    """Fit MLlib's IDF (no minimum document frequency) on the rows' term vectors."""
+def fit_idf(
+    tf_rows: DataFrame, tf_col: str = "raw_features", out: str = "tfidf_features", config: FeatureConfig = DEFAULT_CONFIG
+) -> IDFModel:
+    """Fit MLlib's IDF (no minimum document frequency) on the rows' term vectors.
+
+    MLlib can't fit on no rows. One row that holds every term gives the weights that the formula has for
+    them, ln((0 + 1) / (0 + 1)) = 0.
+    """
+    if tf_rows.isEmpty():
+        every_term = Vectors.dense([1.0] * config.tfidf_num_features)
+        tf_rows = tf_rows.sparkSession.createDataFrame([(every_term,)], [tf_col])
     return IDF(inputCol=tf_col, outputCol=out, minDocFreq=0).fit(tf_rows)
 
 
