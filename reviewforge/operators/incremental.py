@@ -1,12 +1,11 @@
 """Stored statistics folded with new feed batches, exactly once per batch.
 
-The store keeps additive partial sums per product and per reviewer in
-key-bucketed Parquet tables. Each stored row also records the newest feed batch
-folded into it. Folding batch ``b`` touches only the keys present in the batch,
-and skips every key whose stored row already includes ``b`` or a later batch,
-so a rerun after a stop at any point neither loses nor double-counts a batch.
-Batch ids must grow with the feed's landing order (the feed's largest line
-number works).
+The store keeps additive partial sums per product and per reviewer in tables
+updated by key. Folding a feed writes only the keys present in it. Each table
+records the feed's name in the same step as the new sums and skips a feed it
+already includes, so a rerun after a stop at any point neither loses nor
+double-counts a feed. Every feed needs a name of its own, such as its file name
+or landing day; feeds may be folded in any order.
 """
 
 from __future__ import annotations
@@ -21,41 +20,40 @@ from reviewforge.streaming.keyed_table import KeyedParquetTable
 
 
 class StatsStore:
-    def __init__(self, path: str, buckets: int = 16):
-        self.products = KeyedParquetTable(os.path.join(path, "product_partials"), "parent_asin", buckets)
-        self.users = KeyedParquetTable(os.path.join(path, "user_partials"), "user_id", buckets)
+    def __init__(self, path: str):
+        self.products = KeyedParquetTable(os.path.join(path, "product_partials"), "parent_asin")
+        self.users = KeyedParquetTable(os.path.join(path, "user_partials"), "user_id")
 
-    def initialize(self, clean_reviews: DataFrame, batch_id: int = -1) -> None:
-        """Start the store from historical clean reviews (as batch ``batch_id``) when it is empty."""
+    def initialize(self, clean_reviews: DataFrame) -> None:
+        """Start the store from historical clean reviews when it is empty."""
         spark = clean_reviews.sparkSession
         if not self.products.exists(spark):
-            self.products.upsert(stats.product_partial_sums(clean_reviews).withColumn("batch_id", F.lit(batch_id)))
+            self.products.upsert(stats.product_partial_sums(clean_reviews))
         if not self.users.exists(spark):
-            self.users.upsert(stats.user_partial_sums(clean_reviews).withColumn("batch_id", F.lit(batch_id)))
+            self.users.upsert(stats.user_partial_sums(clean_reviews))
 
     @staticmethod
-    def _fold(table: KeyedParquetTable, key: str, partials: DataFrame, batch_id: int, sums: list[str]) -> None:
-        current = table.read_keys(partials.select(key))
-        joined = partials.alias("n").join(current.alias("c"), key, "left")
-        fresh = joined.filter(F.col("c.batch_id").isNull() | (F.col("c.batch_id") < F.lit(batch_id)))
-        merged = fresh.select(
+    def _fold(table: KeyedParquetTable, key: str, partials: DataFrame, feed: str, sums: list[str]) -> None:
+        if table.includes(partials.sparkSession, feed):
+            return
+        current = table.read(partials.sparkSession)
+        merged = partials.alias("n").join(current.alias("c"), key, "left").select(
             key,
             *[(F.coalesce(F.col(f"c.{s}"), F.lit(0)) + F.col(f"n.{s}")).alias(s) for s in sums],
-            F.lit(batch_id).alias("batch_id"),
         )
-        table.upsert(merged)
+        table.upsert(merged, feed)
 
-    def fold(self, clean_feed_reviews: DataFrame, batch_id: int) -> None:
-        """Add one feed batch's clean reviews to the stored sums, once."""
+    def fold(self, clean_feed_reviews: DataFrame, feed: str) -> None:
+        """Add the clean reviews of the feed named ``feed`` to the stored sums, once."""
         self._fold(
             self.products,
             "parent_asin",
             stats.product_partial_sums(clean_feed_reviews),
-            batch_id,
+            feed,
             ["review_count", "rating_sum", "helpful_sum", "recency_sum"],
         )
         self._fold(
-            self.users, "user_id", stats.user_partial_sums(clean_feed_reviews), batch_id, ["user_review_count", "rating_sum"]
+            self.users, "user_id", stats.user_partial_sums(clean_feed_reviews), feed, ["user_review_count", "rating_sum"]
         )
 
     def product_stats(self, spark: SparkSession) -> DataFrame:

@@ -51,7 +51,7 @@ def _feed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The kept catalogue, stored as a key-bucketed table, updated in place by the catalogue feed."""
+    """The kept catalogue, stored as a table, updated in place by the catalogue feed."""
     from reviewforge.operators.stored import CatalogTable
 
     table = CatalogTable(scratch_path(spark, "catalogue"))
@@ -81,10 +81,7 @@ def _stats_store_with_feed(spark: SparkSession, data_dir: str):
 
     store = StatsStore(scratch_path(spark, "stats-store"))
     store.initialize(clean_review_table(spark, data_dir))
-    lines = read_review_lines(spark, data_dir)
-    batch_id = lines.agg(F.max("line_no")).first()[0]
-    if batch_id is not None:
-        store.fold(json_lines.kept_feed_reviews(lines), int(batch_id))
+    store.fold(_feed_reviews(spark, data_dir), "review_lines")
     return store
 
 
@@ -138,7 +135,5 @@ def feature_tables_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
     job = IncrementalFeatures(scratch_path(spark, "incremental-features"))
     job.initialize(read_review_records(spark, data_dir), read_catalog_records(spark, data_dir))
-    lines = read_review_lines(spark, data_dir)
-    batch_id = lines.agg(F.max("line_no")).first()[0]
-    job.refresh(lines, read_catalog_lines(spark, data_dir), int(batch_id if batch_id is not None else 0))
+    job.refresh(read_review_lines(spark, data_dir), read_catalog_lines(spark, data_dir), "review_lines")
     return job.product_features(spark)

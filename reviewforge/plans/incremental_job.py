@@ -1,6 +1,6 @@
 """Daily refresh of the feature tables from the review and catalogue feeds.
 
-State kept under one folder, all key-bucketed Parquet tables:
+State kept under one folder, all tables updated by key:
 
 * stored per-product and per-user partial sums (:class:`StatsStore`);
 * the catalogue with feed lines applied (:class:`CatalogTable`);
@@ -10,7 +10,7 @@ State kept under one folder, all key-bucketed Parquet tables:
 A refresh folds a review feed batch into the sums, applies the catalogue feed,
 merges the feed reviews, and recomputes product feature rows only for the
 products either feed touched; every other row stays as written. Each step
-keeps the newest version per key, and the sums record the batch they include,
+keeps the newest version per key, and the sums record the feeds they include,
 so running the same refresh again changes nothing.
 """
 
@@ -40,12 +40,12 @@ FEATURE_COLUMNS = [
 
 
 class IncrementalFeatures:
-    def __init__(self, path: str, config: FeatureConfig = DEFAULT_CONFIG, buckets: int = 16):
+    def __init__(self, path: str, config: FeatureConfig = DEFAULT_CONFIG):
         self.config = config
-        self.stats = StatsStore(os.path.join(path, "stats"), buckets)
-        self.catalogue = CatalogTable(path, config, buckets)
-        self.reviews = ReviewTable(path, buckets)
-        self.features = KeyedParquetTable(os.path.join(path, "product_features"), "parent_asin", buckets)
+        self.stats = StatsStore(os.path.join(path, "stats"))
+        self.catalogue = CatalogTable(path, config)
+        self.reviews = ReviewTable(path)
+        self.features = KeyedParquetTable(os.path.join(path, "product_features"), "parent_asin")
 
     def _feature_rows(self, spark: SparkSession, keys: DataFrame | None) -> DataFrame:
         catalogue = self.catalogue.read(spark).select("parent_asin")
@@ -66,11 +66,11 @@ class IncrementalFeatures:
         if not self.features.exists(spark):
             self.features.upsert(self._feature_rows(spark, None))
 
-    def refresh(self, review_lines: DataFrame, catalog_lines: DataFrame, batch_id: int) -> None:
-        """Fold one day's feeds in; only the product rows of touched keys are recomputed."""
+    def refresh(self, review_lines: DataFrame, catalog_lines: DataFrame, feed: str) -> None:
+        """Fold in one day's feeds, known by the name ``feed``; only the product rows of touched keys are recomputed."""
         spark = review_lines.sparkSession
         fed_reviews = json_lines.kept_feed_reviews(review_lines, self.config)
-        self.stats.fold(fed_reviews, batch_id)
+        self.stats.fold(fed_reviews, feed)
         self.reviews.apply(fed_reviews)
         self.catalogue.apply(catalog_lines)
         fed_products = json_lines.parse_catalog_lines(catalog_lines).filter(F.col("parent_asin").isNotNull())

@@ -6,15 +6,14 @@ before it. Among rows of one key that arrive at the same instant, the one
 with the higher rating, then the greater text (NULL lowest), is the one
 considered first.
 
-The stream is grouped by a hash bucket of the key, and each bucket's state is
-the list of keys it passed on in the last 30 days with their arrival times.
-Grouping by bucket rather than by key keeps the number of Python calls per
-micro-batch at the number of buckets touched, however many reviews arrive.
-Entries older than the watermark (30 days behind the newest arrival) are
-pruned at every call, and an event-time timeout prunes buckets that stop
-receiving rows, so the state only holds keys seen in the last 30 days. Spark
-keeps the state in its checkpointed state store, so a restart loses and
-repeats nothing.
+The stream is grouped by key, and a key's state is the few arrival times at which
+it was passed on. Arrival times travel as epoch microseconds, so no time zone
+changes them. A row that lands late, after newer ones, is judged like any other:
+it is passed on if its key was not passed on within 30 days before or after it.
+A key is forgotten when the stream has run for 30 days without a row of it, which
+bounds the state. Spark keeps the state in its checkpointed state store, so a
+restart loses and repeats nothing; for many keys, set
+``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider.
 """
 
 from __future__ import annotations
@@ -30,20 +29,19 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from reviewforge.functions.shipping import ship_with_tasks
 from reviewforge.sources.tables import REVIEW_RECORDS_SCHEMA
 
-HORIZON_MS = 30 * 86_400_000
+HORIZON_US = 30 * 86_400_000_000
 KEY = ["user_id", "parent_asin", "timestamp"]
-STATE_SCHEMA = "keys array<string>, passed_ms array<bigint>"
+STATE_SCHEMA = "passed_us array<bigint>"
 
 
 def _order(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Rows by key and arrival; same arrival: higher rating, then greater text, NULL lowest.
+    """Rows of one key by arrival; same arrival: higher rating, then greater text, NULL lowest.
 
     Rows still tied are ordered by the greater title, asin, verified_purchase
     and helpful_vote (NULL lowest), so the row passed on never depends on
     arrival order inside a batch.
     """
     ranked = pdf.assign(
-        _arr=pdf["_arrival_ms"].astype("int64"),
         _has_text=pdf["text"].notna(),
         _text=pdf["text"].fillna(""),
         _has_title=pdf["title"].notna(),
@@ -53,65 +51,55 @@ def _order(pdf: pd.DataFrame) -> pd.DataFrame:
         _vp=pdf["verified_purchase"].map({True: 2, False: 1}).fillna(0),
         _hv=pdf["helpful_vote"].fillna(-(2**40)),
     )
-    columns = ["_key", "_arr", "rating", "_has_text", "_text", "_has_title", "_title", "_has_asin", "_asin", "_vp", "_hv"]
-    ordered = ranked.sort_values(
-        columns, ascending=[True, True] + [False] * (len(columns) - 2), na_position="last", kind="stable"
+    columns = ["received_at", "rating", "_has_text", "_text", "_has_title", "_title", "_has_asin", "_asin", "_vp", "_hv"]
+    return ranked.sort_values(
+        columns, ascending=[True] + [False] * (len(columns) - 1), na_position="last", kind="stable"
     )
-    return ordered
 
 
-def first_deliveries(passed: dict[str, int], pdf: pd.DataFrame) -> pd.DataFrame:
-    """Rows to pass on given the last pass time per key; ``passed`` is updated in place."""
-    ordered = _order(pdf)
+def first_deliveries(passed: list[int], pdf: pd.DataFrame) -> pd.DataFrame:
+    """Rows of one key to pass on given its earlier pass times; ``passed`` is updated in place."""
+    ordered = _order(pdf) if len(pdf) > 1 else pdf
     keep = []
-    for idx, key, arrival in zip(ordered.index, ordered["_key"], ordered["_arr"]):
-        last = passed.get(key)
-        if last is None or arrival - last >= HORIZON_MS:
+    for idx, arrival in zip(ordered.index, ordered["received_at"]):
+        if all(abs(arrival - t) >= HORIZON_US for t in passed):
             keep.append(idx)
-            passed[key] = int(arrival)
-    return pdf.loc[keep]
-
-
-def _step(bucket, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    passed: dict[str, int] = {}
-    if state.exists:
-        keys, times = state.get
-        passed = dict(zip(keys, times))
-    if not state.hasTimedOut:
-        pdf = pd.concat(list(batches), ignore_index=True)
-        out = first_deliveries(passed, pdf)
-        if len(out):
-            yield out.drop(columns=["_key", "_bucket", "_arrival_ms"])
-    watermark = state.getCurrentWatermarkMs()
-    live = {k: t for k, t in passed.items() if t + HORIZON_MS > watermark}
-    if live:
-        state.update((list(live.keys()), list(live.values())))
-        state.setTimeoutTimestamp(min(live.values()) + HORIZON_MS)
-    else:
+            passed.append(int(arrival))
+    return pdf if len(keep) == len(pdf) else pdf.loc[keep]
+
+
+def _step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    if state.hasTimedOut:
         state.remove()
+        return
+    passed = list(state.get[0]) if state.exists else []
+    # A large group arrives in several pieces, and its first delivery can be in any of them.
+    pieces = list(batches)
+    rows = pieces[0] if len(pieces) == 1 else pd.concat(pieces, ignore_index=True)
+    yield first_deliveries(passed, rows).drop(columns="_read_at")
+    state.update((passed,))
+    state.setTimeoutTimestamp(state.getCurrentProcessingTimeMs() + HORIZON_US // 1000)
 
 
-def dedup_redeliveries(records: DataFrame, buckets: int = 256) -> DataFrame:
-    """Apply the 30-day redelivery filter to a streaming review DataFrame."""
-    key = F.to_json(F.struct(*[F.col(c) for c in KEY]))
-    # Arrival in epoch milliseconds is taken in the JVM, so the session time zone
-    # never enters the 30-day arithmetic.
-    keyed = (
-        records.withColumn("_key", key)
-        .withColumn("_bucket", F.pmod(F.xxhash64("_key"), F.lit(buckets)).cast("int"))
-        .withColumn("_arrival_ms", F.unix_millis("received_at"))
-    )
-    return (
-        keyed.withWatermark("received_at", "30 days")
-        .groupBy("_bucket")
+def dedup_redeliveries(records: DataFrame) -> DataFrame:
+    """Apply the 30-day redelivery filter to a streaming review DataFrame.
+
+    The watermark follows the time at which rows are read, not when they
+    landed, so it lets keys expire but makes no row late.
+    """
+    passed = (
+        records.withColumns({"received_at": F.unix_micros("received_at"), "_read_at": F.current_timestamp()})
+        .withWatermark("_read_at", "1 hour")
+        .groupBy(*KEY)
         .applyInPandasWithState(
             _step,
-            outputStructType=REVIEW_RECORDS_SCHEMA,
+            outputStructType=REVIEW_RECORDS_SCHEMA.replace("received_at timestamp", "received_at bigint"),
             stateStructType=STATE_SCHEMA,
             outputMode="append",
             timeoutConf=GroupStateTimeout.EventTimeTimeout,
         )
     )
+    return passed.withColumn("received_at", F.timestamp_micros("received_at"))
 
 
 def run_stream_dedup(
@@ -120,13 +108,12 @@ def run_stream_dedup(
     work_dir: str,
     once: bool = True,
     max_files_per_trigger: int | None = None,
-    buckets: int = 256,
 ) -> str:
     """Pass the review files in ``source`` through the filter into ``work_dir/reviews``; returns that path."""
     from reviewforge.streaming.pipelines import review_records_stream, start_query
 
     out = os.path.join(work_dir, "reviews")
-    stream = dedup_redeliveries(review_records_stream(spark, source, max_files_per_trigger), buckets)
+    stream = dedup_redeliveries(review_records_stream(spark, source, max_files_per_trigger))
     query = start_query(
         stream.writeStream.format("parquet").option("path", out).outputMode("append"),
         os.path.join(work_dir, "checkpoint"),

@@ -5,11 +5,12 @@ with each micro-batch: the batch's exact per-product counts (a partially
 aggregated group-by) are added to the stored counters, and when more than
 ``capacity`` products remain, the (capacity+1)-th largest count is subtracted
 from all and non-positive counters are dropped. The total subtracted so far,
-``slack``, bounds the undercount of every product, so ``count + slack`` is an
+``slack``, bounds the undercount of every product and is kept in a row of its
+own, without a product, as no counter may be left. So ``count + slack`` is an
 estimate that never falls below the true count and exceeds it by at most
 n / (capacity + 1) for n reviews.
 
-The summary is a table of at most ``capacity`` rows written per batch under
+The summary is a table of at most ``capacity`` + 1 rows written per batch under
 the query's folder; a replayed batch id is skipped, so a restart never counts
 a batch twice.
 """
@@ -50,6 +51,9 @@ class HeavyHitterSummary:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current counters: (parent_asin, count, slack)."""
+        return self._stored(spark).filter(F.col("parent_asin").isNotNull())
+
+    def _stored(self, spark: SparkSession) -> DataFrame:
         last = self.last_batch(spark)
         if last is None:
             return spark.createDataFrame([], "parent_asin string, count bigint, slack bigint")
@@ -62,8 +66,7 @@ class HeavyHitterSummary:
         if last is not None and batch_id <= last:
             return
         current = self.read(spark)
-        slack_row = current.agg(F.max("slack")).first()
-        slack = slack_row[0] or 0
+        slack = self._stored(spark).agg(F.max("slack")).first()[0] or 0
         counts = clean_reviews(batch, config).groupBy("parent_asin").agg(F.count(F.lit(1)).alias("count"))
         combined = (
             current.select("parent_asin", "count")
@@ -77,9 +80,10 @@ class HeavyHitterSummary:
         ).first()
         cut = cutoff_row["c"] if cutoff_row["n"] > self.capacity else 0
         kept = combined.filter(F.col("count") > F.lit(cut)).select(
-            "parent_asin", (F.col("count") - F.lit(cut)).alias("count"), F.lit(slack + cut).alias("slack")
+            "parent_asin", (F.col("count") - F.lit(cut)).alias("count"), F.lit(slack + cut).cast("bigint").alias("slack")
         )
-        kept.coalesce(1).write.mode("overwrite").parquet(os.path.join(self.path, f"batch={batch_id}"))
+        total = spark.createDataFrame([(None, 0, slack + cut)], "parent_asin string, count bigint, slack bigint")
+        kept.unionByName(total).coalesce(1).write.mode("overwrite").parquet(os.path.join(self.path, f"batch={batch_id}"))
 
     def top(self, spark: SparkSession, k: int = 20) -> DataFrame:
         est = self.read(spark).select("parent_asin", (F.col("count") + F.col("slack")).alias("est_reviews"))

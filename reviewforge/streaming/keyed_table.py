@@ -1,107 +1,137 @@
-"""A Parquet results table kept current by key from a streaming query.
+"""A Parquet results table kept current by key, written as a series of small deltas.
 
-Streaming aggregations emit, per micro-batch, the full current value of every
-key that changed ("update" output mode). :class:`KeyedParquetTable` folds such
-a batch into a Parquet table partitioned by a hash bucket of the key: only the
-buckets the batch touches are read, merged and rewritten (dynamic partition
-overwrite), so the cost of a batch follows the batch, not the table.
+An upsert writes only its own rows, into a new folder, and then publishes a new
+version of the table: a small file that names the folders the table consists
+of. The file appears by one rename, so a stop at any moment leaves either the
+old or the new version, and readers that started on an old version finish on
+it. Where a key is in several deltas, its rows of the newest one count.
 
-Replaying a batch after a failure writes the same rows again, so the table is
-the same whether a batch ran once or twice; with the query's checkpoint that
-gives exactly-once results.
+Eight deltas of about equal size are merged into a larger one, eight of those
+into a still larger one and so on. So reads open few folders, and a row is
+rewritten a number of times that grows with the logarithm of the number of
+upserts. Folders and versions that the newest version no longer names stay for
+running readers; they can be removed when none is left.
+
+A table takes one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reviewforge.session import path_exists, shared_dir
+DELTA = "_delta"
+MERGED_AT_ONCE = 8
+
 
-BUCKET = "key_bucket"
+def same_key(a: DataFrame, b: DataFrame, keys: list[str]) -> Column:
+    """Whether two rows have equal keys; NULL equals NULL."""
+    match = F.lit(True)
+    for key in keys:
+        match &= a[key].eqNullSafe(b[key])
+    return match
 
 
 class KeyedParquetTable:
-    """Results table at ``path`` with one row per key, split into ``buckets`` partitions.
+    """Results table at ``path``, updated by key.
 
-    ``key`` is a column name or a list of column names.
+    ``key`` is a column name or a list of column names. An upsert can carry the
+    name of the feed it comes from; the table records it in the same step as
+    the rows, so :meth:`includes` tells whether a feed still has to be applied.
     """
 
-    def __init__(self, path: str, key: str | list[str], buckets: int = 16):
-        self.path = path
+    def __init__(self, path: str, key: str | list[str]):
+        self.path = path.rstrip("/")
         self.keys = [key] if isinstance(key, str) else list(key)
-        self.buckets = buckets
 
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(*[F.col(k) for k in self.keys]), F.lit(self.buckets)).cast("int")
+    def _files(self, spark: SparkSession):
+        hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        return hadoop_path(self.path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+    def _version(self, spark: SparkSession) -> dict | None:
+        """The newest published version: its number, schema, deltas (oldest first) and feeds."""
+        fs, hadoop_path = self._files(spark)
+        folder = hadoop_path(f"{self.path}/_versions")
+        if not fs.exists(folder):
+            return None
+        names = [s.getPath().getName() for s in fs.listStatus(folder)]
+        numbers = [int(n) for n in names if n.isdigit()]
+        if not numbers:
+            return None
+        return json.loads(spark.read.text(f"{self.path}/_versions/{max(numbers)}", wholetext=True).first()[0])
+
+    def _publish(self, spark: SparkSession, version: dict) -> None:
+        fs, hadoop_path = self._files(spark)
+        draft = hadoop_path(f"{self.path}/_versions/draft-{uuid.uuid4().hex}")
+        out = fs.create(draft)
+        out.write(bytearray(json.dumps(version).encode()))
+        out.close()
+        if not fs.rename(draft, hadoop_path(f"{self.path}/_versions/{version['number']}")):
+            raise RuntimeError(f"version {version['number']} of {self.path} could not be published")
 
     def exists(self, spark: SparkSession) -> bool:
-        return path_exists(spark, self.path)
+        return self._version(spark) is not None
 
-    def _schema_path(self) -> str:
-        # A folder starting with "_" is skipped by the Parquet reader.
-        return f"{self.path.rstrip('/')}/_schema"
+    def includes(self, spark: SparkSession, feed: str) -> bool:
+        """Whether an upsert of this feed has been published."""
+        version = self._version(spark)
+        return version is not None and feed in version["feeds"]
 
-    def _stored(self, spark: SparkSession) -> DataFrame:
-        """The stored rows with the schema recorded at the first write, so an empty table reads too."""
-        schema = StructType.fromJson(json.loads(spark.read.text(self._schema_path()).first()[0]))
-        return spark.read.schema(schema).parquet(self.path)
+    def _rows(self, spark: SparkSession, version: dict, deltas: list[dict]) -> DataFrame:
+        """The newest rows of each key in the given deltas."""
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self._stored(spark).drop(BUCKET)
+        def read(some: list[dict]) -> DataFrame:
+            schema = StructType.fromJson(version["schema"])
+            return spark.read.schema(schema).parquet(*[f"{self.path}/{d['folder']}" for d in some])
 
-    def buckets_of(self, keys: DataFrame) -> list[int]:
-        """The bucket ids the given keys fall in; at most ``buckets`` small integers."""
-        rows = keys.select(self._bucket().alias(BUCKET)).distinct().collect()
-        return sorted(r[BUCKET] for r in rows)
+        rows = read(deltas)
+        if len(deltas) == 1:
+            return rows
+        # The first delta holds most rows and replaces none, so only the later ones are grouped.
+        newest = read(deltas[1:]).groupBy(*self.keys).agg(F.max(DELTA).alias("_newest"))
+        return rows.join(newest, same_key(rows, newest, self.keys) & (rows[DELTA] < newest["_newest"]), "left_anti")
 
-    def read_buckets(self, spark: SparkSession, bucket_ids: list[int]) -> DataFrame:
-        """Only the partitions of the given buckets (partition pruning on the bucket column)."""
-        return self._stored(spark).filter(F.col(BUCKET).isin(bucket_ids))
+    def read(self, spark: SparkSession) -> DataFrame:
+        version = self._version(spark)
+        return self._rows(spark, version, version["deltas"]).drop(DELTA)
 
-    def read_keys(self, keys: DataFrame) -> DataFrame:
-        """Stored rows of the given keys, reading only the buckets they fall in."""
-        spark = keys.sparkSession
-        if not self.exists(spark):
+    def read_keys(self, keys: DataFrame) -> DataFrame | None:
+        """Stored rows of the given keys, or None before the first upsert."""
+        if not self.exists(keys.sparkSession):
             return None
-        ids = self.buckets_of(keys)
-        return self.read_buckets(spark, ids).join(keys.select(*self.keys).distinct(), self.keys, "left_semi").drop(BUCKET)
+        rows, wanted = self.read(keys.sparkSession), keys.select(*self.keys).distinct()
+        return rows.join(wanted, same_key(rows, wanted, self.keys), "left_semi")
 
-    def upsert(self, updates: DataFrame, batch_id: int | None = None) -> None:
-        """Replace the rows of the keys in ``updates`` and keep every other row.
+    def _write(self, rows: DataFrame, level: int) -> dict:
+        folder = f"delta-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self.path}/{folder}")
+        return {"folder": folder, "level": level}
 
-        Only the buckets the update keys fall in are read and rewritten, one
-        writer task per bucket; size ``buckets`` so that a bucket stays around a
-        gigabyte at the table's expected size.
-        """
+    def upsert(self, updates: DataFrame, feed: str | None = None) -> None:
+        """Replace the rows of the keys in ``updates`` and keep every other row."""
         spark = updates.sparkSession
-        shared_dir(spark)
-        incoming = updates.withColumn(BUCKET, self._bucket())
-        if self.exists(spark):
-            # The updates are computed once: they decide the buckets and then feed the merge.
-            incoming = incoming.checkpoint(eager=True)
-            touched = self.buckets_of(incoming.select(*self.keys))
-            if not touched:
-                return
-            current = self.read_buckets(spark, touched)
-            # Rows of touched buckets whose key is not updated by this batch.
-            kept = current.join(incoming.select(*self.keys).distinct(), self.keys, "left_anti")
-            merged = kept.unionByName(incoming)
-            # The merge reads the partitions it rewrites, so cut its lineage first;
-            # the checkpoint lives in the shared checkpoint folder.
-            merged = merged.checkpoint(eager=True)
-        else:
-            merged = incoming
-            spark.createDataFrame([(incoming.schema.json(),)], "schema string").write.mode("overwrite").text(
-                self._schema_path()
-            )
-        (
-            merged.repartition(BUCKET)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(self.path)
-        )
+        old = self._version(spark) or {"number": 0, "deltas": [], "feeds": []}
+        number = old["number"] + 1
+        rows = updates.withColumn(DELTA, F.lit(number).cast("bigint"))
+        version = {
+            "number": number,
+            "schema": old.get("schema") or rows.schema.jsonValue(),
+            "deltas": [*old["deltas"], self._write(rows, 0)],
+            "feeds": old["feeds"] + ([feed] if feed is not None else []),
+        }
+        self._publish(spark, version)
+        self._merge_deltas(spark, version)
+
+    def _merge_deltas(self, spark: SparkSession, version: dict) -> None:
+        """Merge the last deltas while eight of them are of one level, and publish the result."""
+        while len(last := version["deltas"][-MERGED_AT_ONCE:]) == MERGED_AT_ONCE and len({d["level"] for d in last}) == 1:
+            merged = self._write(self._rows(spark, version, last), last[0]["level"] + 1)
+            version = version | {
+                "number": version["number"] + 1,
+                "deltas": [*version["deltas"][:-MERGED_AT_ONCE], merged],
+            }
+            self._publish(spark, version)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from reviewforge.operators.graph import product_components
@@ -136,9 +137,9 @@ def test_stream_dedup_restart_matches_brute_force(spark, sf001, tmp_path):
     for part in (1, 2):
         records.filter(F.col("_part") == part).drop("_part").write.parquet(f"{landing}/batch={part}")
     work = str(tmp_path / "w")
-    run_stream_dedup(spark, f"{landing}/*", work, buckets=16)
+    run_stream_dedup(spark, f"{landing}/*", work)
     records.filter(F.col("_part") == 3).drop("_part").write.parquet(f"{landing}/batch=3")
-    out = run_stream_dedup(spark, f"{landing}/*", work, buckets=16)
+    out = run_stream_dedup(spark, f"{landing}/*", work)
     got = [tuple(r) for r in spark.read.parquet(out).collect()]
     want = _greedy_first_deliveries(read_review_records(spark, sf001).collect())
     assert_same_rows(got, want)
@@ -150,14 +151,14 @@ def test_stats_store_folds_each_batch_once(spark, sf001, tmp_path):
     from reviewforge.sources.tables import read_review_lines
     from reviewforge.operators.stats import product_review_stats, user_stats
 
-    store = StatsStore(str(tmp_path / "store"), buckets=8)
+    store = StatsStore(str(tmp_path / "store"))
     history = clean_review_table(spark, sf001)
     store.initialize(history)
     feed = json_lines.kept_feed_reviews(read_review_lines(spark, sf001))
     first, second = feed.filter(F.col("line_no") <= 300), feed.filter(F.col("line_no") > 300)
-    store.fold(first, 300)
-    store.fold(first, 300)  # a rerun of the same batch changes nothing
-    store.fold(second, 10_000)
+    store.fold(second, "late lines")
+    store.fold(second, "late lines")  # a rerun of the same feed changes nothing
+    store.fold(first, "early lines")  # a feed with smaller line numbers still counts
     both = history.select(*feed.columns[1:]).unionByName(feed.drop("line_no"))
     want = [tuple(r) for r in product_review_stats(both).select(
         "parent_asin", "avg_user_rating", "review_count", "avg_helpful_votes", "recency_score").collect()]
@@ -177,7 +178,7 @@ def test_stored_tables_apply_feeds_idempotently(spark, sf001, tmp_path):
 
     base = clean_catalog_table(spark, sf001)
     lines = read_catalog_lines(spark, sf001)
-    catalogue = CatalogTable(str(tmp_path / "c"), buckets=8)
+    catalogue = CatalogTable(str(tmp_path / "c"))
     catalogue.initialize(base)
     catalogue.apply(lines.filter(F.col("line_no") % 2 == 0))
     catalogue.apply(lines)
@@ -187,7 +188,7 @@ def test_stored_tables_apply_feeds_idempotently(spark, sf001, tmp_path):
 
     records = clean_reviews(read_review_records(spark, sf001), keep=["received_at"])
     feed = json_lines.kept_feed_reviews(read_review_lines(spark, sf001))
-    reviews = ReviewTable(str(tmp_path / "r"), buckets=8)
+    reviews = ReviewTable(str(tmp_path / "r"))
     reviews.initialize(records)
     reviews.apply(feed)
     reviews.apply(feed)
@@ -201,11 +202,11 @@ def test_incremental_refresh_equals_full_rebuild_and_reruns(spark, sf001, tmp_pa
     from reviewforge.sources.tables import read_catalog_lines, read_catalog_records, read_review_lines
     from tests.conftest import duckdb_rows
 
-    job = IncrementalFeatures(str(tmp_path / "inc"), buckets=8)
+    job = IncrementalFeatures(str(tmp_path / "inc"))
     job.initialize(read_review_records(spark, sf001), read_catalog_records(spark, sf001))
     lines, catalog = read_review_lines(spark, sf001), read_catalog_lines(spark, sf001)
-    job.refresh(lines, catalog, 10_000)
-    job.refresh(lines, catalog, 10_000)  # the same refresh again changes nothing
+    job.refresh(lines, catalog, "monday")
+    job.refresh(lines, catalog, "monday")  # the same refresh again changes nothing
     got = [tuple(r) for r in job.product_features(spark).select(*FEATURE_COLUMNS).collect()]
     assert_same_rows(got, duckdb_rows(sf001, expected_sql.FEATURE_TABLES_INCREMENTAL_SQL))
 
@@ -288,9 +289,98 @@ def test_heavy_hitter_summary_skips_replayed_batches(spark, sf001, tmp_path):
 def test_keyed_table_starts_empty(spark, tmp_path):
     from reviewforge.streaming.keyed_table import KeyedParquetTable
 
-    table = KeyedParquetTable(str(tmp_path / "t"), "k", buckets=4)
+    table = KeyedParquetTable(str(tmp_path / "t"), "k")
     table.upsert(spark.createDataFrame([], "k string, v long"))
     assert table.read(spark).count() == 0
     table.upsert(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long"))
     table.upsert(spark.createDataFrame([("a", 5)], "k string, v long"))
     assert sorted(tuple(r) for r in table.read(spark).collect()) == [("a", 5), ("b", 2)]
+
+
+def test_keyed_table_survives_a_stop_before_publishing(spark, tmp_path, monkeypatch):
+    from reviewforge.streaming.keyed_table import KeyedParquetTable
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    rows = spark.createDataFrame([("a", 1), (None, 2)], "k string, v long")
+    table = KeyedParquetTable(str(tmp_path / "t"), "k")
+    with monkeypatch.context() as stopped:
+        stopped.setattr(KeyedParquetTable, "_publish", stop)
+        with pytest.raises(KeyboardInterrupt):
+            table.upsert(rows)
+    assert not table.exists(spark)
+    table.upsert(rows)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(KeyedParquetTable, "_publish", stop)
+        with pytest.raises(KeyboardInterrupt):
+            table.upsert(spark.createDataFrame([("a", 9)], "k string, v long"), "monday")
+    assert not table.includes(spark, "monday")
+    assert {tuple(r) for r in table.read(spark).collect()} == {("a", 1), (None, 2)}
+
+
+def test_keyed_table_merges_deltas_and_keeps_the_newest_rows(spark, tmp_path):
+    from reviewforge.streaming.keyed_table import KeyedParquetTable
+
+    table = KeyedParquetTable(str(tmp_path / "t"), "k")
+    want = {}
+    for i in range(18):
+        rows = [(k, i) for k in (None, "always", f"k{i % 5}")]
+        want |= dict(rows)
+        table.upsert(spark.createDataFrame(rows, "k string, v long").coalesce(1))
+    assert {tuple(r) for r in table.read(spark).collect()} == set(want.items())
+    assert table.read(spark).count() == len(want)
+    assert len(table._version(spark)["deltas"]) == 4
+
+
+def _review(user, received_at, product="ZPRODUCT00"):
+    """A made-up review record."""
+    return (5.0, "t", "x", "A1", product, user, 1, True, 0, received_at)
+
+
+def test_stream_dedup_passes_late_files_and_keeps_times(spark, tmp_path):
+    from reviewforge.sources.tables import REVIEW_RECORDS_SCHEMA
+    from reviewforge.streaming.dedup import run_stream_dedup
+
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "w")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # June lands first, then January, then a row in the hour that New York has twice.
+        for part, second in enumerate((1_686_000_000, 1_673_000_000, 1_699_165_800)):
+            rows = spark.createDataFrame([_review(f"USER{part}", None)], REVIEW_RECORDS_SCHEMA)
+            rows = rows.withColumn("received_at", F.timestamp_seconds(F.lit(second)))
+            rows.write.parquet(f"{landing}/batch={part}")
+            out = run_stream_dedup(spark, f"{landing}/*", work)
+        got = spark.read.parquet(out).select("user_id", F.unix_seconds("received_at")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert {tuple(r) for r in got} == {("USER0", 1_686_000_000), ("USER1", 1_673_000_000), ("USER2", 1_699_165_800)}
+
+
+def test_heavy_hitters_keep_the_slack_when_no_counter_is_left(spark, tmp_path):
+    import datetime
+
+    from reviewforge.sources.tables import REVIEW_RECORDS_SCHEMA
+
+    at = datetime.datetime(2023, 11, 14, tzinfo=datetime.timezone.utc)
+    summary = heavy_hitters.HeavyHitterSummary(str(tmp_path / "s"), capacity=2)
+    one_each = [_review("U", at, product) for product in ("ZA", "ZB", "ZC")]
+    summary.fold(spark.createDataFrame(one_each, REVIEW_RECORDS_SCHEMA), 0)
+    summary.fold(spark.createDataFrame([_review("U", at, "ZA")] * 3, REVIEW_RECORDS_SCHEMA), 1)
+    assert [tuple(r) for r in summary.top(spark).collect()] == [("ZA", 4)]
+
+
+def test_burst_alert_for_an_hour_that_fills_up_after_it_closed(spark, tmp_path):
+    import datetime
+
+    from reviewforge.sources.tables import REVIEW_RECORDS_SCHEMA
+
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "w")
+    start = datetime.datetime(2023, 11, 14, 22, 0, tzinfo=datetime.timezone.utc)
+    later = start + datetime.timedelta(hours=3)
+    parts = [[_review(f"U{i}", start) for i in range(4)] + [_review("U9", later)], [_review("U4", start)], [_review("U5", start)]]
+    for part, rows in enumerate(parts):
+        spark.createDataFrame(rows, REVIEW_RECORDS_SCHEMA).write.parquet(f"{landing}/batch={part}")
+        report = pipelines.run_review_burst_windows(spark, f"{landing}/*", work)
+    assert [(r["window_start"].timestamp(), r["reviews"]) for r in report.closed_alerts(spark).collect()] == [(start.timestamp(), 5)]
