@@ -31,6 +31,13 @@ def test_page_texts(spark):
     assert extract_text(pages.limit(0)).collect() == []
 
 
+def test_pages_whose_article_tags_hold_no_text_are_compared(spark):
+    tags = ["<!-- <article > -->", "<script>'<main>'</script>", "<aside><article>teaser</article></aside>", "<article></article>"]
+    rows = [(i, f"http://{i}.org/", f"<body>{tag}<div>Plain text</div></body>") for i, tag in enumerate(tags)]
+    found = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert sorted((r.page_id, r.text) for r in found) == [(i, "Plain text") for i in range(len(tags))]
+
+
 def test_common_lines_are_a_longest_subsequence():
     assert common_lines(list("abcbdab"), list("bdcaba")) in ({1, 2, 3, 5}, {1, 3, 5, 6}, {1, 4, 5, 6}, {1, 2, 5, 6}, {3, 4, 5, 6})
     assert common_lines([], ["a"]) == common_lines(["a"], []) == set()
