@@ -21,13 +21,18 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group that shares most five-word n-grams.
+    """Keep one document of each group that shares most five-word n-grams: the one with the smallest id.
 
-    Rows without an id stay. Where rows repeat an id, each is judged by its own text.
+    A document without an id is kept only if its whole group has none. Of rows with equal ids and texts one
+    stays. Where rows repeat an id, each is judged by its own text.
     """
     linked = similarity_join.link_similar(docs, words=5, percent=80)
-    copies = linked.filter("doc_id <> component_id").select(F.col("doc_id").alias("copy_id"), "text_hash").distinct()
-    return docs.join(copies, (docs["doc_id"] == copies["copy_id"]) & (F.xxhash64(docs["text"]) == copies["text_hash"]), "left_anti")
+    # A text without words is linked with nothing, so it is a group of its own with each id.
+    alone = F.when(F.col("component_key").isNull(), F.struct("doc_id", "text_hash"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("_no_id"), F.coalesce("doc_id", F.lit(0)).alias("_id"), F.col("text_hash").alias("_hash")))
+    kept = linked.groupBy("component_key", alone.alias("alone")).agg(first.alias("first")).select("first.*")
+    row = {"_no_id": F.col("doc_id").isNull(), "_id": F.coalesce("doc_id", F.lit(0)), "_hash": F.xxhash64("text")}
+    return docs.withColumns(row).dropDuplicates(list(row)).join(kept, list(row), "left_semi").drop(*row)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -102,7 +102,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The component of each document under links between texts that share most of their four-word n-grams."""
-    return similarity_join.link_similar(documents(spark, data_dir))
+    return similarity_join.link_similar(documents(spark, data_dir)).drop("component_key")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -236,12 +236,13 @@ def link_classes(classes: DataFrame, percent: int) -> DataFrame:
 
 
 def link_similar(docs: DataFrame, id: str = "doc_id", text: str = "text", words: int = 4, percent: int = 85) -> DataFrame:
-    """Per row of docs: the id, n_shingles, component_id, n_links and text_hash, the xxhash64 of the text.
+    """Per row of docs: the id, n_shingles, component_id, n_links, text_hash and component_key.
 
     Two texts link when their sets of `words`-word n-grams, A-Z in lower case, have a Jaccard similarity of at
     least `percent` / 100. component_id is the smallest id that links lead to, n_links the number of other
     rows linked directly. A null text or one without words links with nothing. A row without an id takes part,
-    but names no component.
+    but names no component. text_hash is the xxhash64 of the text. component_key is the same for all rows of a
+    component, with or without ids, and null for a text without words.
     """
     spark = docs.sparkSession
     shared_dir(spark)
@@ -268,9 +269,9 @@ def link_similar(docs: DataFrame, id: str = "doc_id", text: str = "text", words:
     joined = joined.filter("copies > 1 or root is not null").withColumn("root", F.coalesce("root", "key")).checkpoint()
     least = joined.groupBy("root").agg(F.min("least").alias("component_id"))
     named = joined.join(least, "root").select(
-        "key", "component_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
+        "key", "root", "component_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links")
     )
     return rows.join(named, "key", "left").select(
         F.col("id").alias(id), "n_shingles", F.coalesce("component_id", "id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"), "text_hash",
+        F.coalesce("n_links", F.lit(0)).alias("n_links"), "text_hash", F.coalesce("root", "key").alias("component_key"),
     )
