@@ -58,7 +58,7 @@ def test_no_labelled_texts_give_no_language(spark):
     assert [(r.lang_pred, r.score) for r in language_id.identify(none, segmenter, langs, p).collect()] == [("und", 0)] * 2
 
 
-@pytest.mark.parametrize("sizes", [class_lm.Sizes(), class_lm.Sizes(clustered=5, classes=2, broadcast=8)])
+@pytest.mark.parametrize("sizes", [class_lm.Sizes(), class_lm.Sizes(least=2, classes=2, first=5)])
 def test_base_score_and_counts(spark, sizes):
     texts = [*ODD_TEXTS, "the cat and the dog", "The end of the line", "a b a b b c"]
     train, rows = texts[:-2], list(enumerate(texts))
@@ -84,6 +84,27 @@ def test_model_beats_word_frequencies_on_held_out_texts(documents):
     assert score > base
 
 
+def test_every_repeated_word_has_a_class_of_its_kind(spark):
+    rng = np.random.default_rng(1)
+    kinds = [[f"{kind}{i}" for i in range(1500)] for kind in "ab"]
+    # Each word occurs five times at least, the first ones far more often, and the two kinds take turns.
+    share = 1 / np.arange(1, 1501)
+    columns = [rng.permutation(kind * 5 + rng.choice(kind, 22_500, p=share / share.sum()).tolist()) for kind in kinds]
+    texts = [(" ".join(np.stack([c[i : i + 100] for c in columns], axis=1).ravel()),) for i in range(0, 30_000, 100)]
+    train = spark.createDataFrame(texts, "text string")
+    model, _ = class_lm.learn(train)
+    assert len(model.words) == 3000 and model.classes.max() < len(model.transitions) - 2
+
+    # From the kinds of one word in three, the neighbours tell those of all others.
+    kind = np.isin(model.words, Words.of([w.encode() for w in kinds[1]]).hashes()).astype(int)
+    classes = np.where(np.arange(3000) % 3 == 0, kind, 2)
+    for _ in range(2):
+        near = class_lm.neighbour_counts(train, model.words, classes, 4)
+        pairs = sum(np.frombuffer(r.pairs) for r in near.collect()).reshape(4, 4)
+        classes = class_lm.move_all(near, pairs, 3000)
+    assert (classes == kind).all()
+
+
 def test_learning_from_no_texts(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     model, counts = class_lm.learn(docs.limit(0))
