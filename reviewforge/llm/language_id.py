@@ -32,8 +32,8 @@ LETTER = re.compile(r"[^\W\d_]")
 class Segmenter:
     """Sums over the segmentations of words into pieces of a vocabulary of byte strings."""
 
-    def __init__(self, pieces: list[bytes], most_bytes: int = 8):
-        pieces = sorted({p for p in pieces if len(p) <= most_bytes} | {bytes([b]) for b in range(256)})
+    def __init__(self, pieces: list[bytes]):
+        pieces = sorted(set(pieces) | {bytes([b]) for b in range(256)})
         self.lengths = np.array([len(p) for p in pieces])
         self.most = int(self.lengths.max())
         ends = np.cumsum(self.lengths)

@@ -37,6 +37,13 @@ def test_forward_pass_sums_all_segmentations():
     assert np.allclose(scores, [np.log(total(b"abab") * total(b"ba")), [0, 0], np.log(total(b"babba"))])
 
 
+def test_long_pieces_count():
+    word = b"internationally"
+    segmenter = language_id.Segmenter([word])
+    p = np.where(segmenter.hashes == Words.of([word]).hashes()[0], 0.5, 0.0)[:, None]
+    assert np.allclose(segmenter.score([word.decode()], p), np.log(0.5))
+
+
 def test_held_out_languages(spark, documents):
     segmenter = language_id.Segmenter.from_text(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
     langs, p = language_id.learn_languages(documents.filter("doc_id % 5 <> 0"), segmenter, most_texts=60)
