@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewforge.llm import byte_bpe, class_lm, decontamination, language_id, page_text, quality_rules, secret_scan, similarity_join, token_counts
+from reviewforge.llm import byte_bpe, class_lm, decontamination, fill_middle, language_id, page_text, quality_rules, secret_scan, similarity_join, token_counts
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -109,3 +109,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of each web page, and its length in characters."""
     texts = page_text.extract_text(spark.read.parquet(f"{data_dir}/pages.parquet"))
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def document_fill_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill-in-the-middle form of each document, and digests of the output and of the text restored from it."""
+    made = fill_middle.rearrange(documents(spark, data_dir).select("doc_id", "text"))
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_middle.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
