@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewforge.llm import byte_bpe, class_lm, decontamination, fill_middle, language_id, page_text, quality_rules, secret_scan, similarity_join, token_counts
+from reviewforge.llm import byte_bpe, class_lm, decontamination, fill_middle, language_id, neighbours, page_text, quality_rules, secret_scan, similarity_join, token_counts
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -119,3 +119,8 @@ def document_fill_middle(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("output", 256).alias("output_sha256"),
         F.sha2(fill_middle.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product to each vector whose id is divisible by 20."""
+    return neighbours.nearest_neighbours(spark.read.parquet(f"{data_dir}/embeddings.parquet"), "vec_id % 20 = 0")
