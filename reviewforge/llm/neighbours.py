@@ -105,8 +105,11 @@ class Router:
 
     @classmethod
     def learn(cls, sample: np.ndarray, levels: int, recall: float, k: int, seed: int = 0) -> Router:
-        """Fit partitions and classifier to four fifths of the sample, and the number of looks to the rest."""
-        if levels == 0:
+        """Fit 2 ** levels parts and a classifier to four fifths of the sample, and the number of looks to the rest.
+
+        A sample of fewer than ten vectors a part gives a single part.
+        """
+        if len(sample) < 10 << levels:
             return cls(np.zeros((sample.shape[1] + 1, 1)), np.zeros((2, 1)), 1)
         rng = np.random.default_rng(seed)
         order = rng.permutation(len(sample))
@@ -178,7 +181,7 @@ def best_in_block(queries: pa.Table, points: pa.Table, k: int) -> pa.Table:
 
 def nearest_neighbours(
     vectors: DataFrame, asks: str, k: int = 20, id: str = "vec_id", vector: str = "embedding",
-    sample: int = 10_000, recall: float = 0.94,
+    levels: int = 5, sample: int = 10_000, recall: float = 0.94,
 ) -> DataFrame:
     """The k nearest vectors found for each query: query_id, rank from 1, vec_id and score, the inner product.
 
@@ -189,8 +192,8 @@ def nearest_neighbours(
     number, or if it isn't as long as most vectors. Of rows with equal ids, the one with the greatest vector counts. An
     empty table gives no rows.
 
-    The index is fitted to at most `sample` distinct vectors and holds all of them. Queries look into as many of its
-    parts as gave `recall` on sampled vectors. Copies of a vector are compared once, so a very common one costs
+    The index has 2 ** levels parts. It is fitted to at most `sample` distinct vectors and holds all vectors. Queries
+    look into as many parts as gave `recall` on sampled vectors. Copies of a vector are compared once, so a very common one costs
     no more than a rare one.
     """
     spark, kind = vectors.sparkSession, vectors.schema[vector].dataType.simpleString()
@@ -209,7 +212,6 @@ def nearest_neighbours(
     points = rows.withColumn("copy", F.row_number().over(copies)).filter(F.col("copy") <= k + 1)
     points = points.groupBy("key").agg(F.first("vector").alias("vector"), F.sort_array(F.collect_list("id")).alias("ids")).checkpoint()
     chosen = points.orderBy(F.xxhash64("key")).limit(sample).select("vector").toArrow()
-    levels = int(np.clip(np.log2(points.count() / 500), 0, 8))
     router = Router.learn(matrix(chosen), levels, recall, k)
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
