@@ -3,10 +3,11 @@
 Each line is parsed with ``from_json`` against a declared schema in which every
 scalar is read as a string. That keeps a quoted ``"4.0"`` and a bare ``4.0``
 alike, makes bad values visible instead of failing the row, and means no
-schema inference pass over the input. ``json_object_keys`` tells an absent key
-from an explicit ``null`` and is NULL for anything that is not a JSON object.
-A second, typed parse of three fields tells JSON numbers from numeric strings
-where the catalogue rules need it. No Python runs on the executors.
+schema inference pass over the input. Only standard JSON counts: a line with
+single quotes, a bare NaN or anything after its object is not an object.
+``json_object_keys`` tells an absent key from an explicit ``null``. A second,
+typed parse of three fields tells JSON numbers from numeric strings where the
+catalogue rules need it. No Python runs on the executors.
 
 Field names match exactly: a key that differs only in case from a declared one
 (``Rating`` beside ``rating``) is ignored, and when a key repeats in one object
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 
 from reviewforge.config import DEFAULT_CONFIG, FeatureConfig
 from reviewforge.functions.columns import (
-    DECIMAL_NUMBER_PATTERN,
     INTEGER_PATTERN,
+    is_decimal_text,
     join_list,
     trim_whitespace,
 )
@@ -67,9 +68,24 @@ def has_content(value: str | Column = "value") -> Column:
     return v.rlike(f"[^ \\t\\n\\x0B\\f\\r]")
 
 
-def object_keys(value: str = "value") -> Column:
-    """Top-level keys of a JSON object line; NULL when the line is not an object."""
-    return F.json_object_keys(F.col(value))
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def parse_object(schema: str, value: str = "value") -> Column:
+    """The line's fields as a struct; NULL when the line is not one JSON object and nothing else.
+
+    The parser ignores what follows a complete value. Inside brackets, anything that follows the object either
+    breaks the array or adds to it; only a closing bracket doesn't, and that breaks an enclosing object.
+    """
+    line = F.col(value)
+    items = F.from_json(F.concat(F.lit("["), line, F.lit("]")), f"array<struct<{schema}>>", STRICT)
+    closed = F.json_object_keys(F.concat(F.lit('{"line":'), line, F.lit("}"))).isNotNull()
+    return F.when(closed & (F.size(items) == 1), F.get(items, F.lit(0)))
+
+
+def as_number(text: Column) -> Column:
+    """The text without outer white space if it is a decimal number, else NULL."""
+    return F.when(is_decimal_text(text), trim_whitespace(text))
 
 
 def _defaulted(raw: Column, converted: Column, default) -> Column:
@@ -78,11 +94,11 @@ def _defaulted(raw: Column, converted: Column, default) -> Column:
 
 
 def _to_long(raw: Column) -> Column:
-    return F.coalesce(raw.try_cast("bigint"), raw.try_cast("double").try_cast("bigint"))
+    return F.coalesce(as_number(raw).try_cast("bigint"), as_number(raw).try_cast("double").try_cast("bigint"))
 
 
 def _to_int(raw: Column) -> Column:
-    return F.coalesce(raw.try_cast("int"), raw.try_cast("double").try_cast("int"))
+    return F.coalesce(as_number(raw).try_cast("int"), as_number(raw).try_cast("double").try_cast("int"))
 
 
 def parse_review_fields(lines: DataFrame, value: str = "value", keep: Iterable[str] = ("line_no",)) -> DataFrame:
@@ -94,14 +110,15 @@ def parse_review_fields(lines: DataFrame, value: str = "value", keep: Iterable[s
     """
     keep = list(keep)
     parsed = lines.filter(has_content(value)).select(
-        *keep, F.from_json(F.col(value), REVIEW_RAW_SCHEMA).alias("_j")
+        *keep, parse_object(REVIEW_RAW_SCHEMA, value).alias("_j")
     )
+
     def j(name: str) -> Column:
         return F.col(f"_j.{name}")
 
     return parsed.select(
         *keep,
-        _defaulted(j("rating"), j("rating").try_cast("float"), 0.0).cast("float").alias("rating"),
+        _defaulted(j("rating"), as_number(j("rating")).try_cast("float"), 0.0).cast("float").alias("rating"),
         F.coalesce(j("title"), F.lit("")).alias("title"),
         F.coalesce(j("text"), F.lit("")).alias("text"),
         j("asin").alias("asin"),
@@ -121,12 +138,11 @@ def review_line_status(lines: DataFrame, value: str = "value", config: FeatureCo
     Reasons, in order: blank, malformed (not a JSON object), no_user,
     no_product, bad_rating (absent, null, unconvertible or out of range).
     """
-    raw = F.from_json(F.col(value), REVIEW_RAW_SCHEMA)
-    with_parts = lines.select("*", raw.alias("_j"), object_keys(value).alias("_keys"))
-    rating = F.col("_j.rating").try_cast("float")
+    with_parts = lines.select("*", parse_object(REVIEW_RAW_SCHEMA, value).alias("_j"))
+    rating = as_number(F.col("_j.rating")).try_cast("float")
     reason = (
         F.when(~has_content(value), "blank")
-        .when(F.col("_keys").isNull(), "malformed")
+        .when(F.col("_j").isNull(), "malformed")
         .when(F.col("_j.user_id").isNull(), "no_user")
         .when(F.col("_j.parent_asin").isNull(), "no_product")
         .when(
@@ -134,7 +150,7 @@ def review_line_status(lines: DataFrame, value: str = "value", config: FeatureCo
             "bad_rating",
         )
     )
-    return with_parts.withColumn("reason", reason).drop("_j", "_keys")
+    return with_parts.withColumn("reason", reason).drop("_j")
 
 
 def quarantine_review_lines(lines: DataFrame, value: str = "value", config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -155,10 +171,11 @@ def parse_catalog_fields(lines: DataFrame, value: str = "value", keep: Iterable[
     parts = lines.select(
         *keep,
         F.col(value).alias("_value"),
-        object_keys(value).alias("_keys"),
-        F.from_json(F.col(value), CATALOG_RAW_SCHEMA).alias("_j"),
+        F.json_object_keys(value).alias("_keys"),
+        parse_object(CATALOG_RAW_SCHEMA, value).alias("_j"),
         F.from_json(F.col(value), CATALOG_TYPED_SCHEMA).alias("_t"),
     )
+
     def j(name: str) -> Column:
         return F.col(f"_j.{name}")
 
@@ -166,9 +183,10 @@ def parse_catalog_fields(lines: DataFrame, value: str = "value", keep: Iterable[
         return F.array_contains(F.col("_keys"), name)
 
     def decimal_ok(name: str) -> Column:
-        return j(name).isNull() | trim_whitespace(j(name)).rlike(DECIMAL_NUMBER_PATTERN)
+        return j(name).isNull() | is_decimal_text(j(name))
 
-    number_seen = F.col("_t.rating_number").isNotNull()
+    # The typed parse reads the string "NaN" as a number, too.
+    number_seen = F.coalesce(F.abs("_t.rating_number") < float("inf"), F.lit(False))
     rating_number_ok = j("rating_number").isNull() | number_seen | trim_whitespace(j("rating_number")).rlike(
         INTEGER_PATTERN
     )
@@ -181,7 +199,7 @@ def parse_catalog_fields(lines: DataFrame, value: str = "value", keep: Iterable[
 
     reason = (
         F.when(~has_content("_value"), "blank")
-        .when(F.col("_keys").isNull(), "malformed")
+        .when(F.col("_j").isNull(), "malformed")
         .when(~(decimal_ok("average_rating") & decimal_ok("price") & rating_number_ok), "bad_number")
         .when(~(list_ok("features") & list_ok("description")), "bad_list")
         .when(j("parent_asin").isNull(), "no_key")
@@ -252,7 +270,7 @@ def review_field_profile(lines: DataFrame, value: str = "value") -> DataFrame:
     an object its last value is the one profiled; that choice is made inside the
     row, so the only shuffle is the partially aggregated count per key.
     """
-    objects = lines.filter(object_keys(value).isNotNull()).select(
+    objects = lines.filter(parse_object("line string", value).isNotNull()).select(
         F.from_json(F.col(value), "map<string,variant>").alias("_m")
     )
     entries = F.map_entries(F.col("_m"))

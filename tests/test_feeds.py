@@ -95,3 +95,28 @@ def test_review_dates_from_feed(review_lines):
     assert rows[1] == datetime.date(2020, 9, 13)
     assert rows[4] == datetime.date(2020, 9, 14)
     assert rows[5] == datetime.date(1970, 1, 1)
+
+
+def test_every_line_is_kept_or_rejected_by_standard_json(spark):
+    review = '{"user_id": "U", "parent_asin": "P", "rating": 4.0%s}%s'
+    good = [review % x for x in ((', "n": 1, "n": 2', ""), (', "deep": {"a": [1]}', " "), (', "text": "\\ud83d"', "\t"))]
+    bad = [review % x for x in ((', "n": NaN', ""), (', "n": {"m": -Infinity}', ""), ("", " x"), ("", "]"), ("", "}"), ("", ',{"a": 1}'))]
+    bad += [good[0].replace('"', "'"), review % (", // note\n", ""), review % (', "n": 01', "")]
+    unreadable = [good[0].replace("4.0", rating) for rating in ('"4d"', '"NaN"', '"0x4"', "true", '"4,0"')]
+    lines = spark.createDataFrame(list(enumerate(good + bad + unreadable)), "line_no bigint, value string")
+    kept = {r.line_no for r in json_lines.kept_feed_reviews(lines).collect()}
+    rejected = {r.line_no: r.reason for r in json_lines.quarantine_review_lines(lines).collect()}
+    assert kept == set(range(len(good)))
+    assert rejected == {len(good) + i: "malformed" if i < len(bad) else "bad_rating" for i in range(len(bad + unreadable))}
+    assert {r.lines_present for r in json_lines.review_field_profile(lines.filter("line_no = 0")).collect()} == {1}
+    assert json_lines.review_field_profile(lines.filter(f"line_no between {len(good)} and {len(good + bad) - 1}")).collect() == []
+
+
+def test_rating_number_takes_numbers_only(spark):
+    values = {"3.7": 3, "17": 17, '"17"': 17, '" 17 "': 17, "null": 0, '"NaN"': None, '"Infinity"': None, '"3.7"': None, "true": None}
+    rows = [(i, f'{{"parent_asin": "P", "rating_number": {v}}}') for i, v in enumerate(values)]
+    lines = spark.createDataFrame([*rows, (99, rows[0][1] + " x")], "line_no bigint, value string")
+    loaded = {r.line_no: r.rating_number for r in json_lines.parse_catalog_lines(lines).collect()}
+    assert loaded == {i: n for i, n in enumerate(values.values()) if n is not None}
+    rejected = {r.line_no: r.reason for r in json_lines.quarantine_catalog_lines(lines).collect()}
+    assert rejected == {99: "malformed"} | {i: "bad_number" for i, n in enumerate(values.values()) if n is None}
