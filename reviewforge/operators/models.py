@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reviewforge.config import DEFAULT_CONFIG, FeatureConfig
 from reviewforge.operators import text
+from reviewforge.operators.ranking import number_rows
 from reviewforge.functions.shipping import ship_with_tasks
 from reviewforge.session import shared_dir
 
@@ -74,20 +75,8 @@ def dense_ids(values: DataFrame, column: str, id_name: str) -> DataFrame:
     same partitions; a count per partition (one row per partition, a bound set
     by the partitioning) turns into offsets that are broadcast back.
     """
-    from pyspark.sql import Window
-
     distinct = values.select(column).distinct().checkpoint(eager=True)
-    tagged = distinct.select(
-        column, F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_mono")
-    )
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
-    ).fillna({"_offset": 0})
-    with_offsets = tagged.join(F.broadcast(offsets), "_pid")
-    local = F.col("_mono") - F.shiftleft(F.col("_pid").cast("long"), 33)
-    return with_offsets.select(column, (F.col("_offset") + local).cast("int").alias(id_name))
+    return number_rows(distinct, id_name).withColumn(id_name, F.col(id_name).cast("int"))
 
 
 def _top_scores(k: int):

@@ -15,6 +15,7 @@ REVIEW_RECORDS = "review_records"
 CATALOG_RECORDS = "catalog_records"
 REVIEW_LINES = "review_lines"
 CATALOG_LINES = "catalog_lines"
+REVIEW_LOG_LINES = "review_log_lines"
 
 REVIEW_RECORDS_SCHEMA = (
     "rating double, title string, text string, asin string, parent_asin string, user_id string, "
@@ -57,6 +58,11 @@ def read_catalog_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, CATALOG_LINES)
 
 
+def read_review_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines as several collectors logged them; line_no restarts in each file, received_at gives the landing order."""
+    return read_table(spark, data_dir, REVIEW_LOG_LINES)
+
+
 def read_jsonl_text(spark: SparkSession, path: str) -> DataFrame:
     """Read JSON Lines files as raw text, one ``value`` row per line.
 

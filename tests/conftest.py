@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["review_records", "catalog_records", "review_lines", "catalog_lines"]
+TABLES = ["review_records", "catalog_records", "review_lines", "catalog_lines", "review_log_lines"]
 
 
 @pytest.fixture(scope="session")
