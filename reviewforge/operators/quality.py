@@ -123,11 +123,12 @@ def feature_output_checks(
     clean_review_count: int,
     user_stats: DataFrame,
     product_features: DataFrame,
+    popularity_scale: float = 0.01,
 ) -> DataFrame:
     """Five invariants of a finished build, one row per check with its violations.
 
-    The counts come from the build; the feature tables are read back from
-    where they were written. A correct build has zero violations everywhere.
+    ``catalog_kept`` and ``clean_review_count`` are rows of the written tables, the other counts come from the
+    inputs; the feature tables are read back from where they were written. A correct build has zero violations everywhere.
     """
     spark = user_stats.sparkSession
     user_sum = user_stats.agg(F.coalesce(F.sum("user_review_count"), F.lit(0))).first()[0]
@@ -136,7 +137,7 @@ def feature_output_checks(
         ((F.col("recency_score") == 0) & (F.col("review_count") == 0))
         | ((F.col("recency_score") >= 0.5) & (F.col("recency_score") <= 1.0) & (F.col("review_count") > 0))
     )
-    expected = F.col("review_count").cast("double") * F.col("avg_user_rating") * F.lit(0.01)
+    expected = F.col("review_count").cast("double") * F.col("avg_user_rating") * F.lit(popularity_scale)
     popularity_bad = F.abs(F.col("popularity_score") - expected) > F.lit(1e-9) * F.greatest(
         F.abs(expected), F.lit(1e-300)
     )

@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewforge.config import DEFAULT_CONFIG
+from reviewforge.config import DEFAULT_CONFIG, FeatureConfig
 from reviewforge.functions.columns import price_converts
 from reviewforge.operators import cleaning, products, quality, sampling, stats, text
 from reviewforge.plans import feature_job
 from reviewforge.plans.inputs import clean_catalog_table, clean_review_table
 from reviewforge.session import scratch_path
-from reviewforge.sources.tables import read_catalog_records, read_review_records
+from reviewforge.sources.tables import CATALOG_RECORDS, REVIEW_RECORDS, read_catalog_records, read_review_records, table_path
 
 
 def normalize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,13 +101,12 @@ def feature_output_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     converts = price_converts("price")
     counts = catalog.agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count_if(converts & F.col("parent_asin").isNotNull()).alias("kept"),
         F.count_if(converts & F.col("parent_asin").isNull()).alias("removed"),
         F.count_if(~converts).alias("malformed"),
     ).first()
     written = feature_job.read_feature_tables(spark, out_dir)
     checks = quality.feature_output_checks(
-        catalog_kept=counts["kept"],
+        catalog_kept=summary["products_kept"],
         catalog_removed=counts["removed"],
         catalog_malformed=counts["malformed"],
         catalog_rows=counts["rows"],
@@ -262,3 +261,40 @@ def write_parquet_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     out_dir = scratch_path(spark, "feature-tables")
     feature_job.run_typed_job(spark, read_review_records(spark, data_dir), read_catalog_records(spark, data_dir), out_dir)
     return feature_job.table_row_counts(spark, out_dir)
+
+
+def feature_table_on_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and write each feature table alone into a new folder; its rows and columns as read back.
+
+    The sample takes all reviews up to its cap, so its size is known.
+    """
+    out_dir = scratch_path(spark, "feature-table")
+    config = FeatureConfig(sample_fraction=1.0)
+    for name in feature_job.TABLE_NAMES:
+        feature_job.write_table(name, read_review_records(spark, data_dir), read_catalog_records(spark, data_dir), out_dir, config)
+    columns = {name: table.columns for name, table in feature_job.read_feature_tables(spark, out_dir).items()}
+    names = F.create_map(*[x for name, c in columns.items() for x in (F.lit(name), F.array(*map(F.lit, c)))])
+    return feature_job.table_row_counts(spark, out_dir).withColumn("column_names", names[F.col("table_name")])
+
+
+def feature_tables_with_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the typed job with options other than the defaults, and describe the tables that it wrote."""
+    out_dir = scratch_path(spark, "feature-tables")
+    inputs = ["--reviews", table_path(data_dir, REVIEW_RECORDS), "--metadata", table_path(data_dir, CATALOG_RECORDS), "--out", out_dir]
+    options = (
+        "--input-format parquet --min-rating 2.0 --max-rating 4.0 --max-price 50.0 --tfidf-num-features 256 "
+        "--popularity-scale 0.1 --sample-fraction 1.0 --sample-size 50"
+    )
+    feature_job.run(spark, feature_job.parse_arguments([*inputs, *options.split()]))
+    written = feature_job.read_feature_tables(spark, out_dir)
+    rows = lambda name: written[name].select(F.count(F.lit(1))).scalar()
+    vector = F.unwrap_udt(F.col("tfidf_features"))
+    return written["product_features"].agg(
+        F.first(rows("reviews")).alias("reviews_kept"),
+        F.first(rows("user_stats")).alias("user_rows"),
+        F.count(F.lit(1)).alias("product_rows"),
+        F.count_if(F.col("price_clean") > 0).alias("priced_products"),
+        F.max(F.coalesce(vector["size"], F.size(vector["values"]))).alias("vector_width"),
+        F.coalesce(F.sum("popularity_score"), F.lit(0.0)).alias("total_popularity"),
+        F.first(rows("sample_reviews")).alias("sample_rows"),
+    )

@@ -919,3 +919,24 @@ SELECT r.rating, r.title, r.text, r.asin, r.parent_asin, r.user_id, r.timestamp,
        r.received_at
 FROM r JOIN chain c ON r.user_id IS NOT DISTINCT FROM c.user_id AND r.parent_asin IS NOT DISTINCT FROM c.parent_asin
                    AND r.timestamp IS NOT DISTINCT FROM c.timestamp AND r.rn = c.rn"""
+
+FEATURE_TABLE_ON_DEMAND_SQL = (
+    _with(_CLEAN_REVIEWS_CTE, _KEPT_CATALOG_CTE)
+    + """
+SELECT 'reviews' AS table_name, count(*) AS row_count FROM cr
+UNION ALL SELECT 'metadata', count(*) FROM kc
+UNION ALL SELECT 'product_features', count(*) FROM kc
+UNION ALL SELECT 'user_stats', count(DISTINCT user_id) FROM cr
+UNION ALL SELECT 'sample_reviews', least(count(*), 1000) FROM cr"""
+)
+
+FEATURE_TABLES_WITH_SETTINGS_SQL = (
+    _with(_CLEAN_REVIEWS_CTE, _KEPT_CATALOG_CTE)
+    + """,
+r AS (SELECT * FROM cr WHERE rating BETWEEN 2.0 AND 4.0),
+s AS (SELECT parent_asin, sum(CAST(rating AS DOUBLE)) * CAST(0.1 AS DOUBLE) AS popularity FROM r GROUP BY 1)
+SELECT (SELECT count(*) FROM r) AS reviews_kept, (SELECT count(DISTINCT user_id) FROM r) AS user_rows, count(*) AS product_rows,
+       count(*) FILTER (price > 0 AND price < 50) AS priced_products, CASE WHEN count(*) > 0 THEN 256 END AS vector_width,
+       coalesce(sum(popularity), 0.0) AS total_popularity, (SELECT least(count(*), 50) FROM r) AS sample_rows
+FROM kc LEFT JOIN s USING (parent_asin)"""
+)

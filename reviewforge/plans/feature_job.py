@@ -24,10 +24,9 @@ import argparse
 import os
 import sys
 import uuid
-from dataclasses import dataclass
+from dataclasses import fields
 
 from pyspark import StorageLevel
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,42 +59,25 @@ SUMMARY_COLUMNS = [
 ]
 
 
-@dataclass
-class FeatureTables:
-    reviews: DataFrame
-    metadata: DataFrame
-    product_features: DataFrame
-    user_stats: DataFrame
-    sample_reviews: DataFrame
+def build_table(name: str, reviews: DataFrame, metadata: DataFrame, config: FeatureConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One of the five tables from clean reviews and clean catalogue rows, with only the steps that it needs.
 
-    def items(self):
-        return [(name, getattr(self, name)) for name in TABLE_NAMES]
-
-
-def build_feature_tables(
-    reviews: DataFrame, metadata: DataFrame, config: FeatureConfig = DEFAULT_CONFIG
-) -> FeatureTables:
-    """All five tables from clean reviews and clean catalogue rows.
-
-    Only the IDF fit runs a job here (a per-bucket document count reduced to
-    ``tfidf_num_features`` numbers), after a check that the catalogue is not
-    empty; everything else stays lazy.
+    Only ``product_features`` runs a job here: the IDF fit, a per-bucket document count reduced to
+    ``tfidf_num_features`` numbers.
     """
-    stats = product_review_stats(reviews, config)
+    if name == "reviews":
+        return reviews
+    if name == "metadata":
+        return metadata
+    if name == "user_stats":
+        return user_stats(reviews)
+    if name == "sample_reviews":
+        return sample_reviews(reviews, config)
+    if name != "product_features":
+        raise ValueError(f"no table {name!r}; there are {', '.join(TABLE_NAMES)}")
     term_rows = product_term_frequencies(metadata, config)
-    if metadata.isEmpty():
-        # MLlib cannot fit IDF weights on no rows; an empty catalogue has no vectors to weigh.
-        with_vectors = term_rows.withColumn("tfidf_features", F.lit(None).cast(VectorUDT()))
-    else:
-        with_vectors = fit_idf(term_rows).transform(term_rows)
-    features = product_features(with_vectors, stats, config, carry=["tfidf_features"])
-    return FeatureTables(
-        reviews=reviews,
-        metadata=metadata,
-        product_features=features,
-        user_stats=user_stats(reviews),
-        sample_reviews=sample_reviews(reviews, config),
-    )
+    with_vectors = fit_idf(term_rows, config=config).transform(term_rows)
+    return product_features(with_vectors, product_review_stats(reviews, config), config, carry=["tfidf_features"])
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -133,23 +115,35 @@ def publish_table(df: DataFrame, out_dir: str, name: str, max_files: int | None
     return final
 
 
-def write_feature_tables(
-    tables: FeatureTables, out_dir: str, file_caps: dict[str, int] | None = None
-) -> dict[str, str]:
-    caps = file_caps or {}
-    run_id = uuid.uuid4().hex
-    return {name: publish_table(df, out_dir, name, caps.get(name), run_id) for name, df in tables.items()}
+def write_table(
+    name: str, review_records: DataFrame, catalog_records: DataFrame, out_dir: str, config: FeatureConfig = DEFAULT_CONFIG
+) -> str:
+    """Build and write one table from typed landing tables; other tables in the folder stay as they are."""
+    table = build_table(name, clean_reviews(review_records, config), clean_catalog(catalog_records, config), config)
+    return publish_table(table, out_dir, name)
+
 
+def read_table(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """A written table: the newest one, or the one before while it is just being replaced."""
+    fs, final = _hadoop_fs(spark, os.path.join(out_dir, name))
+    _, aside = _hadoop_fs(spark, os.path.join(out_dir, "_staging", "*", f"{name}.replaced"))
+    for _ in range(3):
+        if fs.exists(final):
+            break
+        if found := fs.globStatus(aside):
+            return spark.read.parquet(found[0].getPath().toString())
+    return spark.read.parquet(final.toString())
 
-def read_feature_tables(spark: SparkSession, out_dir: str) -> dict[str, DataFrame]:
-    return {name: spark.read.parquet(os.path.join(out_dir, name)) for name in TABLE_NAMES}
 
+def read_feature_tables(spark: SparkSession, out_dir: str, names: list[str] = TABLE_NAMES) -> dict[str, DataFrame]:
+    return {name: read_table(spark, out_dir, name) for name in names}
 
-def table_row_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+
+def table_row_counts(spark: SparkSession, out_dir: str, names: list[str] = TABLE_NAMES) -> DataFrame:
     """One row per written table with its row count, read back from the output folder."""
     parts = [
         df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count"))
-        for name, df in read_feature_tables(spark, out_dir).items()
+        for name, df in read_feature_tables(spark, out_dir, names).items()
     ]
     result = parts[0]
     for p in parts[1:]:
@@ -184,8 +178,9 @@ def _run(
     reviews = reviews.persist(StorageLevel.MEMORY_AND_DISK)
     metadata = metadata.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        tables = build_feature_tables(reviews, metadata, config)
-        write_feature_tables(tables, out_dir, file_caps)
+        caps, run_id = file_caps or {}, uuid.uuid4().hex
+        for name in TABLE_NAMES:
+            publish_table(build_table(name, reviews, metadata, config), out_dir, name, caps.get(name), run_id)
         reviews_loaded, products_loaded = input_counts()
         return _summary(spark, out_dir, reviews_loaded, products_loaded)
     finally:
@@ -252,26 +247,44 @@ def run_json_job(
     return summary
 
 
-def main(argv: list[str] | None = None) -> int:
+def parse_arguments(argv: list[str] | None = None) -> argparse.Namespace:
+    """The job's options; every setting of :class:`FeatureConfig` is one, such as ``--min-rating 2``."""
     parser = argparse.ArgumentParser(description="Build the review feature tables.")
     parser.add_argument("--reviews", required=True, help="review input: JSON Lines files or a Parquet table")
     parser.add_argument("--metadata", required=True, help="catalogue input: JSON Lines files or a Parquet table")
     parser.add_argument("--out", required=True, help="output folder for the five tables")
     parser.add_argument("--input-format", choices=["jsonl", "parquet"], default="jsonl")
     parser.add_argument("--compact", action="store_true", help="cap output files at 4, 2, 2, 1, 1")
+    parser.add_argument("--table", choices=TABLE_NAMES, help="write only this table, from Parquet input")
+    settings = parser.add_argument_group("settings")
+    for f in fields(FeatureConfig):
+        settings.add_argument(f"--{f.name.replace('_', '-')}", type=type(f.default), default=f.default, help=f"default {f.default}")
     args = parser.parse_args(argv)
+    if args.table and args.input_format != "parquet":
+        parser.error("--table needs --input-format parquet")
+    return args
+
+
+def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run the job as its options say; returns the summary, or the row count of a single table."""
+    config = FeatureConfig(**{f.name: getattr(args, f.name) for f in fields(FeatureConfig)})
+    caps = COMPACT_FILE_CAPS if args.compact else None
+    if args.input_format == "jsonl":
+        reviews = spark.read.text(args.reviews).withColumn("source_file", F.input_file_name())
+        metadata = spark.read.text(args.metadata).withColumn("source_file", F.input_file_name())
+        return run_json_job(spark, reviews, metadata, args.out, config, caps)
+    reviews, metadata = spark.read.parquet(args.reviews), spark.read.parquet(args.metadata)
+    if args.table:
+        write_table(args.table, reviews, metadata, args.out, config)
+        return table_row_counts(spark, args.out, [args.table])
+    return run_typed_job(spark, reviews, metadata, args.out, config, caps)
+
+
+def main(argv: list[str] | None = None) -> int:
+    args = parse_arguments(argv)
     spark = SparkSession.builder.appName("review-features").getOrCreate()
     try:
-        caps = COMPACT_FILE_CAPS if args.compact else None
-        if args.input_format == "jsonl":
-            reviews = spark.read.text(args.reviews).withColumn("source_file", F.input_file_name())
-            metadata = spark.read.text(args.metadata).withColumn("source_file", F.input_file_name())
-            summary = run_json_job(spark, reviews, metadata, args.out, file_caps=caps)
-        else:
-            summary = run_typed_job(
-                spark, spark.read.parquet(args.reviews), spark.read.parquet(args.metadata), args.out, file_caps=caps
-            )
-        summary.show(truncate=False)
+        run(spark, args).show(truncate=False)
         return 0
     except Exception as exc:  # the exit status is the failure signal for schedulers
         print(f"feature job failed: {exc}", file=sys.stderr)

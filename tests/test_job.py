@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from reviewforge.plans import feature_job
+from reviewforge.plans import expected_sql, feature_job
 from reviewforge.plans.inputs import clean_review_table
 from reviewforge.operators.sampling import sample_reviews
 from reviewforge.sources.tables import read_catalog_records, read_review_records
+from tests.conftest import duckdb_rows
 
 
 def test_job_writes_and_rerun_replaces(spark, sf001, tmp_path):
@@ -82,3 +84,46 @@ def test_command_line_job_exit_status(spark, sf001, tmp_path):
     assert "source_file" in quarantined.columns
     missing = str(tmp_path / "missing")
     assert feature_job.main(["--reviews", missing, "--metadata", metadata_dir, "--out", str(tmp_path / "o2")]) == 1
+
+
+def test_single_table_leaves_the_others_alone(spark, sf001, tmp_path):
+    from reviewforge.config import FeatureConfig
+
+    out, inputs = str(tmp_path / "out"), (read_review_records(spark, sf001), read_catalog_records(spark, sf001))
+    feature_job.write_table("user_stats", *inputs, out)
+    before = sorted(os.listdir(os.path.join(out, "user_stats")))
+    feature_job.write_table("sample_reviews", *inputs, out, FeatureConfig(sample_size=7))
+    feature_job.write_table("sample_reviews", *inputs, out, FeatureConfig(sample_size=5))
+    assert sorted(os.listdir(out)) == ["_staging", "sample_reviews", "user_stats"]
+    assert sorted(os.listdir(os.path.join(out, "user_stats"))) == before
+    assert spark.read.parquet(os.path.join(out, "sample_reviews")).count() == 5
+
+
+def test_table_can_be_read_while_it_is_replaced(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "_staging" / "run" / "reviews.replaced"))
+    assert feature_job.read_table(spark, str(tmp_path), "reviews").count() == 3
+    spark.range(4).write.parquet(str(tmp_path / "reviews"))
+    assert feature_job.read_table(spark, str(tmp_path), "reviews").count() == 4
+
+
+def test_settings_reach_every_table(spark, sf001):
+    from reviewforge.plans import batch
+
+    found = batch.feature_tables_with_settings(spark, sf001).first()
+    (wanted,) = duckdb_rows(sf001, expected_sql.FEATURE_TABLES_WITH_SETTINGS_SQL)
+    assert tuple(found) == pytest.approx(wanted)
+
+
+def test_each_table_on_demand(spark, sf001):
+    from reviewforge.plans import batch
+
+    found = {r.table_name: r for r in batch.feature_table_on_demand(spark, sf001).collect()}
+    assert {n: r.row_count for n, r in found.items()} == dict(duckdb_rows(sf001, expected_sql.FEATURE_TABLE_ON_DEMAND_SQL))
+    assert found["reviews"].column_names == found["sample_reviews"].column_names
+    assert found["user_stats"].column_names == ["user_id", "user_review_count", "user_avg_rating"]
+
+
+def test_equal_rows_are_drawn_independently(spark):
+    rows = spark.range(10_000).select(F.lit("same").alias("text"))
+    assert 880 < sample_reviews(rows).count() < 1000
+    assert sample_reviews(rows.repartition(3)).count() == sample_reviews(rows.repartition(5)).count()
