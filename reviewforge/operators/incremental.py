@@ -1,11 +1,9 @@
-"""Stored statistics folded with new feed batches, exactly once per batch.
-
-The store keeps additive partial sums per product and per reviewer in tables
-updated by key. Folding a feed writes only the keys present in it. Each table
-records the feed's name in the same step as the new sums and skips a feed it
-already includes, so a rerun after a stop at any point neither loses nor
-double-counts a feed. Every feed needs a name of its own, such as its file name
-or landing day; feeds may be folded in any order.
+"""Stored statistics that new reviews are added to without reading the old ones again.
+
+The store keeps additive sums per product and per reviewer, one part for each feed.
+Reading adds them up. Every feed needs a name of its own, such as its file name or
+landing day. Folding a feed again replaces its part, so a rerun after a stop at any
+point neither loses nor double-counts a feed; feeds may be folded in any order.
 """
 
 from __future__ import annotations
@@ -13,51 +11,55 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reviewforge.operators import stats
-from reviewforge.streaming.keyed_table import KeyedParquetTable
+from reviewforge.sources.parts import PartedTable
+
+
+class ProductSums:
+    """Per-product statistics of clean reviews added part by part."""
+
+    def __init__(self, path: str):
+        self.parts = PartedTable(path)
+
+    def add(self, part: str, clean_reviews: DataFrame) -> None:
+        self.parts.write(part, stats.product_partial_sums(clean_reviews))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return stats.finalize_product_partials(stats.merge_product_partials(self.parts.read(spark)))
+
+
+class UserSums:
+    """Per-reviewer statistics of clean reviews added part by part."""
+
+    def __init__(self, path: str):
+        self.parts = PartedTable(path)
+
+    def add(self, part: str, clean_reviews: DataFrame) -> None:
+        self.parts.write(part, stats.user_partial_sums(clean_reviews))
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return stats.finalize_user_partials(stats.merge_user_partials(self.parts.read(spark)))
 
 
 class StatsStore:
     def __init__(self, path: str):
-        self.products = KeyedParquetTable(os.path.join(path, "product_partials"), "parent_asin")
-        self.users = KeyedParquetTable(os.path.join(path, "user_partials"), "user_id")
+        self.products = ProductSums(os.path.join(path, "products"))
+        self.users = UserSums(os.path.join(path, "users"))
 
     def initialize(self, clean_reviews: DataFrame) -> None:
         """Start the store from historical clean reviews when it is empty."""
-        spark = clean_reviews.sparkSession
-        if not self.products.exists(spark):
-            self.products.upsert(stats.product_partial_sums(clean_reviews))
-        if not self.users.exists(spark):
-            self.users.upsert(stats.user_partial_sums(clean_reviews))
-
-    @staticmethod
-    def _fold(table: KeyedParquetTable, key: str, partials: DataFrame, feed: str, sums: list[str]) -> None:
-        if table.includes(partials.sparkSession, feed):
-            return
-        current = table.read(partials.sparkSession)
-        merged = partials.alias("n").join(current.alias("c"), key, "left").select(
-            key,
-            *[(F.coalesce(F.col(f"c.{s}"), F.lit(0)) + F.col(f"n.{s}")).alias(s) for s in sums],
-        )
-        table.upsert(merged, feed)
+        for sums in (self.products, self.users):
+            if not sums.parts.has(clean_reviews.sparkSession, "history"):
+                sums.add("history", clean_reviews)
 
     def fold(self, clean_feed_reviews: DataFrame, feed: str) -> None:
         """Add the clean reviews of the feed named ``feed`` to the stored sums, once."""
-        self._fold(
-            self.products,
-            "parent_asin",
-            stats.product_partial_sums(clean_feed_reviews),
-            feed,
-            ["review_count", "rating_sum", "helpful_sum", "recency_sum"],
-        )
-        self._fold(
-            self.users, "user_id", stats.user_partial_sums(clean_feed_reviews), feed, ["user_review_count", "rating_sum"]
-        )
+        self.products.add(f"feed {feed}", clean_feed_reviews)
+        self.users.add(f"feed {feed}", clean_feed_reviews)
 
     def product_stats(self, spark: SparkSession) -> DataFrame:
-        return stats.finalize_product_partials(self.products.read(spark))
+        return self.products.read(spark)
 
     def user_stats(self, spark: SparkSession) -> DataFrame:
-        return stats.finalize_user_partials(self.users.read(spark))
+        return self.users.read(spark)

@@ -51,22 +51,22 @@ def _feed_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_feed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The kept catalogue, stored as a table, updated in place by the catalogue feed."""
+    """The kept catalogue, stored as a table, with the catalogue feed applied by key."""
     from reviewforge.operators.stored import CatalogTable
 
     table = CatalogTable(scratch_path(spark, "catalogue"))
     table.initialize(clean_catalog_table(spark, data_dir))
-    table.apply(read_catalog_lines(spark, data_dir))
+    table.apply(read_catalog_lines(spark, data_dir), "catalog_lines")
     return table.read(spark)
 
 
 def review_feed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored clean reviews merged in place with the review feed by natural key."""
+    """The stored clean reviews merged with the review feed by natural key."""
     from reviewforge.operators.stored import ReviewTable
 
     table = ReviewTable(scratch_path(spark, "reviews"))
     table.initialize(clean_reviews(read_review_records(spark, data_dir), keep=["received_at"]))
-    table.apply(_feed_reviews(spark, data_dir))
+    table.apply(_feed_reviews(spark, data_dir), "review_lines")
     return table.read(spark)
 
 
@@ -125,7 +125,7 @@ def feature_tables_from_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_tables_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Product review features after a daily refresh with both feeds, updated in place.
+    """Product review features after a daily refresh with both feeds.
 
     The stored tables are built from the landing tables, then the review and
     catalogue feeds are folded in; only products the feeds touch are recomputed.

@@ -1,6 +1,6 @@
 """Daily refresh of the feature tables from the review and catalogue feeds.
 
-State kept under one folder, all tables updated by key:
+State kept under one folder, with a part for each feed:
 
 * stored per-product and per-user partial sums (:class:`StatsStore`);
 * the catalogue with feed lines applied (:class:`CatalogTable`);
@@ -9,9 +9,9 @@ State kept under one folder, all tables updated by key:
 
 A refresh folds a review feed batch into the sums, applies the catalogue feed,
 merges the feed reviews, and recomputes product feature rows only for the
-products either feed touched; every other row stays as written. Each step
-keeps the newest version per key, and the sums record the feeds they include,
-so running the same refresh again changes nothing.
+products either feed touched; every other row stays as written. A refresh that
+runs again replaces the parts it wrote, so nothing counts twice. Feeds are named,
+and later ones must have names that sort after earlier ones, such as landing days.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from reviewforge.operators.incremental import StatsStore
 from reviewforge.operators.products import add_popularity_score, fill_cold_products
 from reviewforge.operators.stored import CatalogTable, ReviewTable
 from reviewforge.sources import json_lines
-from reviewforge.streaming.keyed_table import KeyedParquetTable
+from reviewforge.sources.parts import PartedTable
 
 FEATURE_COLUMNS = [
     "parent_asin",
@@ -45,7 +45,7 @@ class IncrementalFeatures:
         self.stats = StatsStore(os.path.join(path, "stats"))
         self.catalogue = CatalogTable(path, config)
         self.reviews = ReviewTable(path)
-        self.features = KeyedParquetTable(os.path.join(path, "product_features"), "parent_asin")
+        self.features = PartedTable(os.path.join(path, "product_features"))
 
     def _feature_rows(self, spark: SparkSession, keys: DataFrame | None) -> DataFrame:
         catalogue = self.catalogue.read(spark).select("parent_asin")
@@ -63,21 +63,25 @@ class IncrementalFeatures:
         self.stats.initialize(reviews)
         self.catalogue.initialize(clean_catalog(catalog_records, self.config))
         self.reviews.initialize(reviews)
-        if not self.features.exists(spark):
-            self.features.upsert(self._feature_rows(spark, None))
+        if not self.features.has(spark, "start"):
+            self.features.write("start", self._feature_rows(spark, None).withColumn("feed", F.lit("")))
 
     def refresh(self, review_lines: DataFrame, catalog_lines: DataFrame, feed: str) -> None:
         """Fold in one day's feeds, known by the name ``feed``; only the product rows of touched keys are recomputed."""
         spark = review_lines.sparkSession
         fed_reviews = json_lines.kept_feed_reviews(review_lines, self.config)
         self.stats.fold(fed_reviews, feed)
-        self.reviews.apply(fed_reviews)
-        self.catalogue.apply(catalog_lines)
+        self.reviews.apply(fed_reviews, feed)
+        self.catalogue.apply(catalog_lines, feed)
         fed_products = json_lines.parse_catalog_lines(catalog_lines).filter(F.col("parent_asin").isNotNull())
         touched = (
             fed_reviews.select("parent_asin").unionByName(fed_products.select("parent_asin")).distinct()
         ).checkpoint(eager=True)
-        self.features.upsert(self._feature_rows(spark, touched))
+        self.features.write(f"feed {feed}", self._feature_rows(spark, touched).withColumn("feed", F.lit(feed)))
 
     def product_features(self, spark: SparkSession) -> DataFrame:
-        return self.features.read(spark).select(*FEATURE_COLUMNS)
+        """The rows that the last feed to touch a product wrote for it."""
+        rows = self.features.read(spark)
+        newest = rows.filter("feed <> ''").groupBy("parent_asin").agg(F.max("feed").alias("newest"))
+        current = rows.join(newest, "parent_asin", "left").filter("feed = coalesce(newest, '')")
+        return current.select(*FEATURE_COLUMNS)

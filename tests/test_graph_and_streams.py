@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pytest
 from pyspark.sql import functions as F
 
 from reviewforge.operators.graph import product_components
@@ -180,9 +179,9 @@ def test_stored_tables_apply_feeds_idempotently(spark, sf001, tmp_path):
     lines = read_catalog_lines(spark, sf001)
     catalogue = CatalogTable(str(tmp_path / "c"))
     catalogue.initialize(base)
-    catalogue.apply(lines.filter(F.col("line_no") % 2 == 0))
-    catalogue.apply(lines)
-    catalogue.apply(lines)  # applying the same feed again changes nothing
+    catalogue.apply(lines.filter(F.col("line_no") % 2 == 0), "monday")
+    catalogue.apply(lines, "tuesday")
+    catalogue.apply(lines, "tuesday")  # applying the same feed again changes nothing
     want = upserts.catalog_feed_upsert(base, json_lines.parse_catalog_lines(lines))
     assert_same_rows([tuple(r) for r in catalogue.read(spark).collect()], [tuple(r) for r in want.collect()])
 
@@ -190,8 +189,8 @@ def test_stored_tables_apply_feeds_idempotently(spark, sf001, tmp_path):
     feed = json_lines.kept_feed_reviews(read_review_lines(spark, sf001))
     reviews = ReviewTable(str(tmp_path / "r"))
     reviews.initialize(records)
-    reviews.apply(feed)
-    reviews.apply(feed)
+    reviews.apply(feed, "monday")
+    reviews.apply(feed, "monday")
     want = upserts.review_feed_merge(records, feed)
     assert_same_rows([tuple(r) for r in reviews.read(spark).collect()], [tuple(r) for r in want.collect()])
 
@@ -286,51 +285,34 @@ def test_heavy_hitter_summary_skips_replayed_batches(spark, sf001, tmp_path):
         assert exact[key] <= est <= exact[key] + n / 51
 
 
-def test_keyed_table_starts_empty(spark, tmp_path):
-    from reviewforge.streaming.keyed_table import KeyedParquetTable
-
-    table = KeyedParquetTable(str(tmp_path / "t"), "k")
-    table.upsert(spark.createDataFrame([], "k string, v long"))
-    assert table.read(spark).count() == 0
-    table.upsert(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long"))
-    table.upsert(spark.createDataFrame([("a", 5)], "k string, v long"))
-    assert sorted(tuple(r) for r in table.read(spark).collect()) == [("a", 5), ("b", 2)]
-
-
-def test_keyed_table_survives_a_stop_before_publishing(spark, tmp_path, monkeypatch):
-    from reviewforge.streaming.keyed_table import KeyedParquetTable
-
-    def stop(*_):
-        raise KeyboardInterrupt
-
-    rows = spark.createDataFrame([("a", 1), (None, 2)], "k string, v long")
-    table = KeyedParquetTable(str(tmp_path / "t"), "k")
-    with monkeypatch.context() as stopped:
-        stopped.setattr(KeyedParquetTable, "_publish", stop)
-        with pytest.raises(KeyboardInterrupt):
-            table.upsert(rows)
-    assert not table.exists(spark)
-    table.upsert(rows)
-    with monkeypatch.context() as stopped:
-        stopped.setattr(KeyedParquetTable, "_publish", stop)
-        with pytest.raises(KeyboardInterrupt):
-            table.upsert(spark.createDataFrame([("a", 9)], "k string, v long"), "monday")
-    assert not table.includes(spark, "monday")
-    assert {tuple(r) for r in table.read(spark).collect()} == {("a", 1), (None, 2)}
-
-
-def test_keyed_table_merges_deltas_and_keeps_the_newest_rows(spark, tmp_path):
-    from reviewforge.streaming.keyed_table import KeyedParquetTable
-
-    table = KeyedParquetTable(str(tmp_path / "t"), "k")
-    want = {}
-    for i in range(18):
-        rows = [(k, i) for k in (None, "always", f"k{i % 5}")]
-        want |= dict(rows)
-        table.upsert(spark.createDataFrame(rows, "k string, v long").coalesce(1))
-    assert {tuple(r) for r in table.read(spark).collect()} == set(want.items())
-    assert table.read(spark).count() == len(want)
-    assert len(table._version(spark)["deltas"]) == 4
+def test_parts_show_when_complete_and_replace_themselves(spark, tmp_path):
+    from reviewforge.sources.parts import PartedTable
+
+    table = PartedTable(str(tmp_path / "t"))
+    assert table.read(spark) is None and not table.has(spark, "a/b 1")
+    for rows in ([("x", 1), ("y", 2)], [("x", 3)]):
+        table.write("a/b 1", spark.createDataFrame(rows, "k string, v long"))
+    table.write("empty", spark.createDataFrame([], "k string, v long"))
+    # What a stopped write leaves behind.
+    spark.range(1).selectExpr("'half' k", "id v").write.parquet(str(tmp_path / "t" / "part-stopped"))
+    (tmp_path / "t" / "part-stopped" / "_SUCCESS").unlink()
+    assert [tuple(r) for r in table.read(spark).collect()] == [("x", 3)]
+    assert table.has(spark, "a/b 1") and not table.has(spark, "stopped")
+
+
+def test_later_feed_replaces_an_earlier_one_with_higher_line_numbers(spark, tmp_path):
+    from reviewforge.operators.stored import CatalogTable
+
+    def line(number, price):
+        return spark.createDataFrame([(number, f'{{"parent_asin": "P", "price": {price}}}')], "line_no long, value string")
+
+    table = CatalogTable(str(tmp_path))
+    columns = "main_category string, title string, average_rating float, rating_number int, price float, store string, parent_asin string, features_text string, description_text string, price_clean double"
+    table.initialize(spark.createDataFrame([(None, "old", 0.0, 0, 5.0, None, k, "", "", 5.0) for k in "PPQ"], columns))
+    table.apply(line(900, 7), "2024-01-01")
+    table.apply(line(1, 8), "2024-01-02")
+    table.apply(line(900, 7), "2024-01-01")  # an old feed again
+    assert sorted((r.parent_asin, r.price) for r in table.read(spark).collect()) == [("P", 8.0), ("Q", 5.0)]
 
 
 def _review(user, received_at, product="ZPRODUCT00"):
