@@ -3,7 +3,7 @@
 A text is cut by the split pattern. Each pre-token is looked up in two tiers.
 A minimal perfect hash over the vocabulary answers for pre-tokens that are
 tokens themselves. The rest are merged, lowest rank first, with a heap over
-linked bytes. A worker remembers the pre-tokens it has merged, up to a bound.
+linked bytes. A worker remembers the pre-tokens it has met lately, up to a bound.
 
 Texts are encoded where they lie, so nothing is shuffled.
 """
@@ -26,6 +26,9 @@ from reviewforge.llm.arrow import text_blocks, with_columns
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# What Python needs for an entry of a dictionary besides the characters.
+ENTRY_BYTES = 170
+
 
 class PerfectHash:
     """Maps each of n distinct keys to its own slot of n; answers -1 for any other key.
@@ -78,7 +81,7 @@ class PerfectHash:
 class BytePairCodec:
     """Encodes and decodes with a vocabulary of byte strings and their ranks; a token's id is its rank."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, remember: int = 1_200_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, remember: int = 80_000_000):
         self.ranks, self.pattern, self.remember = ranks, pattern, remember
         tokens = list(ranks)
         self.whole, self.ids = PerfectHash(tokens), [ranks[t] for t in tokens]
@@ -87,7 +90,10 @@ class BytePairCodec:
             lengths[rank] = len(token)
         self.lengths, self.starts = lengths, np.cumsum(lengths) - lengths
         self.bytes = np.frombuffer(b"".join(sorted(ranks, key=ranks.get)), dtype=np.uint8)
-        self.known: dict[str, bytes] = {}
+        # Pre-tokens met lately, and those met before, with their ids; `remember` bounds the bytes of both together.
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.held = 0
 
     @classmethod
     def from_text(cls, lines: str, **settings) -> BytePairCodec:
@@ -130,22 +136,28 @@ class BytePairCodec:
             i = after[i]
         return ids
 
+    def ids_of(self, piece: str) -> bytes:
+        """Ids of one pre-token, remembered; when half of the bound is reached, what was not met since is forgotten."""
+        ids = self.older.get(piece)
+        if ids is None:
+            word = piece.encode()
+            at = self.whole.get(word)
+            ids = np.array([self.ids[at]] if at >= 0 else self.merge(word), dtype=np.int32).tobytes()
+        self.held += len(piece) + len(ids) + ENTRY_BYTES
+        if self.held > self.remember // 2:
+            self.recent, self.older, self.held = {}, self.recent, 0
+        self.recent[piece] = ids
+        return ids
+
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and where each text's ids start and the last end. Null counts as empty."""
-        split, known, parts, ends = regex.compile(self.pattern).findall, self.known, [], [0]
+        split, parts, ends = regex.compile(self.pattern).findall, [], [0]
         for text in texts:
             pieces = split(text) if text else []
             try:
-                ids = b"".join(map(known.__getitem__, pieces))
+                ids = b"".join(map(self.recent.__getitem__, pieces))
             except KeyError:
-                if len(known) > self.remember:
-                    known.clear()
-                for piece in pieces:
-                    if piece not in known:
-                        word = piece.encode()
-                        at = self.whole.get(word)
-                        known[piece] = np.array([self.ids[at]] if at >= 0 else self.merge(word), dtype=np.int32).tobytes()
-                ids = b"".join(map(known.__getitem__, pieces))
+                ids = b"".join([self.recent.get(piece) or self.ids_of(piece) for piece in pieces])
             parts.append(ids)
             ends.append(ends[-1] + len(ids) // 4)
         return np.frombuffer(b"".join(parts), dtype=np.int32), np.array(ends, dtype=np.int64)
