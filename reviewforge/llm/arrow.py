@@ -24,6 +24,14 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str, limit: int = BLO
             yield batch.slice(start)
 
 
+def unused_name(columns: list[str], name: str) -> str:
+    """The name, with as many underscores as it takes to differ from all columns."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def with_columns(batch: pa.RecordBatch, drop: set[str], **new: pa.Array) -> pa.RecordBatch:
     """The batch without the dropped columns, followed by the new ones."""
     kept = [(n, c) for n, c in zip(batch.schema.names, batch.columns) if n not in drop]

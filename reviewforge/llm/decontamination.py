@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewforge.llm.arrow import with_columns
+from reviewforge.llm.arrow import unused_name, with_columns
 from reviewforge.llm.words import mix
+from reviewforge.session import shared_dir
 
 Q = 12
 TABLE_BITS = 22
@@ -50,15 +51,16 @@ class Passages:
     table: np.ndarray
 
     @classmethod
-    def of(cls, items: list[tuple[int, str]], edit_rate: float, most_bytes: int = 500) -> Passages:
-        """Longer items are cut into passages of equal length, each of which is a leak of its own."""
+    def of(cls, items: list[tuple[int, str]], edit_rate: float, passage_bytes: int = 400) -> Passages:
+        """Longer items give passages of this length that overlap by half or more, each of which is a leak of its own."""
         ids, texts = [], []
         for item, text in items:
             data = FOLDED[np.frombuffer(text.strip().encode(), dtype=np.uint8)]
-            for part in np.array_split(data, max(1, -(-len(data) // most_bytes))):
-                if len(part) >= Q:
+            steps = -(-max(0, len(data) - passage_bytes) // (passage_bytes // 2))
+            for at in np.linspace(0, max(0, len(data) - passage_bytes), steps + 1).astype(int):
+                if len(data) >= Q:
                     ids.append(item)
-                    texts.append(np.ascontiguousarray(part))
+                    texts.append(np.ascontiguousarray(data[at : at + passage_bytes]))
         sizes = np.array([len(t) for t in texts], dtype=np.int64)
         edits = np.minimum((sizes * edit_rate).astype(np.int64), (sizes - Q) // Q)
         codes = np.concatenate([grams(t) for t in texts] or [np.empty(0, dtype=np.uint64)])
@@ -132,13 +134,18 @@ def find_leaks(
     """Add an array of the benchmark items in each text (item_id, edits), ordered by item.
 
     Takes benchmark columns item_id and text. Edits are counted in bytes. A null text or item and an item of
-    fewer than 12 bytes match nothing. Tasks get the benchmark in blocks of about `block_bytes`; a larger one
-    takes as many passes over the texts. A column already named like `out` is replaced.
+    fewer than 12 bytes match nothing. An item of up to 400 bytes is found when the text holds all of it. Longer
+    ones are found by any of their passages of 400 bytes; whatever quotes 600 bytes in a row holds one. Tasks get the
+    benchmark in blocks of about `block_bytes`. Each further block takes a pass over the texts, which are written in
+    between so that workers hold one block at a time. A column already named like `out` is replaced.
     """
     items = benchmark.select(F.col("item_id").cast("bigint"), "text").dropna()
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = total // block_bytes + 1
     docs = docs.drop(out)
+    temp = unused_name([*docs.columns, out], "found")
+    if blocks > 1:
+        shared_dir(docs.sparkSession)
     result = docs.withColumn(out, F.array().cast(LEAK))
     for k in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == k).distinct().collect()
@@ -152,8 +159,11 @@ def find_leaks(
                 raw = np.frombuffer(data, dtype=np.uint8)[bounds[0] : bounds[-1]] if data else np.empty(0, dtype=np.uint8)
                 leaks = shared.value.search(FOLDED[raw], bounds - bounds[0])
                 found = [[{"item_id": i, "edits": e} for i, e in sorted(leaks.get(t, {}).items())] for t in range(len(texts))]
-                yield with_columns(batch, set(), _found=pa.array(found, pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32())]))))
+                kind = pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32())]))
+                yield with_columns(batch, set(), **{temp: pa.array(found, kind)})
 
-        result = result.mapInArrow(search, T.StructType(list(result.schema.fields)).add("_found", LEAK))
-        result = result.withColumn(out, F.array_sort(F.concat(out, "_found"))).drop("_found")
+        result = result.mapInArrow(search, T.StructType(list(result.schema.fields)).add(temp, LEAK))
+        result = result.withColumn(out, F.array_sort(F.concat(out, temp))).drop(temp)
+        if k < blocks - 1:
+            result = result.checkpoint()
     return result

@@ -10,7 +10,6 @@ the language under which its words are most probable.
 from __future__ import annotations
 
 import base64
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,9 +23,8 @@ from pyspark.sql.window import Window
 from reviewforge.llm.arrow import text_blocks, with_columns
 from reviewforge.llm.words import Words
 
-# Longer words are cut after so many bytes, which keeps their probabilities within range.
+# Longer words are cut into parts of up to so many bytes, between characters.
 WORD_BYTES = 32
-LETTER = re.compile(r"[^\W\d_]")
 
 
 class Segmenter:
@@ -53,7 +51,11 @@ class Segmenter:
         which = np.repeat(np.arange(len(parts)), parts)
         offset = (np.arange(len(which)) - np.repeat(np.cumsum(parts) - parts, parts)) * WORD_BYTES
         start = words.start[which] + offset
-        return start, np.minimum(start + WORD_BYTES, words.end[which]), words.text[which]
+        for _ in range(3):
+            # Bytes 10xxxxxx go on with a character.
+            start -= (words.data[start] & 0xC0) == 0x80
+        last = np.append(which[1:] != which[:-1], True)[: len(which)]
+        return start, np.where(last, words.end[which], np.append(start[1:], 0)[: len(start)]), words.text[which]
 
     def lattice(self, words: Words, start: np.ndarray, end: np.ndarray) -> list[tuple[int, int, np.ndarray, np.ndarray]]:
         """(from, to, words, pieces): which words have which piece between two offsets. Offsets ascend."""
@@ -158,7 +160,7 @@ def identify(docs: DataFrame, segmenter: Segmenter, langs: list[str], p: np.ndar
                 best = logs.argmax(axis=1)
                 share = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
                 for i, t in enumerate(texts):
-                    if LETTER.search(t):
+                    if any(map(str.isalpha, t)):
                         names[i], scores[i] = langs[best[i]], share[i]
             yield with_columns(block, drop, lang_pred=pa.array(names, pa.string()), score=pa.array(scores))
 

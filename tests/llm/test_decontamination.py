@@ -44,6 +44,18 @@ def test_same_as_full_alignment(spark):
             assert found[i] == [(k, e) for k, e in edits if e <= int(0.05 * len(items[k][1]))], i
 
 
+def test_long_items_leak_in_passages_of_one_length(spark):
+    rng = random.Random(8)
+    item = {n: prose(rng, 400)[:n].strip().ljust(n, "x") for n in (390, 490, 510, 3000)}
+    parts = [(390, 0, 390), (390, 0, 300), (490, 0, 400), (490, 0, 350), (510, 0, 400), (510, 100, 356), (3000, 1111, 1711), (3000, 900, 1270)]
+    texts = [f"{prose(rng, 30)} {item[n][a:b]} {prose(rng, 30)}" for n, a, b in parts]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, found string")
+    benchmark = spark.createDataFrame(list(item.items()), "item_id long, text string")
+    for blocks in (16_000_000, 1500):
+        found = {r.doc_id: [x.item_id for x in r.leaks] for r in find_leaks(docs, benchmark, block_bytes=blocks).collect()}
+        assert found == {i: [n] if b - a >= min(n, 400) else [] for i, (n, a, b) in enumerate(parts)}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a text of some length")], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, "a text of some length")], "item_id long, text string")

@@ -117,3 +117,19 @@ def test_learning_from_no_texts(spark):
     model, counts = class_lm.learn(docs.limit(0))
     rows = class_lm.score(docs, model, counts).orderBy("doc_id").collect()
     assert [(r.n_tokens, r.n_known, r.base_score) for r in rows] == [(3, 0, 0.0), (1, 0, 0.0)]
+
+
+def test_long_words_are_cut_between_characters():
+    texts = ["漢字" * 40, "aé" * 50 + "🎉" * 9, "x" * 32, "ab cd", ""]
+    words = Words.of([t.encode() for t in texts])
+    start, end, text = language_id.Segmenter([b"a"]).cut(words)
+    parts = [bytes(words.data[a:b]).decode() for a, b in zip(start, end)]
+    assert ["".join(p for p, t in zip(parts, text) if t == i) for i in range(5)] == [t.replace(" ", "") for t in texts]
+    assert max(len(p.encode()) for p in parts) <= language_id.WORD_BYTES + 3
+
+
+def test_numbers_are_not_letters(spark):
+    docs = spark.createDataFrame([(0, "½ ² Ⅷ 12"), (1, "½ a")], "doc_id long, text string")
+    segmenter = language_id.Segmenter([b"a"])
+    p = np.full((len(segmenter.hashes), 1), 1 / len(segmenter.hashes))
+    assert [r.lang_pred for r in sorted(language_id.identify(docs, segmenter, ["en"], p).collect())] == ["und", "en"]
