@@ -46,6 +46,25 @@ def review_prior_history(clean_reviews: DataFrame) -> DataFrame:
     return add_totals_before(add_totals_before(reviews, "parent_asin", "product"), "user_id", "user")
 
 
+def rating_shift_points(clean_reviews: DataFrame) -> DataFrame:
+    """Per product, the moment that splits its reviews into the two most different parts.
+
+    The strength of a split grows with the gap between the mean ratings before and after, and with the number of
+    reviews on the smaller side. Ties go to the earliest moment. Reviews without a positive timestamp don't count.
+    """
+    reviews = clean_reviews.filter("timestamp > 0").select("parent_asin", "timestamp", "rating")
+    totals = reviews.groupBy("parent_asin").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("rating").cast("double")).alias("total"))
+    splits = add_totals_before(reviews, "parent_asin", "split").filter("split_reviews_before > 0").join(totals, "parent_asin")
+    splits = splits.withColumnsRenamed({"split_reviews_before": "reviews_before", "split_rating_before": "rating_before"})
+    after = F.col("n") - F.col("reviews_before")
+    splits = splits.withColumns({"reviews_after": after, "rating_after": (F.col("total") - F.col("rating_before") * F.col("reviews_before")) / after})
+    size = F.sqrt(F.col("reviews_before") * F.col("reviews_after") / F.col("n"))
+    splits = splits.withColumn("strength", F.round(F.abs(F.col("rating_after") - F.col("rating_before")) * size, 6)).filter("strength > 0")
+    columns = [F.col("timestamp").alias("shift_at"), "reviews_before", "rating_before", "reviews_after", "rating_after", "strength"]
+    best = splits.groupBy("parent_asin").agg(F.max_by(F.struct(*columns), F.struct("strength", -F.col("timestamp"))).alias("best"))
+    return best.select("parent_asin", "best.*")
+
+
 def reviewer_sessions(arrivals: DataFrame, gap_seconds: int = 3600) -> DataFrame:
     """Sessions of each reviewer: reviews that arrive less than ``gap_seconds`` after the one before.
 

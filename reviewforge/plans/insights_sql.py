@@ -1,6 +1,6 @@
 """Plain SQL statements of what the queries in ``insights`` return, for cross-checking with DuckDB."""
 
-from reviewforge.plans.expected_sql import _CATALOG_LINES_CTE, _CLEAN_REVIEWS_CTE, _KEPT_CATALOG_CTE, _with
+from reviewforge.plans.expected_sql import _CATALOG_LINES_CTE, _CLEAN_REVIEWS_CTE, _KEPT_CATALOG_CTE, _review_field_casts, _with
 
 _LOGGED_CTE = r"""
 lj AS (SELECT received_at, CASE WHEN json_valid(value) THEN value END AS j FROM review_log_lines),
@@ -178,3 +178,35 @@ f AS (
 )
 SELECT parent_asin, is_new, n1 - n0, round(a1 - a0, 6), round(n1 * a1 * CAST(0.01 AS DOUBLE) - n0 * a0 * CAST(0.01 AS DOUBLE), 6) FROM f"""
 )
+
+RATING_SHIFT_POINTS_SQL = (
+    _with(_CLEAN_REVIEWS_CTE)
+    + """,
+m AS (SELECT parent_asin, timestamp, count(*) AS n, sum(CAST(rating AS DOUBLE)) AS total FROM cr WHERE timestamp > 0 GROUP BY 1, 2),
+s AS (
+  SELECT parent_asin, timestamp, sum(n) OVER before AS b, sum(total) OVER before / sum(n) OVER before AS rb,
+         sum(n) OVER rest AS a, sum(total) OVER rest / sum(n) OVER rest AS ra
+  FROM m WINDOW before AS (PARTITION BY parent_asin ORDER BY timestamp ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+                rest AS (PARTITION BY parent_asin ORDER BY timestamp ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING)
+)
+SELECT parent_asin, timestamp, b, rb, a, ra, round(abs(ra - rb) * sqrt(b * a / (b + a)), 6) AS strength FROM s
+WHERE b IS NOT NULL AND strength > 0
+QUALIFY row_number() OVER (PARTITION BY parent_asin ORDER BY strength DESC, timestamp) = 1"""
+)
+
+TRUSTED_PRODUCT_RATINGS_SQL = _with(_CLEAN_REVIEWS_CTE, "\nw0 AS (SELECT DISTINCT user_id, CAST(1 AS DOUBLE) AS w FROM cr)") + "".join(
+    f""",
+t{i} AS (SELECT parent_asin, count(*) AS n, avg(rating) AS mean, sum(w * rating) / sum(w) AS trusted FROM cr JOIN w{i} USING (user_id) GROUP BY 1),
+w{i + 1} AS (SELECT user_id, 1 / (1 + avg((rating - trusted) ** 2)) AS w FROM cr JOIN t{i} USING (parent_asin) GROUP BY 1)"""
+    for i in range(10)
+) + "\nSELECT * FROM t9"
+
+COLLECTOR_LOG_MERGE_SQL = f"""
+WITH j AS (SELECT *, CASE WHEN json_valid(value) THEN value END AS j FROM review_log_lines),
+f AS (SELECT received_at, file_name, line_no, {_review_field_casts("j")} FROM j WHERE json_type(j) = 'OBJECT'),
+g AS (
+  SELECT min(ROW(received_at, file_name, line_no)) AS first, count(*) AS deliveries,
+         rating, title, text, asin, parent_asin, user_id, timestamp, verified_purchase, helpful_vote
+  FROM f WHERE user_id IS NOT NULL AND parent_asin IS NOT NULL AND rating BETWEEN 1.0 AND 5.0 GROUP BY ALL
+)
+SELECT row_number() OVER (ORDER BY first), first[1], first[2], first[3], * EXCLUDE (first) FROM g"""

@@ -23,6 +23,9 @@ CASES = [
     (insights.catalog_category_normalisation, insights_sql.CATALOG_CATEGORY_NORMALISATION_SQL),
     (insights.variant_rating_gaps, insights_sql.VARIANT_RATING_GAPS_SQL),
     (insights.product_feature_drift, insights_sql.PRODUCT_FEATURE_DRIFT_SQL),
+    (insights.rating_shift_points, insights_sql.RATING_SHIFT_POINTS_SQL),
+    (insights.trusted_product_ratings, insights_sql.TRUSTED_PRODUCT_RATINGS_SQL),
+    (insights.collector_log_merge, insights_sql.COLLECTOR_LOG_MERGE_SQL),
 ]
 
 
