@@ -131,7 +131,8 @@ def learn_languages(
         rows.select("lang", F.xxhash64("text").alias("h")).distinct().withColumn("k", F.row_number().over(order))
         .filter(F.col("k") <= most_texts).groupBy("lang").agg(F.max("h").alias("last"))
     )
-    chosen = rows.join(last, "lang").filter(F.xxhash64("text") <= F.col("last")).dropDuplicates(["lang", "text"])
+    # One row for each language, so texts are filtered where they lie.
+    chosen = rows.join(F.broadcast(last), "lang").filter(F.xxhash64("text") <= F.col("last")).dropDuplicates(["lang", "text"])
     shared = labelled.sparkSession.sparkContext.broadcast(segmenter)
 
     def learn(pdf: pd.DataFrame) -> pd.DataFrame:
