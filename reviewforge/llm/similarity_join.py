@@ -85,16 +85,19 @@ def six_bytes(grams: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(grams.view(np.uint8).reshape(-1, 8)[:, :6])
 
 
+def from_six_bytes(raw: bytes) -> np.ndarray:
+    grams = np.zeros((len(raw) // 6, 8), dtype=np.uint8)
+    grams[:, :6] = np.frombuffer(raw, dtype=np.uint8).reshape(-1, 6)
+    return grams.view(np.uint64).ravel()
+
+
 def unpacked(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct keys and their set sizes; then each n-gram and the position of its owner's key."""
     keys = np.frombuffer(b"".join(pdf["keys"]), dtype=np.int64)
     sizes = np.frombuffer(b"".join(pdf["sizes"]), dtype=np.int32)
     counts = np.frombuffer(b"".join(pdf["counts"]), dtype=np.int32)
-    raw = np.frombuffer(b"".join(pdf["grams"]), dtype=np.uint8).reshape(-1, 6)
-    grams = np.zeros((len(raw), 8), dtype=np.uint8)
-    grams[:, :6] = raw
     distinct, first, which = np.unique(keys, return_index=True, return_inverse=True)
-    return distinct, sizes[first], grams.view(np.uint64).ravel(), np.repeat(which, counts)
+    return distinct, sizes[first], from_six_bytes(b"".join(pdf["grams"])), np.repeat(which, counts)
 
 
 PACKED = "part int, keys binary, sizes binary, counts binary, grams binary"
@@ -137,8 +140,10 @@ def shared_grams(docs: DataFrame, text: str, words: int, percent: int, parts: in
         new = np.append(True, (grams[1:] != grams[:-1]) | (owner[1:] != owner[:-1]))[: len(grams)]
         grams, owner = grams[new], owner[new]
         _, which, classes = np.unique(grams, return_inverse=True, return_counts=True)
-        common = np.minimum(classes[which], 2**31 - 1).astype(np.int32)
-        grams, owner, common = grams[common > 1], owner[common > 1], common[common > 1]
+        shared = classes[which] > 1
+        # Any order that is the same for all classes will do, so one byte is enough.
+        common = (8 * np.log2(np.minimum(classes[which], 2**31))).astype(np.uint8)
+        grams, owner, common = grams[shared], owner[shared], common[shared]
         order = np.argsort(owner, kind="stable")
         grams, owner, common = grams[order], owner[order], common[order]
         part = (keys.view(np.uint64)[owner] % np.uint64(class_parts)).astype(np.int64)
@@ -146,7 +151,7 @@ def shared_grams(docs: DataFrame, text: str, words: int, percent: int, parts: in
 
     def choose(pdf: pd.DataFrame) -> pd.DataFrame:
         keys, sizes, grams, owner = unpacked(pdf)
-        common = np.frombuffer(b"".join(pdf["common"]), dtype=np.int32)
+        common = np.frombuffer(b"".join(pdf["common"]), dtype=np.uint8)
         order = np.lexsort((grams, common, owner))
         grams, ends = grams[order], np.concatenate([[0], np.cumsum(np.bincount(owner, minlength=len(keys)))])
         left = np.diff(ends)
@@ -157,7 +162,7 @@ def shared_grams(docs: DataFrame, text: str, words: int, percent: int, parts: in
             {
                 "key": keys[rows],
                 "size": sizes[rows],
-                "grams": [grams[ends[r] : ends[r + 1]].tobytes() for r in rows],
+                "grams": [six_bytes(grams[ends[r] : ends[r + 1]]).tobytes() for r in rows],
                 "prefix": (left - needed + 1)[rows],
                 "anchor": grams[ends[rows + 1] - 1].astype(np.int64),
             }
@@ -169,21 +174,21 @@ def shared_grams(docs: DataFrame, text: str, words: int, percent: int, parts: in
 
 
 def open_group(pdf: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Links between the classes that look into a group (query) and its members.
+    """Links between the classes that look into a group (looks) and its members (belongs).
 
-    Returns a row for each query with its number of linked documents, and as many edges as connect what is linked.
+    Returns a row for each class that looks with its number of linked documents, and as many edges as connect what
+    is linked.
     """
-    members, queries = pdf[~pdf["query"]], pdf[pdf["query"]]
-    sets = [np.frombuffer(g, dtype=np.uint64) for g in members["grams"]]
+    members, queries = pdf[pdf["belongs"]], pdf[pdf["looks"]]
     keys, sizes, copies = (members[c].to_numpy() for c in ("key", "size", "copies"))
-    grams, owner = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    grams, owner = from_six_bytes(b"".join(members["grams"])), np.repeat(np.arange(len(keys)), members["grams"].map(len) // 6)
     order = np.argsort(grams, kind="stable")
     union, first, times = np.unique(grams[order], return_index=True, return_counts=True)
     owner = owner[order]
     place = {k: i for i, k in enumerate(keys.tolist())}
     label, out = np.arange(len(keys)), []
     for key, size, packed_grams in zip(queries["key"].tolist(), queries["size"].tolist(), queries["grams"]):
-        mine = np.frombuffer(packed_grams, dtype=np.uint64)
+        mine = from_six_bytes(packed_grams)
         at = np.minimum(np.searchsorted(union, mine), len(union) - 1)
         at = at[union[at] == mine]
         if len(at) * 100 < percent * size:
@@ -205,34 +210,37 @@ def open_group(pdf: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame(out, columns=["a", "b", "links"])
 
 
-def link_classes(classes: DataFrame, percent: int) -> DataFrame:
-    """Edges a, b between classes, and rows with a = b that carry the linked documents of a in one group."""
+def link_classes(classes: DataFrame, copies: DataFrame, percent: int) -> DataFrame:
+    """Edges a, b between classes, and rows with a = b that carry the linked documents of a in one group.
+
+    Who looks into which group is settled on keys alone; only then are sets sent, once to each group they take part in.
+    """
+    classes = classes.checkpoint()
     groups = classes.groupBy("anchor").agg(F.ceil(F.count(F.lit(1)) / GROUP_CLASSES).alias("chunks"))
-    grouped = classes.join(groups, "anchor").withColumn("group", F.xxhash64("anchor", F.pmod("key", "chunks")))
-    grouped = grouped.drop("anchor", "chunks").checkpoint()
+    group = F.xxhash64("anchor", F.pmod("key", "chunks")).alias("group")
+    grouped = classes.select("key", "anchor").join(groups, "anchor").select("key", group).checkpoint()
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [np.frombuffer(g, dtype=np.int64)[:n] for g, n in zip(batch.column("grams").to_pylist(), batch.column("prefix").to_pylist())]
+            sets = [from_six_bytes(g[: 6 * n]) for g, n in zip(batch.column("grams").to_pylist(), batch.column("prefix").to_pylist())]
             rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-            taken = batch.select(["key", "group"]).take(pa.array(rows))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(sets)), *taken.columns], ["gram", "key", "group"])
+            grams = np.concatenate([np.zeros(0, dtype=np.uint64), *sets]).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(grams), batch.column("key").take(pa.array(rows))], ["gram", "key"])
 
-    rows = grouped.select("key", "group", "grams", "prefix").mapInArrow(prefixes, "gram bigint, key bigint, group bigint")
-    matrix = rows.select("gram", "group").distinct()
-    wanted = rows.select("gram", "key").join(matrix, "gram").select("key", "group").distinct().checkpoint()
+    rows = classes.select("key", "grams", "prefix").mapInArrow(prefixes, "gram bigint, key bigint")
+    matrix = rows.join(grouped, "key").select("gram", "group").distinct()
+    wanted = rows.join(matrix, "gram").select("key", "group").distinct().checkpoint()
     # A group that only its single member looks into has no link.
     slices = wanted.groupBy("group").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     slices = slices.select("group", F.ceil(F.col("n") / SLICE_QUERIES).alias("slices"))
-    data = ["key", "size", "grams", "copies"]
-    queries = wanted.join(slices, "group").join(grouped.select(data), "key").select(
-        "group", F.pmod("key", "slices").alias("slice"), F.lit(True).alias("query"), *data
-    )
-    members = grouped.join(slices, "group").select(
-        "group", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("slices") - 1)).alias("slice"), F.lit(False).alias("query"), *data
+    looks = wanted.join(slices, "group").select("key", "group", F.pmod("key", "slices").alias("slice"), F.lit(True).alias("looks"))
+    every_slice = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("slices") - 1)).alias("slice")
+    belongs = grouped.join(slices, "group").select("key", "group", every_slice, F.lit(False).alias("looks"))
+    seats = looks.union(belongs).groupBy("key", "group", "slice").agg(
+        F.bool_or("looks").alias("looks"), F.bool_or(~F.col("looks")).alias("belongs")
     )
-    opened = queries.unionByName(members).groupBy("group", "slice")
-    return opened.applyInPandas(lambda pdf: open_group(pdf, percent), "a bigint, b bigint, links bigint")
+    seated = classes.select("key", "size", "grams").join(seats.join(copies, "key"), "key")
+    return seated.groupBy("group", "slice").applyInPandas(lambda pdf: open_group(pdf, percent), "a bigint, b bigint, links bigint")
 
 
 def link_similar(docs: DataFrame, id: str = "doc_id", text: str = "text", words: int = 4, percent: int = 85) -> DataFrame:
@@ -260,8 +268,8 @@ def link_similar(docs: DataFrame, id: str = "doc_id", text: str = "text", words:
     rows = rows.withColumn("key", F.when(F.col("n_shingles") > 0, F.col("key"))).checkpoint()
     copies = rows.dropna(subset=["key"]).groupBy("key").agg(F.count(F.lit(1)).alias("copies"), F.min("id").alias("least"))
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    classes = shared_grams(docs, text, words, percent, 4 * tasks, tasks).join(copies.select("key", "copies"), "key")
-    found = link_classes(classes, percent).checkpoint()
+    classes = shared_grams(docs, text, words, percent, 4 * tasks, tasks)
+    found = link_classes(classes, copies.select("key", "copies"), percent).checkpoint()
     roots = components(found.select("a", "b"))
     links = found.groupBy(F.col("a").alias("key")).agg(F.sum("links").alias("links"))
     joined = copies.join(roots.withColumnRenamed("node", "key"), "key", "left").join(links, "key", "left")
