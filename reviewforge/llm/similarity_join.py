@@ -64,6 +64,17 @@ def set_keys(grams: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return mix(sums[ends[1:]] - sums[ends[:-1]] + np.diff(ends).astype(np.uint64)).view(np.int64)
 
 
+def planes(numbers: np.ndarray) -> bytes:
+    """32-bit numbers as all their first bytes, then all second ones and so on, which compresses small numbers well."""
+    return numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T.tobytes()
+
+
+def from_planes(rows: pd.Series) -> np.ndarray:
+    """The numbers of all rows, one after the other."""
+    parts = [np.frombuffer(raw, dtype=np.uint8).reshape(4, -1).T for raw in rows]
+    return np.ascontiguousarray(np.concatenate(parts)).view("<i4").ravel()
+
+
 def packed(part: np.ndarray, parts: int, keys: np.ndarray, sizes: np.ndarray, owner: np.ndarray, columns: dict) -> dict:
     """Rows for each part that occurs: its owners' keys and set sizes, and its n-grams by owner, as bytes."""
     order = np.argsort(part, kind="stable")
@@ -74,8 +85,8 @@ def packed(part: np.ndarray, parts: int, keys: np.ndarray, sizes: np.ndarray, ow
         own, counts = np.unique(owner[rows], return_counts=True)
         out["part"].append(int(p))
         out["keys"].append(keys[own].tobytes())
-        out["sizes"].append(sizes[own].astype(np.int32).tobytes())
-        out["counts"].append(counts.astype(np.int32).tobytes())
+        out["sizes"].append(planes(sizes[own]))
+        out["counts"].append(planes(counts))
         for name, values in columns.items():
             out[name].append(values[rows].tobytes())
     return out
@@ -94,8 +105,7 @@ def from_six_bytes(raw: bytes) -> np.ndarray:
 def unpacked(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct keys and their set sizes; then each n-gram and the position of its owner's key."""
     keys = np.frombuffer(b"".join(pdf["keys"]), dtype=np.int64)
-    sizes = np.frombuffer(b"".join(pdf["sizes"]), dtype=np.int32)
-    counts = np.frombuffer(b"".join(pdf["counts"]), dtype=np.int32)
+    sizes, counts = from_planes(pdf["sizes"]), from_planes(pdf["counts"])
     distinct, first, which = np.unique(keys, return_index=True, return_inverse=True)
     return distinct, sizes[first], from_six_bytes(b"".join(pdf["grams"])), np.repeat(which, counts)
 
@@ -103,11 +113,12 @@ def unpacked(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
 PACKED = "part int, keys binary, sizes binary, counts binary, grams binary"
 
 
-def shared_grams(docs: DataFrame, text: str, words: int, percent: int, parts: int, class_parts: int) -> DataFrame:
+def shared_grams(docs: DataFrame, text: str, words: int, percent: int, parts: int) -> DataFrame:
     """Classes that may have a partner: key, size, grams (those shared, rarest first), prefix and anchor.
 
     prefix: how many of the n-grams must be looked up to meet every partner; anchor: the most common one.
-    N-grams are dealt to `parts` tasks' worth of groups, and what they share back to `class_parts`.
+    N-grams are dealt to `parts` groups, and what they share back to as many. A class's key goes along to each group
+    that gets one of its n-grams, so more groups mean less memory for each but more to send.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,15 +150,17 @@ def shared_grams(docs: DataFrame, text: str, words: int, percent: int, parts: in
         grams, owner = grams[order], owner[order]
         new = np.append(True, (grams[1:] != grams[:-1]) | (owner[1:] != owner[:-1]))[: len(grams)]
         grams, owner = grams[new], owner[new]
-        _, which, classes = np.unique(grams, return_inverse=True, return_counts=True)
-        shared = classes[which] > 1
+        runs = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[: len(grams)])
+        classes = np.diff(np.append(runs, len(grams)))
+        classes = np.repeat(classes, classes)
+        shared = classes > 1
         # Any order that is the same for all classes will do, so one byte is enough.
-        common = (8 * np.log2(np.minimum(classes[which], 2**31))).astype(np.uint8)
+        common = (8 * np.log2(np.minimum(classes, 2**31))).astype(np.uint8)
         grams, owner, common = grams[shared], owner[shared], common[shared]
         order = np.argsort(owner, kind="stable")
         grams, owner, common = grams[order], owner[order], common[order]
-        part = (keys.view(np.uint64)[owner] % np.uint64(class_parts)).astype(np.int64)
-        return pd.DataFrame(packed(part, class_parts, keys, sizes, owner, {"grams": six_bytes(grams), "common": common}))
+        part = (keys.view(np.uint64)[owner] % np.uint64(parts)).astype(np.int64)
+        return pd.DataFrame(packed(part, parts, keys, sizes, owner, {"grams": six_bytes(grams), "common": common}))
 
     def choose(pdf: pd.DataFrame) -> pd.DataFrame:
         keys, sizes, grams, owner = unpacked(pdf)
@@ -268,7 +281,7 @@ def link_similar(docs: DataFrame, id: str = "doc_id", text: str = "text", words:
     rows = rows.withColumn("key", F.when(F.col("n_shingles") > 0, F.col("key"))).checkpoint()
     copies = rows.dropna(subset=["key"]).groupBy("key").agg(F.count(F.lit(1)).alias("copies"), F.min("id").alias("least"))
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    classes = shared_grams(docs, text, words, percent, 4 * tasks, tasks)
+    classes = shared_grams(docs, text, words, percent, tasks)
     found = link_classes(classes, copies.select("key", "copies"), percent).checkpoint()
     roots = components(found.select("a", "b"))
     links = found.groupBy(F.col("a").alias("key")).agg(F.sum("links").alias("links"))
