@@ -11,8 +11,8 @@ under its rarest n-grams, as many as it could miss and one more. A group is
 opened for it only when the class's overlap with the union of the group's sets
 allows for a partner. Inside, overlaps are exact.
 
-Arrays of n-grams travel as packed bytes, so rows are few and a shuffle moves
-about 7 bytes for each n-gram. Hashes have 48 bits.
+Arrays of n-grams travel as packed bytes, so rows are few. An n-gram takes 6
+bytes, and a set's key 8 more in each group that gets some of its n-grams.
 """
 
 from __future__ import annotations
