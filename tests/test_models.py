@@ -67,3 +67,24 @@ def test_blocked_top_unseen_matches_brute_force(spark):
         scores = [(-(u32[u] @ v32[i]), i) for i in range(53) if (u, i) not in seen]
         want = [i for _, i in sorted(scores)[:5]]
         assert [got[(u, r)] for r in range(1, 6)] == want
+
+
+def test_scores_of_many_users_are_taken_a_few_at_a_time():
+    import tracemalloc
+
+    import numpy as np
+    import pandas as pd
+
+    from reviewforge.operators.models import _top_scores
+
+    rng = np.random.RandomState(2)
+    users = pd.DataFrame({"user": np.arange(6000), "features": list(rng.normal(size=(6000, 4))), "_seen": 1})
+    items = pd.DataFrame({"item": np.arange(10_000), "features": list(rng.normal(size=(10_000, 4)))})
+    tracemalloc.start()
+    found = _top_scores(5)(users, items)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 250e6 and (found.groupby("user").size() == 6).all()
+    for user in (0, 5999):
+        scores = np.stack(items["features"]) @ users["features"][user]
+        assert set(found["item"][found["user"] == user]) == set(np.argsort(-scores)[:6])
