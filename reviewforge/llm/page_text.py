@@ -1,11 +1,12 @@
 """Main text of web pages.
 
-Page parts that their tags or class names mark as furniture (menus, headers,
-footers, adverts, forms, reader comments and the like) are dropped, and the
-blocks of an article element are the text. A page without such blocks is
-compared with its nearest page: the one beside it in the order of URL paths
-within its host. Their blocks are aligned by longest common subsequence, and
-blocks in both are deleted, since a site repeats its furniture but not its text.
+Every page is compared with its nearest page: the one beside it in the order of
+URL paths within its host. Their blocks outside article elements are aligned by
+longest common subsequence, and blocks in both are deleted, since a site repeats
+its furniture but not its text. Article elements hold text even where two pages
+share it, as articles quote each other. Page parts that tags or class names mark
+as furniture (menus, headers, footers, adverts, forms, reader comments and the
+like) are dropped as well, also if no other page has them.
 """
 
 from __future__ import annotations
@@ -20,8 +21,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reviewforge.session import scratch_path
-
 TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|title|textarea|noscript|template|iframe|svg)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"""|<(?P<close>/?)(?P<name>[a-z][^\s/>]*)(?P<rest>(?:"[^"]*"|'[^']*'|[^'">])*)>|<[!?][^>]*>""",
@@ -52,9 +51,9 @@ def is_furniture(name: str, rest: str, in_article: bool) -> bool:
     return bool(words & FURNITURE_WORDS) or "header" in words and not in_article
 
 
-def blocks(html: str) -> tuple[list[str], list[str]]:
-    """The text blocks inside articles, and those elsewhere, without furniture; white space is one space."""
-    inside, outside, part = [], [], []
+def blocks(html: str) -> list[tuple[str, str]]:
+    """The text blocks in page order, each with its kind: article, furniture (by its markup) or other; white space is one space."""
+    found, part = [], []
     tags = list(TAG.finditer(html))
     closes = Counter(t["name"].lower() for t in tags if t["close"])
     articles, skipped, depth, at = 0, None, 0, 0
@@ -63,34 +62,33 @@ def blocks(html: str) -> tuple[list[str], list[str]]:
         text = " ".join(unescape("".join(part)).split())
         part.clear()
         if text:
-            (inside if articles else outside).append(text)
+            found.append((text, "furniture" if skipped else "article" if articles else "other"))
 
     for tag in tags:
-        if not skipped:
-            part.append(html[at : tag.start()])
+        part.append(html[at : tag.start()])
         at = tag.end()
         name = (tag["name"] or "").lower()
         if not name:
             continue
         if tag["close"]:
             closes[name] -= 1
-        if skipped:
-            depth += (name == skipped) * (-1 if tag["close"] else 1)
-            skipped = skipped if depth else None
-            continue
         if name in BLOCK_TAGS or name in FURNITURE_TAGS:
             finish()
         elif name in SPACE_TAGS:
             part.append(" ")
-        if not tag["close"] and name not in VOID_TAGS and closes[name] > 0 and is_furniture(name, tag["rest"], articles > 0):
+        if skipped:
+            depth += (name == skipped) * (-1 if tag["close"] else 1)
+            if not depth:
+                finish()
+                skipped = None
+        elif not tag["close"] and name not in VOID_TAGS and closes[name] > 0 and is_furniture(name, tag["rest"], articles > 0):
             finish()
             skipped, depth = name, 1
         elif name in ("article", "main"):
             articles = max(0, articles + (-1 if tag["close"] else 1))
-    if not skipped:
-        part.append(html[at:])
-        finish()
-    return inside, outside
+    part.append(html[at:])
+    finish()
+    return found
 
 
 def common_lines(a: list[str], b: list[str]) -> set[int]:
@@ -117,33 +115,30 @@ def common_lines(a: list[str], b: list[str]) -> set[int]:
     return found
 
 
-def own_text(lines: list[str], other: list[str]) -> str:
-    shared = common_lines(lines, other)
-    return "\n\n".join(line for i, line in enumerate(lines) if i not in shared)
+def own_text(page: list[tuple[str, str]], other: list[tuple[str, str]] | None) -> str:
+    """The text of a page: its article blocks, and other blocks that the page beside it does not have.
+
+    Without a page to compare with, other blocks count only if there is no article.
+    """
+    if other is None:
+        kind = "article" if any(kind == "article" for _, kind in page) else "other"
+        return "\n\n".join(text for text, k in page if k == kind)
+    outside = [i for i, (_, kind) in enumerate(page) if kind != "article"]
+    shared = common_lines([page[i][0] for i in outside], [text for text, kind in other if kind != "article"])
+    deleted = {outside[i] for i in shared}
+    return "\n\n".join(text for i, (text, kind) in enumerate(page) if kind != "furniture" and i not in deleted)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """Per page: page_id, url and text, its blocks joined by two line feeds; empty if there is none.
 
-    Takes columns page_id, url and html. A null html counts as empty. Pages without text in an article and
-    without a URL form one host. The blocks are written to the session's shared folder, so each page is parsed once. A page is compared with the page before it whose blocks differ, or after it for the
-    first ones; one that has no such page keeps its blocks.
+    Takes columns page_id, url and html. A null html counts as empty. Pages without a URL form one host. A page is
+    compared with the page before it whose text differs, or after it for the first ones.
     """
-    pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
-    schema = "page_id bigint, url string, text string"
-
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, lines = [], []
-            for html in batch.column("html").to_pylist():
-                inside, outside = blocks(html)
-                texts.append("\n\n".join(inside) if inside else None)
-                lines.append(None if inside else outside)
-            columns = [*batch.columns[:2], pa.array(texts, pa.string()), pa.array(lines, pa.list_(pa.string()))]
-            yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "text", "lines"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        host, before, first, waiting = None, None, None, []
+        # last: the blocks of the latest page, text: those not marked as furniture; before: the page that it is compared with.
+        host, before, last, text, waiting = None, None, None, None, []
 
         def rows(found: list[tuple]) -> pa.RecordBatch:
             return pa.RecordBatch.from_pylist(
@@ -153,30 +148,28 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
         for batch in batches:
             out = []
-            for page in batch.to_pylist():
-                lines = page["lines"]
-                if page["host"] != host:
-                    out += [(*w, "\n\n".join(first)) for w in waiting]
-                    host, before, first, waiting = page["host"], None, lines, []
-                if before is None and lines == first:
+            for page_id, url, html, site in zip(*(column.to_pylist() for column in batch.columns)):
+                page = blocks(html)
+                lines = [block for block in page if block[1] != "furniture"]
+                if site != host:
+                    out += [(*w, own_text(last, None)) for w in waiting]
+                    host, before, last, text, waiting = site, None, page, lines, []
+                if before is None and lines == text:
                     # So far all pages of this host are alike: they wait for one that differs.
-                    waiting.append((page["page_id"], page["url"]))
+                    waiting.append((page_id, url))
                     continue
                 if before is None:
-                    text = own_text(first, lines)
-                    out += [(*w, text) for w in waiting]
-                    before, last, waiting = first, first, []
-                if lines != last:
-                    before, last = last, lines
-                out.append((page["page_id"], page["url"], own_text(lines, before)))
+                    first = own_text(last, page)
+                    out += [(*w, first) for w in waiting]
+                    waiting = []
+                if lines != text:
+                    before, last, text = last, page, lines
+                out.append((page_id, url, own_text(page, before)))
             yield rows(out)
-        yield rows([(*w, "\n\n".join(first)) for w in waiting])
+        yield rows([(*w, own_text(last, None)) for w in waiting])
 
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[a-zA-Z]+://([^/?#]*)", 1)), F.lit(""))
     path = F.regexp_extract("url", r"^[a-zA-Z]+://[^/?#]*([^?#]*)", 1)
-    parsed, folder = f"{schema}, lines array<string>", scratch_path(pages.sparkSession, "pages")
-    pages.mapInArrow(parse, parsed).write.parquet(folder)
-    pages = pages.sparkSession.read.schema(parsed).parquet(folder)
-    plain = pages.filter("lines is not null").select("page_id", "url", "lines", host.alias("host"), path.alias("path"))
-    compared = plain.repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
-    return pages.filter("lines is null").select("page_id", "url", "text").unionByName(compared.mapInArrow(compare, schema))
+    pages = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"), path.alias("path"))
+    beside = pages.repartitionByRange("host", "path", "page_id").sortWithinPartitions("host", "path", "page_id")
+    return beside.select("page_id", "url", "html", "host").mapInArrow(compare, "page_id bigint, url string, text string")

@@ -38,6 +38,14 @@ def test_pages_whose_article_tags_hold_no_text_are_compared(spark):
     assert sorted((r.page_id, r.text) for r in found) == [(i, "Plain text") for i in range(len(tags))]
 
 
+def test_pages_with_an_article_are_compared_too(spark):
+    page = "<body><div>Site name</div><nav>Menu</nav><h1>{0}</h1><article><p>Text {0}</p><p>A shared quote</p></article><div>Contact us</div></body>"
+    rows = [(i, f"http://a.org/{i}", page.format(i)) for i in range(3)] + [(3, "http://alone.org/", page.format(3))]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    found = {r.page_id: r.text for r in extract_text(table).collect()}
+    assert found == {i: f"{i}\n\nText {i}\n\nA shared quote" for i in range(3)} | {3: "Text 3\n\nA shared quote"}
+
+
 def test_common_lines_are_a_longest_subsequence():
     assert common_lines(list("abcbdab"), list("bdcaba")) in ({1, 2, 3, 5}, {1, 3, 5, 6}, {1, 4, 5, 6}, {1, 2, 5, 6}, {3, 4, 5, 6})
     assert common_lines([], ["a"]) == common_lines(["a"], []) == set()
